@@ -61,18 +61,22 @@ def _key_parts(df: DataFrame, names: Sequence[str]) -> tuple[list[Column], list[
             c = F.when(c == 0.0, F.lit(0.0)).otherwise(c)
         elif isinstance(dt, T.ByteType | T.ShortType | T.IntegerType | T.LongType):
             c, typ = c.cast("bigint"), "bigint"
+        elif isinstance(dt, T.StringType):
+            typ = "string"
         else:
-            raise TypeError(f"scan keys must be numeric or temporal, not {dt} ({name})")
+            raise TypeError(f"scan keys must be numbers, strings or times, not {dt} ({name})")
         if field.nullable:
             parts.append(F.col(name).isNotNull().cast("int"))
             types.append("int")
-            c = F.coalesce(c, F.lit(0).cast(typ))
+            c = F.coalesce(c, F.lit("" if typ == "string" else 0).cast(typ))
         parts.append(c)
         types.append(typ)
     return parts, types
 
 
 def _json_number(v):
+    if isinstance(v, str):
+        return json.dumps(v)
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
