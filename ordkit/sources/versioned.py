@@ -1,0 +1,91 @@
+"""A keyed Parquet table that accepts upserts, for environments without a table format.
+
+Rows are spread over a fixed number of buckets by a hash of a bucket column. An
+upsert rewrites only the buckets it touches, into a new version folder, and then
+appends one log row per rewritten bucket. Readers take, for each bucket, the latest
+version in the log, so a write that stopped before its log rows is invisible, and
+replaying a version that is already logged changes nothing. Old versions are kept.
+
+Layout: ``<path>/_log`` (bucket, version) and ``<path>/v=<version>/bucket=<b>/``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+
+def bucket_of(cols: Sequence[str], buckets: int):
+    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
+
+
+def _log(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(f"{path}/_log")
+    except AnalysisException:
+        return None
+
+
+def logged_versions(spark: SparkSession, path: str) -> list[int]:
+    log = _log(spark, path)
+    if log is None:
+        return []
+    return sorted(r[0] for r in log.select("version").distinct().collect())
+
+
+def _bucket_paths(spark: SparkSession, path: str, only: Sequence[int] | None = None) -> list[str]:
+    log = _log(spark, path)
+    if log is None:
+        return []
+    latest = log.groupBy("bucket").agg(F.max("version").alias("version"))
+    if only is not None:
+        latest = latest.where(F.col("bucket").isin(list(only)))
+    return [f"{path}/v={r['version']}/bucket={r['bucket']}" for r in latest.collect()]
+
+
+def read_table(spark: SparkSession, path: str, schema: str | None = None, buckets: Sequence[int] | None = None) -> DataFrame:
+    """The current rows (of the given buckets, or all), or an empty frame of ``schema``."""
+    paths = _bucket_paths(spark, path, buckets)
+    if not paths:
+        if schema is None:
+            raise FileNotFoundError(f"no committed version under {path}")
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths) if schema else spark.read.parquet(*paths)
+
+
+def upsert(
+    spark: SparkSession,
+    path: str,
+    incoming: DataFrame,
+    bucket_cols: Sequence[str],
+    buckets: int,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    schema: str,
+    version: int | None = None,
+    range_cols: Sequence[str] | None = None,
+) -> int:
+    """Merge ``incoming`` into the table; ``merge(current_rows, incoming)`` returns the new rows
+    of the touched buckets and must keep at least the incoming keys (rows are never
+    deleted). Returns the version written, or the one found already logged."""
+    done = logged_versions(spark, path)
+    if version is None:
+        version = (done[-1] + 1) if done else 1
+    elif version in done:
+        return version
+    tagged = incoming.withColumn("_bucket", bucket_of(bucket_cols, buckets))
+    touched = [r[0] for r in tagged.select("_bucket").distinct().collect()]
+    if not touched:
+        return version
+    current = read_table(spark, path, schema, touched)
+    merged = merge(current, tagged.drop("_bucket"))
+    out = merged.withColumn("bucket", bucket_of(bucket_cols, buckets))
+    # Range partitioning on (bucket, key) gives each task one or two buckets, while a
+    # large bucket is still written by several tasks.
+    ranged = out.repartitionByRange("bucket", *(range_cols or bucket_cols))
+    ranged.write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/v={version}")
+    log_rows = [(int(b), int(version)) for b in touched]
+    spark.createDataFrame(log_rows, "bucket int, version long").write.mode("append").parquet(f"{path}/_log")
+    return version
