@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.parse import float_value, int_value, split_space, strip_space, token_problem
 from ..operators.scan import ordered_scan
 from ..sources.tables import read_table
+from ..sources.textio import read_lines, write_sequence
 
 LINE_KEY = ["file_id", "line_no"]
 
@@ -164,3 +165,59 @@ def concat_file_running_totals(spark: SparkSession, root: str) -> DataFrame:
     ordered = good.select("series_id", chunk.alias("_chunk"), "file_id", "line_no", F.col("int_value").alias("value"))
     out = ordered_scan(ordered, ["_chunk", "file_id", "line_no"], ["series_id"], {"total": "value"}, index="idx")
     return out.select("series_id", "idx", "file_id", "line_no", "value", F.col("total").cast("long").alias("total"))
+
+
+def sequences_from_folder(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
+    """Parse a folder of sequence files laid out as ``file_id=<id>/`` sub-folders.
+
+    File and line order come from the files alone; ``files`` (the catalog) supplies each
+    file's value kind. The result has the columns of ``load_text_sequences``.
+    """
+    lines = read_lines(spark, folder).select(F.col("file_id").cast("long"), "line_no", "text")
+    cat = files.where(F.col("kind") == "sequence").select("file_id", "kind", "value_kind", "series_id", "chunk_no",
+                                                           "matrix_id")
+    return parse_sequences(lines.join(cat, on="file_id", how="inner"))
+
+
+def sequence_folder_rejects(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
+    """The quarantine of a sequence folder read: rejected lines with their reasons."""
+    lines = read_lines(spark, folder).select(F.col("file_id").cast("long"), "line_no", "text")
+    cat = files.where(F.col("kind") == "sequence").select("file_id", "kind", "value_kind")
+    return sequence_rejects(lines.join(cat, on="file_id", how="inner"))
+
+
+def matrices_from_folder(spark: SparkSession, folder: str, files: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Parse a folder of matrix files laid out as ``matrix_id=<id>/`` sub-folders into cells.
+
+    Row numbers come from the files alone; files with a bad or ragged row are rejected
+    whole, as in ``load_text_matrices``.
+    """
+    lines = read_lines(spark, folder).select(F.col("matrix_id").cast("long"), "line_no", "text")
+    cat = files.where(F.col("kind") == "matrix").select("file_id", "kind", "value_kind", "matrix_id")
+    return parse_matrices(lines.join(cat, on="matrix_id", how="inner"), shapes)
+
+
+def export_series_text(spark: SparkSession, root: str) -> DataFrame:
+    """Each series' integer values as text lines in position order (nulls left out)."""
+    from .points import load_current
+
+    cur = load_current(spark, root).where(F.col("units").isNotNull())
+    out = ordered_scan(cur.select("series_id", "pos", "units"), ["pos"], ["series_id"], index="line_no")
+    return out.select("series_id", "line_no", F.col("units").cast("string").alias("text"))
+
+
+def write_series_text(lines: DataFrame, folder: str) -> None:
+    """Write exported lines as ``series_id=<id>/`` folders of text, lines in line_no order.
+
+    A rerun overwrites the folder. A series too large for one task is written as several
+    consecutive part files, whose names follow the line order.
+    """
+    write_sequence(lines, folder, value="text", idx="line_no", by="series_id")
+
+
+def read_series_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Read exported series files back as (series_id, line_no, text)."""
+    lines = read_lines(spark, folder)
+    ordered = ordered_scan(lines.select(F.col("series_id").cast("long"), "file", "line_no", "text"),
+                           ["file", "line_no"], ["series_id"], index="_n")
+    return ordered.select("series_id", F.col("_n").alias("line_no"), "text")

@@ -17,17 +17,33 @@ from ..session import ensure_checkpoint_dir
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the text files under ``path`` as (file, line_no, text); only '\\n' ends a line."""
+    """Every line of the text files under ``path`` as (file, line_no, text, partition columns...).
+
+    Only '\\n' ends a line, so a '\\r' before it stays part of the text. Folders named
+    ``key=value`` become columns, as in any partitioned Spark table.
+    """
     ensure_checkpoint_dir(spark)
-    raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+    raw = spark.read.option("lineSep", "\n").text(path)
+    parts = [c for c in raw.columns if c != "value"]
     located = raw.select(
         F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_size").alias("_size"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_mid"),
         F.col("value").alias("text"),
+        *parts,
     ).checkpoint(eager=True)
     numbered = ordered_scan(located, ["_block", "_mid"], ["file"], index="line_no")
-    return numbered.select("file", "line_no", "text")
+    # The line reader drops a UTF-8 byte-order mark at the start of a file. The file size
+    # minus the bytes of its lines and newlines is 3 (2 without a final newline) exactly
+    # when one was dropped, so it is put back in front of line 0.
+    sizes = located.groupBy("file").agg(
+        (F.first("_size") - F.sum(F.octet_length("text")) - F.count(F.lit(1))).alias("_extra")
+    )
+    marked = numbered.join(sizes, on="file", how="left")
+    bom = (F.col("line_no") == 0) & (F.col("_extra") >= 2)
+    text = F.when(bom, F.concat(F.lit("\ufeff"), F.col("text"))).otherwise(F.col("text"))
+    return marked.select("file", "line_no", text.alias("text"), *parts)
 
 
 def read_sequence(spark: SparkSession, path: str, dtype: str = "long") -> DataFrame:
