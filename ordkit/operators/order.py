@@ -20,33 +20,33 @@ KEY = "_order_key"
 
 def sort_sequence(seq: DataFrame, value: str = "value", by: Sequence[str] = (), idx: str = "idx",
                   rank: str = "rank", source_idx: str | None = "source_idx",
-                  bucket_rows: int | None = None) -> DataFrame:
+                  bucket_rows: int | None = None, rows: int | None = None) -> DataFrame:
     """Stable ascending sort keeping duplicates: ``rank`` is the 0-based sorted position.
 
     Ties keep their original order (``idx``); the original index is kept as ``source_idx``.
     """
     keyed = seq.where(F.col(value).isNotNull()).withColumn(KEY, number_key(value))
-    out = ordered_scan(keyed, [KEY, idx], by, index="_rank", bucket_rows=bucket_rows).drop(KEY)
+    out = ordered_scan(keyed, [KEY, idx], by, index="_rank", bucket_rows=bucket_rows, rows=rows).drop(KEY)
     if source_idx and source_idx != idx:
         out = out.withColumnRenamed(idx, source_idx)
     return out.withColumnRenamed("_rank", rank)
 
 
 def sort_distinct(seq: DataFrame, value: str = "value", by: Sequence[str] = (), rank: str = "rank",
-                  copies: str | None = "n_copies", bucket_rows: int | None = None) -> DataFrame:
+                  copies: str | None = "n_copies", bucket_rows: int | None = None, rows: int | None = None) -> DataFrame:
     """Distinct values ascending with dense 0-based ranks and, optionally, their copy counts."""
     distinct = (
         seq.where(F.col(value).isNotNull())
         .groupBy(*by, number_key(value).alias(value))
         .agg(F.count(F.lit(1)).alias(copies or "_copies"))
     )
-    out = ordered_scan(distinct, [value], by, index=rank, bucket_rows=bucket_rows)
+    out = ordered_scan(distinct, [value], by, index=rank, bucket_rows=bucket_rows, rows=rows)
     return out if copies else out.drop("_copies")
 
 
 def merge_sorted(left: DataFrame, right: DataFrame, value: str = "value", by: Sequence[str] = (),
                  idx: str = "idx", rank: str = "rank", side: str = "side",
-                 bucket_rows: int | None = None) -> DataFrame:
+                 bucket_rows: int | None = None, rows: int | None = None) -> DataFrame:
     """Merge two sorted runs into one stable run.
 
     A row's rank is its own position in its run plus the number of rows of the other run
@@ -54,12 +54,12 @@ def merge_sorted(left: DataFrame, right: DataFrame, value: str = "value", by: Se
     """
     both = left.withColumn(side, F.lit(0)).unionByName(right.withColumn(side, F.lit(1)))
     keyed = both.where(F.col(value).isNotNull()).withColumn(KEY, number_key(value))
-    return ordered_scan(keyed, [KEY, side, idx], by, index=rank, bucket_rows=bucket_rows).drop(KEY)
+    return ordered_scan(keyed, [KEY, side, idx], by, index=rank, bucket_rows=bucket_rows, rows=rows).drop(KEY)
 
 
 def count_smaller(probes: DataFrame, seq: DataFrame, probe: str = "probe", value: str = "value",
                   by: Sequence[str] = (), probe_id: str = "probe_id", name: str = "n_smaller",
-                  bucket_rows: int | None = None) -> DataFrame:
+                  bucket_rows: int | None = None, rows: int | None = None) -> DataFrame:
     """For each probe, the number of non-null values of ``seq`` strictly below it (its lower bound).
 
     Probes and values are merged into one order, probes before equal values, and a
@@ -74,22 +74,22 @@ def count_smaller(probes: DataFrame, seq: DataFrame, probe: str = "probe", value
         F.lit(0).alias("_one"),
     )
     scanned = ordered_scan(vals.unionByName(prb), [KEY, "_tag", "_pid"], by, {"_seen": "_one"},
-                           index=None, bucket_rows=bucket_rows)
+                           index=None, bucket_rows=bucket_rows, rows=rows)
     return scanned.where(F.col("_tag") == 0).select(
         *by, F.col("_pid").alias(probe_id), F.col("_seen").cast("long").alias(name)
     )
 
 
 def select_kth(seq: DataFrame, k: int, value: str = "value", tiebreak: Sequence[str] = (),
-               bucket_rows: int | None = None) -> DataFrame:
+               bucket_rows: int | None = None, n: int | None = None) -> DataFrame:
     """Exact k-th smallest non-null value (1-based, duplicates counting) as a one-row DataFrame.
 
     Small inputs take the k-th row of a sort. Larger ones are cut into buckets by sampled
     composite keys; bucket counts (one row per bucket) show which bucket holds rank k,
-    and only that bucket is ranked.
+    and only that bucket is ranked. ``n``, when given, is the exact number of non-null values.
     """
     vals = seq.where(F.col(value).isNotNull()).select(number_key(value).alias(KEY), *tiebreak)
-    n = vals.count()
+    n = vals.count() if n is None else int(n)
     if not 1 <= k <= n:
         raise ValueError(f"k must lie in 1..{n}, got {k}")
     order = [KEY, *tiebreak]

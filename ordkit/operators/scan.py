@@ -136,18 +136,20 @@ def ordered_scan(
     index: str | None = "idx",
     bucket_rows: int | None = None,
     seed: int = 17,
+    rows: int | None = None,
 ) -> DataFrame:
     """Dense 0-based ``index`` and inclusive running ``sums`` per ``partition_by`` group.
 
     ``order_by`` must make rows unique within a group (append a tiebreaker); it is
     ascending with nulls first, so callers wanting nulls last pass a flag column first.
     ``sums`` maps output names to the columns summed; nulls add nothing and a total
-    is never null.
+    is never null. ``rows`` is an upper bound on the row count when the caller knows one
+    (for instance the size of the raw input); it saves a counting job.
     """
     sums = dict(sums or {})
     order_by, partition_by = list(order_by), list(partition_by)
     rpb = rows_per_bucket(df, bucket_rows)
-    n = df.count()
+    n = df.count() if rows is None else int(rows)
     buckets = min(MAX_BUCKETS, max(1, math.ceil(n / rpb)))
 
     if buckets <= 1:

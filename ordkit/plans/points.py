@@ -21,14 +21,15 @@ def clean_source(col="source"):
     return F.lower(F.trim(F.col(col)))
 
 
-def current_points(points: DataFrame, with_versions: bool = False) -> DataFrame:
+def current_points(points: DataFrame, with_versions: bool = False, columns=None) -> DataFrame:
     """One row per (series_id, pos): the latest delivery, ties to the larger point_id.
 
     Without versions this is one aggregation with map-side combining. With versions the
     feed is shuffled once by position, and both the distinct-delivery count and the
     latest row are computed on that one partitioning.
     """
-    payload = F.struct(*[F.col(c) for c in POINT_COLUMNS if c not in KEY])
+    keep = [c for c in POINT_COLUMNS if c not in KEY and (columns is None or c in columns)]
+    payload = F.struct(*[F.col(c) for c in keep])
     latest = F.max_by(payload, F.struct("loaded_at", "point_id")).alias("_cur")
     if with_versions:
         grouped = points.repartition(*KEY).groupBy(*KEY).agg(
@@ -38,7 +39,7 @@ def current_points(points: DataFrame, with_versions: bool = False) -> DataFrame:
     else:
         grouped = points.groupBy(*KEY).agg(latest)
         extra = []
-    return grouped.select(*KEY, *[F.col(f"_cur.{c}").alias(c) for c in POINT_COLUMNS if c not in KEY], *extra)
+    return grouped.select(*KEY, *[F.col(f"_cur.{c}").alias(c) for c in keep], *extra)
 
 
 def distinct_deliveries(points: DataFrame, key=("series_id", "pos")) -> DataFrame:
@@ -52,8 +53,14 @@ def distinct_deliveries(points: DataFrame, key=("series_id", "pos")) -> DataFram
     )
 
 
-def load_current(spark: SparkSession, root: str, with_versions: bool = False) -> DataFrame:
-    return current_points(read_table(spark, root, "series_points"), with_versions)
+def load_current(spark: SparkSession, root: str, with_versions: bool = False, columns=None) -> DataFrame:
+    """Current points of the feed under ``root``, optionally with only some payload columns."""
+    return current_points(read_table(spark, root, "series_points"), with_versions, columns)
+
+
+def feed_rows(spark: SparkSession, root: str) -> int:
+    """Raw rows in the feed: an upper bound on current points, counted from Parquet metadata."""
+    return read_table(spark, root, "series_points").count()
 
 
 def curate(points: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def order_price_median(spark: SparkSession, root: str) -> DataFrame:
     n = prices.count()
     if n == 0:
         return spark.range(1).select(F.lit(0).cast("long").alias("n"), F.lit(None).cast("double").alias("lower_median"))
-    picked = select_kth(prices, (n + 1) // 2, "o_totalprice", tiebreak=["o_orderkey"])
+    picked = select_kth(prices, (n + 1) // 2, "o_totalprice", tiebreak=["o_orderkey"], n=n)
     return picked.select(F.lit(n).cast("long").alias("n"), F.col("o_totalprice").alias("lower_median"))
 
 
