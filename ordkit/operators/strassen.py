@@ -1,16 +1,19 @@
 """Strassen multiplication (Strassen, *Gaussian Elimination is not Optimal*, 1969) as
 DataFrame plans, without recursion on the driver.
 
-Every cell carries a ``path``: the sequence of product numbers chosen on the way down,
-as a base-7 number. One level down joins each quadrant's cells to a small coefficient
-table (which product takes which quadrant with which sign), rebases the coordinates
-to the half size and sums. All leaf products are one cell join keyed by path. One
-level up joins the products to the table saying which output quadrant each feeds.
-Data grows 7/4 per level, so one or two levels are the useful range.
+Going down ``L`` levels, every cell's quadrant at each level is fixed by the bits of its
+coordinates, so its whole quadrant path is known at once. A small broadcast table,
+built from the seven-product rule below, lists for each quadrant path the leaf products
+the cell feeds and the product of the signs on the way. One join with that table and
+one aggregation give every leaf operand; all leaf products are one cell join keyed by
+the leaf path; one more join and aggregation with the output table put the products
+back together. Up to three levels are applied per step (the tables have 12^levels
+rows), so any depth costs a few shuffles per three levels.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,63 +52,94 @@ C_TERMS = [
     (2, 2, 1), (4, 2, 1),
     (1, 3, 1), (2, 3, -1), (3, 3, 1), (6, 3, 1),
 ]
-
-
-def _terms(spark: SparkSession, rows) -> DataFrame:
-    return F.broadcast(spark.createDataFrame([(p, q, float(c)) for p, q, c in rows], "p int, q int, c double"))
-
-
-def _down(m: DataFrame, terms: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One level down: split by quadrant of the current size, form the seven operands."""
-    h = F.col("_size") / 2
-    half = F.shiftright(F.col("_size"), 1)
-    quad = (F.col("i") >= h).cast("int") * 2 + (F.col("j") >= h).cast("int")
-    tagged = m.withColumn("q", quad).withColumn("_h", half)
-    joined = tagged.join(terms, on="q", how="inner")
+STEP = 3
+
+
+def path_table(spark: SparkSession, terms, levels: int) -> DataFrame:
+    """For ``levels`` levels: (quadrant path in base 4, product path in base 7, sign product)."""
+    rows = []
+    for combo in itertools.product(terms, repeat=levels):
+        qpath = ppath = 0
+        coef = 1
+        for p, q, c in combo:
+            qpath = qpath * 4 + q
+            ppath = ppath * 7 + (p - 1)
+            coef *= c
+        rows.append((qpath, ppath, float(coef)))
+    return F.broadcast(spark.createDataFrame(rows, "_q long, _p long, _c double"))
+
+
+def _quadrant_path(levels: int):
+    """Base-4 quadrant path of a cell over ``levels`` halvings of the current ``_size``."""
+    q = F.lit(0).cast("long")
+    for lv in range(1, levels + 1):
+        half = F.col("_size") / (2 ** lv)
+        bit_i = (F.floor(F.col("i") / half) % 2).cast("long")
+        bit_j = (F.floor(F.col("j") / half) % 2).cast("long")
+        q = q * 4 + bit_i * 2 + bit_j
+    return q
+
+
+def _down(m: DataFrame, table: DataFrame, by: Sequence[str], levels: int) -> DataFrame:
+    leaf = (F.col("_size") / (2 ** levels)).cast("long")
+    tagged = m.withColumn("_q", _quadrant_path(levels))
+    joined = tagged.join(table, on="_q", how="inner")
     out = joined.select(
-        *by, (F.col("_path") * 7 + F.col("p") - 1).alias("_path"), F.col("_h").alias("_size"),
-        (F.col("i") % F.col("_h")).alias("i"), (F.col("j") % F.col("_h")).alias("j"),
-        (F.col("value") * F.col("c")).alias("value"),
+        *by, (F.col("_path") * (7 ** levels) + F.col("_p")).alias("_path"), leaf.alias("_size"),
+        (F.col("i") % leaf).alias("i"), (F.col("j") % leaf).alias("j"), (F.col("value") * F.col("_c")).alias("value"),
     )
     return out.groupBy(*by, "_path", "_size", "i", "j").agg(F.sum("value").alias("value"))
 
 
-def _up(m: DataFrame, terms: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One level up: each product adds, with its sign, into one or more output quadrants."""
-    tagged = m.withColumn("p", (F.col("_path") % 7 + 1).cast("int"))
-    joined = tagged.join(terms, on="p", how="inner")
-    h = F.col("_size")
+def _up(m: DataFrame, table: DataFrame, by: Sequence[str], levels: int) -> DataFrame:
+    tagged = m.withColumn("_p", F.col("_path") % (7 ** levels))
+    joined = tagged.join(table, on="_p", how="inner")
+    size = F.col("_size")
+    di = F.lit(0).cast("long")
+    dj = F.lit(0).cast("long")
+    for lv in range(levels):
+        digit = (F.floor(F.col("_q") / (4 ** (levels - 1 - lv))) % 4).cast("long")
+        scale = size * (2 ** (levels - 1 - lv))
+        di = di + F.floor(digit / 2).cast("long") * scale
+        dj = dj + (digit % 2) * scale
     out = joined.select(
-        *by, F.floor(F.col("_path") / 7).cast("long").alias("_path"), (h * 2).alias("_size"),
-        (F.col("i") + h * F.floor(F.col("q") / 2)).cast("long").alias("i"),
-        (F.col("j") + h * (F.col("q") % 2)).cast("long").alias("j"),
-        (F.col("value") * F.col("c")).alias("value"),
+        *by, F.floor(F.col("_path") / (7 ** levels)).cast("long").alias("_path"), (size * (2 ** levels)).alias("_size"),
+        (F.col("i") + di).cast("long").alias("i"), (F.col("j") + dj).cast("long").alias("j"),
+        (F.col("value") * F.col("_c")).alias("value"),
     )
     return out.groupBy(*by, "_path", "_size", "i", "j").agg(F.sum("value").alias("value"))
 
 
+def _steps(levels: int) -> list[int]:
+    steps, left = [], levels
+    while left > 0:
+        steps.append(min(STEP, left))
+        left -= steps[-1]
+    return steps
+
+
 def strassen_square(a: DataFrame, b: DataFrame, size: DataFrame, levels: int, by: Sequence[str] = ()) -> DataFrame:
     """Product of square power-of-two matrices by ``levels`` levels of seven products.
 
-    ``size`` holds ``(by..., size)``, the common side of each pair. Levels beyond the
-    size's own depth are not possible; callers pass at most log2(size).
+    ``size`` holds ``(by..., size)``, the common side of each pair; ``levels`` must not
+    exceed log2 of any size in the batch.
     """
     spark = a.sparkSession
-    ta, tb, tc = _terms(spark, A_TERMS), _terms(spark, B_TERMS), _terms(spark, C_TERMS)
     sized = size.select(*by, F.col("size").cast("long").alias("_size"))
 
     def start(m):
-        return m.select(*by, "i", "j", "value").join(sized, on=list(by), how="inner").withColumn(
-            "_path", F.lit(0).cast("long")
-        ) if by else m.select("i", "j", "value").crossJoin(sized).withColumn("_path", F.lit(0).cast("long"))
+        base = m.select(*by, "i", "j", "value")
+        joined = base.join(sized, on=list(by), how="inner") if by else base.crossJoin(sized)
+        return joined.withColumn("_path", F.lit(0).cast("long"))
 
     xa, xb = start(a), start(b)
-    for _ in range(levels):
-        xa, xb = _down(xa, ta, by), _down(xb, tb, by)
-    keys = [*by, "_path", "_size"]
-    prod = matmul(xa, xb, keys)
-    for _ in range(levels):
-        prod = _up(prod, tc, by)
+    steps = _steps(levels)
+    for lv in steps:
+        xa = _down(xa, path_table(spark, A_TERMS, lv), by, lv)
+        xb = _down(xb, path_table(spark, B_TERMS, lv), by, lv)
+    prod = matmul(xa, xb, [*by, "_path", "_size"])
+    for lv in reversed(steps):
+        prod = _up(prod, path_table(spark, C_TERMS, lv), by, lv)
     return prod.select(*by, "i", "j", "value")
 
 

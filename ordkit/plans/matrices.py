@@ -14,7 +14,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.matrix import gram, matmul, matrix_add, matrix_hadamard, matrix_subtract, next_power_of_two
+from ..operators.matrix import (
+    gram, matmul, matrix_add, matrix_hadamard, matrix_subtract, next_power_of_two,
+)
 from ..operators.scan import ordered_scan
 from ..operators.strassen import strassen_matmul, strassen_square
 from ..session import ensure_checkpoint_dir
