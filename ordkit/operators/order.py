@@ -18,6 +18,12 @@ from .scan import MAX_BUCKETS, bucket_column, ordered_scan, rows_per_bucket
 KEY = "_order_key"
 
 
+def _key(df: DataFrame, value: str):
+    """Sort key of a value column: floats get -0.0 and NaN folded, other types stay as they are."""
+    dt = df.schema[value].dataType.typeName()
+    return number_key(value) if dt in ("double", "float") else F.col(value)
+
+
 def sort_sequence(seq: DataFrame, value: str = "value", by: Sequence[str] = (), idx: str = "idx",
                   rank: str = "rank", source_idx: str | None = "source_idx",
                   bucket_rows: int | None = None, rows: int | None = None) -> DataFrame:
@@ -25,7 +31,7 @@ def sort_sequence(seq: DataFrame, value: str = "value", by: Sequence[str] = (),
 
     Ties keep their original order (``idx``); the original index is kept as ``source_idx``.
     """
-    keyed = seq.where(F.col(value).isNotNull()).withColumn(KEY, number_key(value))
+    keyed = seq.where(F.col(value).isNotNull()).withColumn(KEY, _key(seq, value))
     out = ordered_scan(keyed, [KEY, idx], by, index="_rank", bucket_rows=bucket_rows, rows=rows).drop(KEY)
     if source_idx and source_idx != idx:
         out = out.withColumnRenamed(idx, source_idx)
@@ -37,7 +43,7 @@ def sort_distinct(seq: DataFrame, value: str = "value", by: Sequence[str] = (),
     """Distinct values ascending with dense 0-based ranks and, optionally, their copy counts."""
     distinct = (
         seq.where(F.col(value).isNotNull())
-        .groupBy(*by, number_key(value).alias(value))
+        .groupBy(*by, _key(seq, value).alias(value))
         .agg(F.count(F.lit(1)).alias(copies or "_copies"))
     )
     out = ordered_scan(distinct, [value], by, index=rank, bucket_rows=bucket_rows, rows=rows)
@@ -53,7 +59,7 @@ def merge_sorted(left: DataFrame, right: DataFrame, value: str = "value", by: Se
     that come before it: ties go to the left run first, then by original position.
     """
     both = left.withColumn(side, F.lit(0)).unionByName(right.withColumn(side, F.lit(1)))
-    keyed = both.where(F.col(value).isNotNull()).withColumn(KEY, number_key(value))
+    keyed = both.where(F.col(value).isNotNull()).withColumn(KEY, _key(both, value))
     return ordered_scan(keyed, [KEY, side, idx], by, index=rank, bucket_rows=bucket_rows, rows=rows).drop(KEY)
 
 
@@ -66,11 +72,11 @@ def count_smaller(probes: DataFrame, seq: DataFrame, probe: str = "probe", value
     running count of values is read at each probe: no theta join is needed.
     """
     vals = seq.where(F.col(value).isNotNull()).select(
-        *by, number_key(value).alias(KEY), F.lit(1).alias("_tag"), F.lit(None).cast("long").alias("_pid"),
+        *by, _key(seq, value).cast("double").alias(KEY), F.lit(1).alias("_tag"), F.lit(None).cast("long").alias("_pid"),
         F.lit(1).alias("_one"),
     )
     prb = probes.where(F.col(probe).isNotNull()).select(
-        *by, number_key(probe).alias(KEY), F.lit(0).alias("_tag"), F.col(probe_id).cast("long").alias("_pid"),
+        *by, _key(probes, probe).cast("double").alias(KEY), F.lit(0).alias("_tag"), F.col(probe_id).cast("long").alias("_pid"),
         F.lit(0).alias("_one"),
     )
     scanned = ordered_scan(vals.unionByName(prb), [KEY, "_tag", "_pid"], by, {"_seen": "_one"},
@@ -88,7 +94,7 @@ def select_kth(seq: DataFrame, k: int, value: str = "value", tiebreak: Sequence[
     composite keys; bucket counts (one row per bucket) show which bucket holds rank k,
     and only that bucket is ranked. ``n``, when given, is the exact number of non-null values.
     """
-    vals = seq.where(F.col(value).isNotNull()).select(number_key(value).alias(KEY), *tiebreak)
+    vals = seq.where(F.col(value).isNotNull()).select(_key(seq, value).alias(KEY), *tiebreak)
     n = vals.count() if n is None else int(n)
     if not 1 <= k <= n:
         raise ValueError(f"k must lie in 1..{n}, got {k}")

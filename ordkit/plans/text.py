@@ -220,4 +220,5 @@ def read_series_text(spark: SparkSession, folder: str) -> DataFrame:
     lines = read_lines(spark, folder)
     ordered = ordered_scan(lines.select(F.col("series_id").cast("long"), "file", "line_no", "text"),
                            ["file", "line_no"], ["series_id"], index="_n")
+    # Part files of one series folder follow the line order in their names.
     return ordered.select("series_id", F.col("_n").alias("line_no"), "text")

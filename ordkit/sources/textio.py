@@ -16,11 +16,13 @@ from ..operators.scan import ordered_scan
 from ..session import ensure_checkpoint_dir
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, per_file: bool = True) -> DataFrame:
     """Every line of the text files under ``path`` as (file, line_no, text, partition columns...).
 
     Only '\\n' ends a line, so a '\\r' before it stays part of the text. Folders named
-    ``key=value`` become columns, as in any partitioned Spark table.
+    ``key=value`` become columns, as in any partitioned Spark table. With ``per_file``
+    false the files are one text in file-name order (as written by ``write_sequence``)
+    and ``line_no`` runs across them.
     """
     ensure_checkpoint_dir(spark)
     raw = spark.read.option("lineSep", "\n").text(path)
@@ -43,28 +45,39 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     marked = numbered.join(sizes, on="file", how="left")
     bom = (F.col("line_no") == 0) & (F.col("_extra") >= 2)
     text = F.when(bom, F.concat(F.lit("\ufeff"), F.col("text"))).otherwise(F.col("text"))
-    return marked.select("file", "line_no", text.alias("text"), *parts)
+    lines = marked.select("file", "line_no", text.alias("text"), *parts)
+    if per_file:
+        return lines
+    across = ordered_scan(lines.withColumnRenamed("line_no", "_in_file"), ["file", "_in_file"], [], index="line_no")
+    return across.select("file", "line_no", "text", *parts)
 
 
-def read_sequence(spark: SparkSession, path: str, dtype: str = "long") -> DataFrame:
-    """One number per line becomes ``(file, idx, value)``; idx counts accepted lines per file.
+def read_sequence(spark: SparkSession, path: str, dtype: str = "long", per_file: bool = False) -> DataFrame:
+    """One number per line becomes ``(file, idx, value)``; idx counts accepted lines.
 
-    ``dtype`` is 'long' or 'double'; lines that are blank or not a number are left out.
+    By default the files under ``path`` are one sequence in file-name order (as written by
+    ``write_sequence``); with ``per_file`` each file is its own sequence. ``dtype`` is
+    'long' or 'double'; lines that are blank or not a number are left out.
     """
     kind = F.lit("int" if dtype in ("long", "int", "bigint") else "float")
-    lines = read_lines(spark, path).withColumn("_tok", strip_space(F.col("text")))
+    lines = read_lines(spark, path, per_file).withColumn("_tok", strip_space(F.col("text")))
     good = lines.where((F.col("_tok") != "") & token_problem(F.col("_tok"), kind).isNull())
     value = int_value(F.col("_tok")) if dtype in ("long", "int", "bigint") else float_value(F.col("_tok"))
     good = good.withColumn("value", value)
-    return ordered_scan(good, ["line_no"], ["file"], index="idx").select("file", "idx", "value")
+    out = ordered_scan(good, ["line_no"], ["file"] if per_file else [], index="idx")
+    return out.select("file", "idx", "value")
 
 
-def read_matrix(spark: SparkSession, path: str) -> DataFrame:
-    """A matrix text file: line i, white-space separated token j becomes a double cell.
+def read_matrix(spark: SparkSession, path: str, per_file: bool = False) -> DataFrame:
+    """A matrix text: line i, white-space separated token j becomes a double cell.
 
-    Raises ``ValueError`` on a blank line (before the end), a bad token, or ragged rows.
+    By default the files under ``path`` hold one matrix in file-name order; with
+    ``per_file`` each file is a matrix of its own. Raises ``ValueError`` on a blank line
+    (before the end), a bad token, or ragged rows.
     """
-    lines = read_lines(spark, path).withColumn("_s", strip_space(F.col("text")))
+    lines = read_lines(spark, path, per_file).withColumn("_s", strip_space(F.col("text")))
+    if not per_file:
+        lines = lines.withColumn("file", F.lit(path))
     last = lines.where(F.col("_s") != "").groupBy("file").agg(F.max("line_no").alias("_last"))
     lines = lines.join(last, on="file").where(F.col("line_no") <= F.col("_last"))
     toks = lines.withColumn("_toks", split_space(F.col("_s")))
