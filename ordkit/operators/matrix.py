@@ -97,14 +97,19 @@ def matrix_pad(m: DataFrame, shapes: DataFrame, by: Sequence[str] = (), size: Co
     )
 
 
-def matmul(a: DataFrame, b: DataFrame, by: Sequence[str] = (), value: str = "value") -> DataFrame:
+def matmul(a: DataFrame, b: DataFrame, by: Sequence[str] = (), value: str = "value",
+           broadcast_right: bool = False) -> DataFrame:
     """``C[i, k] = sum_j A[i, j] * B[j, k]`` by joining on the shared index.
 
     Partial products are summed on the map side of the final aggregation, so only
-    per-task partial cells are shuffled.
+    per-task partial cells are shuffled. ``broadcast_right`` ships ``b`` to every task
+    instead of shuffling ``a``; callers set it only after checking ``b``'s size, and it
+    keeps a tall left operand (whose shared index has few values) spread over all tasks.
     """
     left = a.select(*by, "i", F.col("j").alias("_k"), F.col(value).alias("_a"))
     right = b.select(*by, F.col("i").alias("_k"), F.col("j").alias("j"), F.col(value).alias("_b"))
+    if broadcast_right:
+        right = F.broadcast(right)
     joined = left.join(right, on=[*by, "_k"], how="inner")
     return joined.groupBy(*by, "i", "j").agg(F.sum(F.col("_a") * F.col("_b")).alias(value))
 

@@ -25,6 +25,9 @@ from .text import file_lines, matrix_file_status, classify_matrix_lines, parse_m
 
 M = "matrix_id"
 TILE = 32
+# Right operands of all multiply requests together up to this many cells (about 40 MB
+# as rows of ids and a value) are broadcast; beyond it the product shuffles both sides.
+BROADCAST_CELLS = 1_500_000
 
 
 def _catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -57,12 +60,14 @@ def validate_matrix_cells(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _text_cells(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def _text_cells(spark: SparkSession, root: str, materialize: bool) -> tuple[DataFrame, DataFrame]:
     lines = file_lines(spark, root, "matrix")
     shapes = _catalog(spark, root).select(M, "n_rows", "n_cols")
-    cells = parse_matrices(lines, shapes)
-    status = matrix_file_status(classify_matrix_lines(lines, shapes))
-    accepted = status.where("accepted").select(M).distinct()
+    classified = classify_matrix_lines(lines, shapes)
+    if materialize:
+        classified = classified.checkpoint(eager=True)
+    cells = parse_matrices(lines, shapes, classified)
+    accepted = matrix_file_status(classified).where("accepted").select(M).distinct()
     return cells, accepted
 
 
@@ -91,7 +96,9 @@ def operands(spark: SparkSession, root: str, materialize: bool = True) -> tuple[
             "value",
         )
     )
-    text_cells, accepted = _text_cells(spark, root)
+    if materialize:
+        ensure_checkpoint_dir(spark)
+    text_cells, accepted = _text_cells(spark, root, materialize)
     text_ids = cat.where(F.col("layout") == "text").select(M)
     text = text_cells.join(text_ids, on=M, how="left_semi")
     cells = stored.unionByName(tiled).unionByName(text)
@@ -243,7 +250,10 @@ def matrix_request_products(spark: SparkSession, root: str) -> DataFrame:
     checks = request_checks(spark, root, shapes).where(F.col("status") == "ok")
     mult = checks.where(F.col("op") == "multiply")
     a, b = _product_operands(cells, mult)
-    out = matmul(a, b, ["request_id"])
+    right_cells = mult.join(shapes.select(F.col(M).alias("right_id"), "n_cells"), on="right_id").agg(
+        F.coalesce(F.sum("n_cells"), F.lit(0))
+    ).first()[0]
+    out = matmul(a, b, ["request_id"], broadcast_right=right_cells <= BROADCAST_CELLS)
     strassen = _strassen_products(cells, checks.where(F.col("op") == "strassen"), square_only=False)
     if strassen is not None:
         out = out.unionByName(strassen)

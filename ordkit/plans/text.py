@@ -28,6 +28,11 @@ def file_lines(spark: SparkSession, root: str, kind: str) -> DataFrame:
     return lines.join(files, on="file_id", how="inner")
 
 
+def line_count(spark: SparkSession, root: str) -> int:
+    """Raw lines in the line table: an upper bound for any scan over them."""
+    return read_table(spark, root, "text_lines").count()
+
+
 def classify_sequence_lines(lines: DataFrame) -> DataFrame:
     """Adds ``reason`` (null when accepted), ``int_value`` and ``float_value`` to sequence lines."""
     token = strip_space(F.col("text"))
@@ -40,17 +45,18 @@ def classify_sequence_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_sequences(lines: DataFrame) -> DataFrame:
+def parse_sequences(lines: DataFrame, rows: int | None = None) -> DataFrame:
     """Accepted lines of sequence files, each with its 0-based index among its file's
-    accepted lines in line order. Columns: file_id, idx, line_no, int_value, float_value."""
+    accepted lines in line order. Columns: file_id, idx, line_no, int_value, float_value.
+    ``rows`` is an upper bound on the line count when known."""
     good = classify_sequence_lines(lines).where(F.col("reason").isNull())
-    indexed = ordered_scan(good, ["line_no"], ["file_id"], index="idx")
+    indexed = ordered_scan(good, ["line_no"], ["file_id"], index="idx", rows=rows)
     return indexed.select("file_id", "idx", "line_no", "int_value", "float_value")
 
 
 def load_text_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every sequence file as an indexed sequence typed by its value kind; bad lines left out."""
-    return parse_sequences(file_lines(spark, root, "sequence"))
+    return parse_sequences(file_lines(spark, root, "sequence"), line_count(spark, root))
 
 
 def sequence_rejects(lines: DataFrame) -> DataFrame:
@@ -70,14 +76,17 @@ def classify_matrix_lines(lines: DataFrame, shapes: DataFrame) -> DataFrame:
     """
     stripped = lines.withColumn("_s", strip_space(F.col("text")))
     blank = F.col("_s") == ""
-    last = stripped.where(~blank).groupBy("file_id").agg(F.max("line_no").alias("_last"))
-    kept = stripped.join(last, on="file_id", how="left").where(
+    tokens = F.when(~blank, split_space(F.col("_s"))).otherwise(F.array().cast("array<string>"))
+    stripped = stripped.withColumn("_toks", tokens)
+    # One row per file: its last non-blank line and the token count of its line 0.
+    per_file = stripped.groupBy("file_id").agg(
+        F.max(F.when(~blank, F.col("line_no"))).alias("_last"),
+        F.max(F.when(F.col("line_no") == 0, F.size("_toks"))).alias("_w0"),
+    )
+    kept = stripped.join(per_file, on="file_id", how="inner").where(
         F.col("_last").isNotNull() & (F.col("line_no") <= F.col("_last"))
     )
     kept = kept.join(shapes, on="matrix_id", how="left")
-    kept = kept.withColumn("_toks", F.when(~blank, split_space(F.col("_s"))).otherwise(F.array().cast("array<string>")))
-    width0 = kept.where(F.col("line_no") == 0).select("file_id", F.size("_toks").alias("_w0"))
-    kept = kept.join(width0, on="file_id", how="left")
     width = F.coalesce(F.col("n_cols"), F.col("_w0"))
     probs = F.transform("_toks", lambda t: token_problem(t, F.col("value_kind")))
     worst = (
@@ -101,9 +110,12 @@ def matrix_file_status(classified: DataFrame) -> DataFrame:
     return per_file.select("file_id", "matrix_id", ok.alias("accepted"))
 
 
-def parse_matrices(lines: DataFrame, shapes: DataFrame) -> DataFrame:
-    """Cells of accepted matrix files: one per token, ``i`` the line number, ``j`` the token position."""
-    classified = classify_matrix_lines(lines, shapes)
+def parse_matrices(lines: DataFrame, shapes: DataFrame, classified: DataFrame | None = None) -> DataFrame:
+    """Cells of accepted matrix files: one per token, ``i`` the line number, ``j`` the token position.
+
+    ``classified`` may pass in the result of ``classify_matrix_lines`` already computed."""
+    if classified is None:
+        classified = classify_matrix_lines(lines, shapes)
     accepted = matrix_file_status(classified).where("accepted").select("file_id")
     good = classified.join(accepted, on="file_id", how="left_semi")
     cells = good.select("matrix_id", "value_kind", F.col("line_no").alias("i"), F.posexplode("_toks").alias("j", "_t"))
@@ -129,7 +141,7 @@ def file_running_totals(spark: SparkSession, root: str) -> DataFrame:
     """Inclusive running totals of accepted lines of integer sequence files, per file in line order."""
     lines = file_lines(spark, root, "sequence").where(F.col("value_kind") == "int")
     good = classify_sequence_lines(lines).where(F.col("reason").isNull())
-    out = ordered_scan(good, ["line_no"], ["file_id"], {"total": "int_value"}, index="idx")
+    out = ordered_scan(good, ["line_no"], ["file_id"], {"total": "int_value"}, index="idx", rows=line_count(spark, root))
     return out.select("file_id", "idx", "line_no", F.col("int_value").alias("value"), F.col("total").cast("long").alias("total"))
 
 
@@ -144,14 +156,14 @@ def check_running_totals(totals: DataFrame, by=("file_id",), value="value", tota
 def concat_series_files(spark: SparkSession, root: str) -> DataFrame:
     """Each series' exported files appended in (chunk_no, file_id) order, indices shifted."""
     lines = file_lines(spark, root, "sequence").where(F.col("series_id").isNotNull())
-    return _concat(lines)
+    return _concat(lines, line_count(spark, root))
 
 
-def _concat(lines: DataFrame) -> DataFrame:
+def _concat(lines: DataFrame, rows: int | None = None) -> DataFrame:
     good = classify_sequence_lines(lines).where(F.col("reason").isNull())
     chunk = F.col("chunk_no").cast("long")
     ordered = good.select("series_id", chunk.alias("_chunk"), "file_id", "line_no", "int_value", "float_value")
-    out = ordered_scan(ordered, ["_chunk", "file_id", "line_no"], ["series_id"], index="idx")
+    out = ordered_scan(ordered, ["_chunk", "file_id", "line_no"], ["series_id"], index="idx", rows=rows)
     return out.select("series_id", "idx", "file_id", "line_no", "int_value", "float_value")
 
 
@@ -163,7 +175,8 @@ def concat_file_running_totals(spark: SparkSession, root: str) -> DataFrame:
     good = classify_sequence_lines(lines).where(F.col("reason").isNull())
     chunk = F.col("chunk_no").cast("long")
     ordered = good.select("series_id", chunk.alias("_chunk"), "file_id", "line_no", F.col("int_value").alias("value"))
-    out = ordered_scan(ordered, ["_chunk", "file_id", "line_no"], ["series_id"], {"total": "value"}, index="idx")
+    out = ordered_scan(ordered, ["_chunk", "file_id", "line_no"], ["series_id"], {"total": "value"}, index="idx",
+                       rows=line_count(spark, root))
     return out.select("series_id", "idx", "file_id", "line_no", "value", F.col("total").cast("long").alias("total"))
 
 
