@@ -9,8 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -126,61 +124,3 @@ def gram(m: DataFrame, by: Sequence[str] = (), on: str = "i", value: str = "valu
     joined = left.join(right, on=[*by, on], how="inner")
     return joined.groupBy(*by, "a", "b").agg(F.sum(F.col("_x") * F.col("_y")).alias(value))
 
-
-TILE = 64
-
-
-def _tiles(m: DataFrame, by: Sequence[str], row_tile: str, col_tile: str, t: Column) -> DataFrame:
-    """Pack cells into dense row-major ``t * t`` tiles, one row per non-empty tile."""
-    cells = m.select(
-        *by, t.alias("_t"), "i", "j", "value",
-    ).select(
-        *by, "_t", F.floor(F.col("i") / F.col("_t")).cast("long").alias(row_tile),
-        F.floor(F.col("j") / F.col("_t")).cast("long").alias(col_tile),
-        ((F.col("i") % F.col("_t")) * F.col("_t") + (F.col("j") % F.col("_t"))).cast("int").alias("_at"),
-        F.col("value").cast("double").alias("_v"),
-    )
-    packed = cells.groupBy(*by, "_t", row_tile, col_tile).agg(
-        F.map_from_entries(F.collect_list(F.struct("_at", "_v"))).alias("_m")
-    )
-    dense = F.transform(
-        F.sequence(F.lit(0), (F.col("_t") * F.col("_t") - 1).cast("int")),
-        lambda k: F.coalesce(F.element_at("_m", k), F.lit(0.0)),
-    )
-    return packed.select(*by, "_t", row_tile, col_tile, dense.alias("_tile"))
-
-
-def tile_products(a: pd.Series, b: pd.Series, t: pd.Series) -> pd.Series:
-    """Products of pairs of dense row-major square tiles of side ``t``."""
-    out = []
-    for x, y, side in zip(a, b, t):
-        n = int(side)
-        out.append((np.asarray(x, dtype=np.float64).reshape(n, n) @ np.asarray(y, dtype=np.float64).reshape(n, n)).ravel())
-    return pd.Series(out)
-
-
-def _tile_product(*cols):
-    return F.pandas_udf(tile_products, "array<double>")(*cols)
-
-
-def tiled_matmul(a: DataFrame, b: DataFrame, by: Sequence[str] = (), tile: Column | int = TILE) -> DataFrame:
-    """``A @ B`` for dense-ish operands, by tiles.
-
-    Cells are packed into ``tile x tile`` dense blocks (at most tile^2 cells each, so no
-    group grows with the data), tile pairs meet on the shared tile index, NumPy multiplies
-    each pair in an Arrow-batched pandas UDF, and partial tiles are summed per output
-    cell with map-side combining. ``tile`` may be a column of the ``by`` keys' values, so
-    each product gets a side that suits its size. Only non-empty tiles exist, so very
-    sparse operands are better served by ``matmul``. Zero cells are left out.
-    """
-    t = tile if isinstance(tile, Column) else F.lit(int(tile))
-    ta = _tiles(a, by, "_ti", "_tk", t).withColumnRenamed("_tile", "_a")
-    tb = _tiles(b, by, "_tk", "_tj", t).withColumnRenamed("_tile", "_b")
-    pairs = ta.join(tb, on=[*by, "_t", "_tk"], how="inner")
-    prod = pairs.select(*by, "_t", "_ti", "_tj", _tile_product("_a", "_b", "_t").alias("_p"))
-    cells = prod.select(*by, "_t", "_ti", "_tj", F.posexplode("_p").alias("_at", "_v")).where(F.col("_v") != 0)
-    summed = cells.groupBy(*by, "_t", "_ti", "_tj", "_at").agg(F.sum("_v").alias("value"))
-    return summed.select(
-        *by, (F.col("_ti") * F.col("_t") + F.floor(F.col("_at") / F.col("_t"))).cast("long").alias("i"),
-        (F.col("_tj") * F.col("_t") + F.col("_at") % F.col("_t")).cast("long").alias("j"), "value",
-    )

@@ -8,7 +8,8 @@ the cell feeds and the product of the signs on the way. One join with that table
 one aggregation give every leaf operand; all leaf products are one cell join keyed by
 the leaf path; one more join and aggregation with the output table put the products
 back together. Up to three levels are applied per step (the tables have 12^levels
-rows), so any depth costs a few shuffles per three levels.
+rows). Each pair carries its own level count, so pairs with different counts share one
+plan; every three levels cost one descent and one ascent step.
 """
 
 from __future__ import annotations
@@ -55,102 +56,112 @@ C_TERMS = [
 STEP = 3
 
 
-def path_table(spark: SparkSession, terms, levels: int) -> DataFrame:
-    """For ``levels`` levels: (quadrant path in base 4, product path in base 7, sign product)."""
+def path_table(spark: SparkSession, terms, max_levels: int = STEP) -> DataFrame:
+    """For 0 to ``max_levels`` levels: (levels, quadrant path in base 4, product path in base 7,
+    sign product). Zero levels is the identity row."""
     rows = []
-    for combo in itertools.product(terms, repeat=levels):
-        qpath = ppath = 0
-        coef = 1
-        for p, q, c in combo:
-            qpath = qpath * 4 + q
-            ppath = ppath * 7 + (p - 1)
-            coef *= c
-        rows.append((qpath, ppath, float(coef)))
-    return F.broadcast(spark.createDataFrame(rows, "_q long, _p long, _c double"))
-
-
-def _quadrant_path(levels: int):
-    """Base-4 quadrant path of a cell over ``levels`` halvings of the current ``_size``."""
-    q = F.lit(0).cast("long")
-    for lv in range(1, levels + 1):
-        half = F.col("_size") / (2 ** lv)
-        bit_i = (F.floor(F.col("i") / half) % 2).cast("long")
-        bit_j = (F.floor(F.col("j") / half) % 2).cast("long")
-        q = q * 4 + bit_i * 2 + bit_j
-    return q
+    for levels in range(max_levels + 1):
+        for combo in itertools.product(terms, repeat=levels):
+            qpath = ppath = 0
+            coef = 1
+            for p, q, c in combo:
+                qpath = qpath * 4 + q
+                ppath = ppath * 7 + (p - 1)
+                coef *= c
+            rows.append((levels, qpath, ppath, float(coef)))
+    return F.broadcast(spark.createDataFrame(rows, "_l int, _q long, _p long, _c double"))
+
 
+def _pow(base: int, exp):
+    return F.pow(F.lit(float(base)), exp).cast("long")
 
-def _down(m: DataFrame, table: DataFrame, by: Sequence[str], levels: int) -> DataFrame:
-    leaf = (F.col("_size") / (2 ** levels)).cast("long")
-    tagged = m.withColumn("_q", _quadrant_path(levels))
-    joined = tagged.join(table, on="_q", how="inner")
+
+def _down(m: DataFrame, table: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Descend ``_l`` levels (0 to 3, per row) in one join and one aggregation."""
+    q = F.lit(0).cast("long")
+    for lv in range(1, STEP + 1):
+        half = F.col("_size") / (2 ** lv)
+        digit = (F.floor(F.col("i") / half) % 2).cast("long") * 2 + (F.floor(F.col("j") / half) % 2).cast("long")
+        q = q + F.when(F.col("_l") >= lv, digit * _pow(4, F.col("_l") - lv)).otherwise(F.lit(0).cast("long"))
+    leaf = (F.col("_size") / _pow(2, F.col("_l"))).cast("long")
+    joined = m.withColumn("_q", q).join(table, on=["_l", "_q"], how="inner")
     out = joined.select(
-        *by, (F.col("_path") * (7 ** levels) + F.col("_p")).alias("_path"), leaf.alias("_size"),
+        *by, "_levels", (F.col("_path") * _pow(7, F.col("_l")) + F.col("_p")).alias("_path"), leaf.alias("_size"),
         (F.col("i") % leaf).alias("i"), (F.col("j") % leaf).alias("j"), (F.col("value") * F.col("_c")).alias("value"),
     )
-    return out.groupBy(*by, "_path", "_size", "i", "j").agg(F.sum("value").alias("value"))
+    return out.groupBy(*by, "_levels", "_path", "_size", "i", "j").agg(F.sum("value").alias("value"))
 
 
-def _up(m: DataFrame, table: DataFrame, by: Sequence[str], levels: int) -> DataFrame:
-    tagged = m.withColumn("_p", F.col("_path") % (7 ** levels))
-    joined = tagged.join(table, on="_p", how="inner")
+def _up(m: DataFrame, table: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Ascend ``_l`` levels (0 to 3, per row): each product adds into its output quadrants."""
+    tagged = m.withColumn("_p", F.col("_path") % _pow(7, F.col("_l")))
+    joined = tagged.join(table, on=["_l", "_p"], how="inner")
     size = F.col("_size")
     di = F.lit(0).cast("long")
     dj = F.lit(0).cast("long")
-    for lv in range(levels):
-        digit = (F.floor(F.col("_q") / (4 ** (levels - 1 - lv))) % 4).cast("long")
-        scale = size * (2 ** (levels - 1 - lv))
-        di = di + F.floor(digit / 2).cast("long") * scale
-        dj = dj + (digit % 2) * scale
+    for lv in range(STEP):
+        shift = F.col("_l") - 1 - lv
+        digit = (F.floor(F.col("_q") / _pow(4, shift)) % 4).cast("long")
+        scale = size * _pow(2, shift)
+        di = di + F.when(F.col("_l") > lv, F.floor(digit / 2).cast("long") * scale).otherwise(F.lit(0).cast("long"))
+        dj = dj + F.when(F.col("_l") > lv, (digit % 2) * scale).otherwise(F.lit(0).cast("long"))
     out = joined.select(
-        *by, F.floor(F.col("_path") / (7 ** levels)).cast("long").alias("_path"), (size * (2 ** levels)).alias("_size"),
+        *by, "_levels", F.floor(F.col("_path") / _pow(7, F.col("_l"))).cast("long").alias("_path"),
+        (size * _pow(2, F.col("_l"))).alias("_size"),
         (F.col("i") + di).cast("long").alias("i"), (F.col("j") + dj).cast("long").alias("j"),
         (F.col("value") * F.col("_c")).alias("value"),
     )
-    return out.groupBy(*by, "_path", "_size", "i", "j").agg(F.sum("value").alias("value"))
+    return out.groupBy(*by, "_levels", "_path", "_size", "i", "j").agg(F.sum("value").alias("value"))
 
 
-def _steps(levels: int) -> list[int]:
-    steps, left = [], levels
-    while left > 0:
-        steps.append(min(STEP, left))
-        left -= steps[-1]
-    return steps
+def _step_levels(step: int):
+    """Levels a row descends in ``step``: its remaining levels, at most three."""
+    return F.least(F.greatest(F.col("_levels") - STEP * step, F.lit(0)), F.lit(STEP)).cast("int")
 
 
-def strassen_square(a: DataFrame, b: DataFrame, size: DataFrame, levels: int, by: Sequence[str] = ()) -> DataFrame:
-    """Product of square power-of-two matrices by ``levels`` levels of seven products.
+def strassen_square(a: DataFrame, b: DataFrame, size: DataFrame, levels, by: Sequence[str] = (),
+                    max_levels: int | None = None) -> DataFrame:
+    """Product of square power-of-two matrices by levels of seven products.
 
-    ``size`` holds ``(by..., size)``, the common side of each pair; ``levels`` must not
-    exceed log2 of any size in the batch.
+    ``size`` holds ``(by..., size)``, the common side of each pair, and optionally a
+    ``levels`` column; otherwise ``levels`` (an int) applies to all pairs. Levels must not
+    exceed log2 of the pair's size. Every pair shares one plan whatever its level count.
     """
     spark = a.sparkSession
-    sized = size.select(*by, F.col("size").cast("long").alias("_size"))
+    if "levels" in size.columns:
+        sized = size.select(*by, F.col("size").cast("long").alias("_size"), F.col("levels").cast("int").alias("_levels"))
+        top = max_levels if max_levels is not None else (sized.agg(F.max("_levels")).first()[0] or 0)
+    else:
+        sized = size.select(*by, F.col("size").cast("long").alias("_size"), F.lit(int(levels)).alias("_levels"))
+        top = int(levels)
 
     def start(m):
         base = m.select(*by, "i", "j", "value")
         joined = base.join(sized, on=list(by), how="inner") if by else base.crossJoin(sized)
         return joined.withColumn("_path", F.lit(0).cast("long"))
 
+    ta, tb, tc = path_table(spark, A_TERMS), path_table(spark, B_TERMS), path_table(spark, C_TERMS)
     xa, xb = start(a), start(b)
-    steps = _steps(levels)
-    for lv in steps:
-        xa = _down(xa, path_table(spark, A_TERMS, lv), by, lv)
-        xb = _down(xb, path_table(spark, B_TERMS, lv), by, lv)
-    prod = matmul(xa, xb, [*by, "_path", "_size"])
-    for lv in reversed(steps):
-        prod = _up(prod, path_table(spark, C_TERMS, lv), by, lv)
+    steps = max(1, -(-top // STEP)) if top else 0
+    for step in range(steps):
+        xa = _down(xa.withColumn("_l", _step_levels(step)), ta, by)
+        xb = _down(xb.withColumn("_l", _step_levels(step)), tb, by)
+    prod = matmul(xa, xb, [*by, "_levels", "_path", "_size"])
+    for step in reversed(range(steps)):
+        prod = _up(prod.withColumn("_l", _step_levels(step)), tc, by)
     return prod.select(*by, "i", "j", "value")
 
 
-def strassen_matmul(a: DataFrame, b: DataFrame, shapes: DataFrame, levels: int, by: Sequence[str] = ()) -> DataFrame:
+def strassen_matmul(a: DataFrame, b: DataFrame, shapes: DataFrame, levels, by: Sequence[str] = (),
+                    max_levels: int | None = None) -> DataFrame:
     """Product of any conformable n1 x n2 and n2 x n3 by padding the shape to a power of
     two (no zero cells are stored), multiplying with ``strassen_square`` and cropping.
 
-    ``shapes`` holds ``(by..., n1, n2, n3)``.
+    ``shapes`` holds ``(by..., n1, n2, n3)`` and optionally ``levels``.
     """
-    size = shapes.select(*by, next_power_of_two(F.greatest("n1", "n2", "n3")).alias("size"))
-    prod = strassen_square(a, b, size, levels, by)
+    extra = ["levels"] if "levels" in shapes.columns else []
+    size = shapes.select(*by, next_power_of_two(F.greatest("n1", "n2", "n3")).alias("size"), *extra)
+    prod = strassen_square(a, b, size, levels, by, max_levels)
     crop = shapes.select(*by, "n1", "n3")
     inside = prod.join(crop, on=list(by), how="inner") if by else prod.crossJoin(crop)
     return inside.where((F.col("i") < F.col("n1")) & (F.col("j") < F.col("n3"))).select(*by, "i", "j", "value")

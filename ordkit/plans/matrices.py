@@ -222,26 +222,20 @@ def _product_operands(cells: DataFrame, ok: DataFrame):
     return a, b
 
 
-def _strassen_products(cells: DataFrame, ok: DataFrame, square_only: bool) -> DataFrame | None:
-    """Strassen answers, one plan per distinct effective level count (a handful)."""
+def _strassen_products(cells: DataFrame, ok: DataFrame, square_only: bool) -> DataFrame:
+    """Strassen answers for all requests in one plan; each request keeps its own level count
+    (null means 1), capped at the depth its padded size allows."""
     n = F.greatest("left_rows", "left_cols", "right_cols")
     p = next_power_of_two(n)
     depth = F.when(p <= 1, F.lit(0)).otherwise(F.round(F.log2(p.cast("double"))).cast("int"))
     lv = F.least(F.coalesce(F.col("levels"), F.lit(1)), depth)
-    ok = ok.withColumn("_levels", lv)
-    distinct_levels = sorted(r[0] for r in ok.select("_levels").distinct().collect())
-    out = None
-    for levels in distinct_levels:
-        batch = ok.where(F.col("_levels") == levels)
-        a, b = _product_operands(cells, batch)
-        shp = batch.select("request_id", F.col("left_rows").alias("n1"), F.col("left_cols").alias("n2"),
-                           F.col("right_cols").alias("n3"))
-        if square_only:
-            prod = strassen_square(a, b, shp.select("request_id", F.col("n1").alias("size")), int(levels), ["request_id"])
-        else:
-            prod = strassen_matmul(a, b, shp, int(levels), ["request_id"])
-        out = prod if out is None else out.unionByName(prod)
-    return out
+    a, b = _product_operands(cells, ok)
+    shp = ok.select("request_id", F.col("left_rows").alias("n1"), F.col("left_cols").alias("n2"),
+                    F.col("right_cols").alias("n3"), lv.alias("levels"))
+    if square_only:
+        size = shp.select("request_id", F.col("n1").alias("size"), "levels")
+        return strassen_square(a, b, size, None, ["request_id"])
+    return strassen_matmul(a, b, shp, None, ["request_id"])
 
 
 def matrix_request_products(spark: SparkSession, root: str) -> DataFrame:
@@ -255,8 +249,7 @@ def matrix_request_products(spark: SparkSession, root: str) -> DataFrame:
     ).first()[0]
     out = matmul(a, b, ["request_id"], broadcast_right=right_cells <= BROADCAST_CELLS)
     strassen = _strassen_products(cells, checks.where(F.col("op") == "strassen"), square_only=False)
-    if strassen is not None:
-        out = out.unionByName(strassen)
+    out = out.unionByName(strassen)
     return out.where(F.col("value") != 0).select("request_id", "i", "j", "value")
 
 
@@ -271,8 +264,6 @@ def strassen_square_products(spark: SparkSession, root: str) -> DataFrame:
         & (F.col("left_rows") == F.col("right_rows")) & pow2
     )
     out = _strassen_products(cells, ok, square_only=True)
-    if out is None:
-        return spark.createDataFrame([], "request_id bigint, i bigint, j bigint, value double")
     return out.where(F.col("value") != 0).select("request_id", "i", "j", "value")
 
 

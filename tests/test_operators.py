@@ -159,7 +159,6 @@ def test_products_small(spark):
     assert dense(wide, (1, 3)).tolist() == [[9, 12, 15]]
     shapes = spark.createDataFrame([(2, 3, 2)], "n1 long, n2 long, n3 long")
     assert dense(strassen_matmul(a, b, shapes, 2), (2, 2)).tolist() == [[58, 56], [110, 112]]
-    assert dense(mx.tiled_matmul(a, b, tile=2), (2, 2)).tolist() == [[58, 56], [110, 112]]
     kinds = dict((f.name, f.dataType.simpleString()) for f in mx.matmul(a, b).schema.fields)
     assert kinds["i"] == "bigint" and kinds["j"] == "bigint"
 
