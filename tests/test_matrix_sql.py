@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import assert_same, duck
+from oracle import assert_same, duck
 from ordkit.plans import matrices
 
 CASES = [

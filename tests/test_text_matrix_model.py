@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 import model
-from conftest import assert_same
+from oracle import assert_same
 from ordkit.plans import matrices, text
 
 ROOTS = ["sf0.01", "odd"]
