@@ -272,30 +272,29 @@ def series_pair_sums(spark: SparkSession, root: str) -> DataFrame:
 def series_pair_sum_pyramid(spark: SparkSession, root: str) -> DataFrame:
     """Every level of repeated pair sums up to each series' grand total (the scan's up-sweep).
 
-    Level L+1 aggregates level L, so each level costs half the one before; a series
-    drops out once its level holds a single value.
+    Level L at index i sums level 0 over indices i*2^L to (i+1)*2^L - 1, so every point
+    contributes once per level its series reaches (ceil(log2 n) levels) and one
+    aggregation, combined on the map side, builds all levels in a single shuffle.
     """
     pts = dense_points(spark, root)
     n = _counts(pts, "n")
-    top = n.agg(F.max("n")).first()[0] or 0
-    level = pts.join(n, on=S).select(
-        S, "n", F.lit(0).alias("level"), "idx", F.coalesce("units", F.lit(0)).cast("long").alias("value")
+    guess = F.ceil(F.log2(F.col("n").cast("double"))).cast("int")
+    top = (
+        F.when(F.col("n") <= 1, F.lit(0))
+        .when(F.pow(F.lit(2.0), guess - 1) >= F.col("n"), guess - 1)
+        .when(F.pow(F.lit(2.0), guess) < F.col("n"), guess + 1)
+        .otherwise(guess)
     )
-    levels = [level]
-    size = 1
-    while size < top:
-        size *= 2
-        level = (
-            level.where(F.col("n") > size // 2)
-            .groupBy(S, "n", F.floor(F.col("idx") / 2).cast("long").alias("idx"))
-            .agg(F.sum("value").alias("value"))
-            .withColumn("level", F.lit(len(levels)))
-            .select(S, "n", "level", "idx", "value")
-        )
-        levels.append(level)
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
+    value = F.coalesce("units", F.lit(0)).cast("long")
+    base = pts.join(n, on=S).select(S, "idx", value.alias("value"), top.alias("_top"))
+    level0 = base.select(S, F.lit(0).alias("level"), "idx", "value")
+    upper = (
+        base.where(F.col("_top") >= 1)
+        .select(S, "idx", "value", F.explode(F.sequence(F.lit(1), F.col("_top"))).alias("level"))
+        .groupBy(S, "level", F.floor(F.col("idx") / F.pow(F.lit(2.0), F.col("level"))).cast("long").alias("idx"))
+        .agg(F.sum("value").alias("value"))
+    )
+    out = level0.unionByName(upper.select(S, "level", "idx", "value"))
     return out.select(S, F.col("level").cast("int").alias("level"), "idx", F.col("value").cast("long").alias("value"))
 
 
