@@ -219,13 +219,14 @@ def export_series_text(spark: SparkSession, root: str) -> DataFrame:
     return out.select("series_id", "line_no", F.col("units").cast("string").alias("text"))
 
 
-def write_series_text(lines: DataFrame, folder: str) -> None:
+def write_series_text(lines: DataFrame, folder: str, mode: str = "errorifexists") -> None:
     """Write exported lines as ``series_id=<id>/`` folders of text, lines in line_no order.
 
-    A rerun overwrites the folder. A series too large for one task is written as several
-    consecutive part files, whose names follow the line order.
+    With ``mode="overwrite"`` a rerun replaces the folder instead of adding files. A series
+    too large for one task is written as several consecutive part files, whose names
+    follow the line order.
     """
-    write_sequence(lines, folder, value="text", idx="line_no", by="series_id")
+    write_sequence(lines, folder, value="text", idx="line_no", by="series_id", mode=mode)
 
 
 def read_series_text(spark: SparkSession, folder: str) -> DataFrame:

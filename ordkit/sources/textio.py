@@ -95,16 +95,17 @@ def read_matrix(spark: SparkSession, path: str, per_file: bool = False) -> DataF
 
 
 def write_sequence(seq: DataFrame, path: str, value: str = "value", idx: str = "idx",
-                   by: str | None = None) -> None:
+                   by: str | None = None, mode: str = "errorifexists") -> None:
     """Write values in index order, one per line; with ``by``, one folder per group.
 
     Rows are range-partitioned on (group, idx), so a large sequence is written by many
-    tasks as consecutive part files whose names follow the index order.
+    tasks as consecutive part files whose names follow the index order. ``mode`` is
+    Spark's save mode; replacing an existing folder is the caller's choice.
     """
     keys = [by, idx] if by else [idx]
     out = seq.repartitionByRange(*keys).sortWithinPartitions(*keys)
     text = F.col(value).cast("string").alias("value")
     if by:
-        out.select(by, text).write.mode("overwrite").partitionBy(by).text(path)
+        out.select(by, text).write.mode(mode).partitionBy(by).text(path)
     else:
-        out.select(text).write.mode("overwrite").text(path)
+        out.select(text).write.mode(mode).text(path)

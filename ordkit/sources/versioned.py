@@ -6,11 +6,13 @@ appends one log row per rewritten bucket. Readers take, for each bucket, the lat
 version in the log, so a write that stopped before its log rows is invisible, and
 replaying a version that is already logged changes nothing. Old versions are kept.
 
-Layout: ``<path>/_log`` (bucket, version) and ``<path>/v=<version>/bucket=<b>/``.
+Layout: ``<path>/_log`` (bucket, version, folder) and ``<path>/v=<version>-<attempt>/bucket=<b>/``.
+Every attempt writes a folder of its own, so nothing is ever overwritten or removed.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,10 +42,10 @@ def _bucket_paths(spark: SparkSession, path: str, only: Sequence[int] | None = N
     log = _log(spark, path)
     if log is None:
         return []
-    latest = log.groupBy("bucket").agg(F.max("version").alias("version"))
+    latest = log.groupBy("bucket").agg(F.max_by("folder", "version").alias("folder"))
     if only is not None:
         latest = latest.where(F.col("bucket").isin(list(only)))
-    return [f"{path}/v={r['version']}/bucket={r['bucket']}" for r in latest.collect()]
+    return [f"{path}/{r['folder']}/bucket={r['bucket']}" for r in latest.collect()]
 
 
 def read_table(spark: SparkSession, path: str, schema: str | None = None, buckets: Sequence[int] | None = None) -> DataFrame:
@@ -85,7 +87,10 @@ def upsert(
     # Range partitioning on (bucket, key) gives each task one or two buckets, while a
     # large bucket is still written by several tasks.
     ranged = out.repartitionByRange("bucket", *(range_cols or bucket_cols))
-    ranged.write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/v={version}")
-    log_rows = [(int(b), int(version)) for b in touched]
-    spark.createDataFrame(log_rows, "bucket int, version long").write.mode("append").parquet(f"{path}/_log")
+    folder = f"v={version}-{uuid.uuid4().hex[:12]}"
+    ranged.write.mode("errorifexists").partitionBy("bucket").parquet(f"{path}/{folder}")
+    log_rows = [(int(b), int(version), folder) for b in touched]
+    spark.createDataFrame(log_rows, "bucket int, version long, folder string").write.mode("append").parquet(
+        f"{path}/_log"
+    )
     return version

@@ -223,3 +223,14 @@ def test_scan_plan_stays_on_the_jvm(spark, capsys):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "BroadcastExchange" in plan and "hashpartitioning(_scan_bucket" in plan
     assert list(itertools.islice(out.toLocalIterator(), 1))
+
+
+def test_hot_group_spreads_over_buckets(spark):
+    # One group holds a third of the rows; cut points on the composite key split it.
+    rows = [(0, i) for i in range(3000)] + [(g, i) for g in range(1, 3001) for i in range(2)]
+    df = spark.createDataFrame(rows, "g long, p long")
+    from ordkit.operators.scan import bucket_column
+
+    sizes = df.select(bucket_column(df, ["g", "p"], len(rows), 30).alias("b")).groupBy("b").count().toPandas()
+    assert len(sizes) >= 25
+    assert sizes["count"].max() <= 3 * len(rows) / 30
