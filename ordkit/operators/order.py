@@ -6,14 +6,13 @@ Null values are left out of sorts, merges and selections.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.ordering import number_key
-from .scan import MAX_BUCKETS, bucket_column, ordered_scan, rows_per_bucket
+from .scan import bucket_column, bucket_count, ordered_scan, rows_per_bucket
 
 KEY = "_order_key"
 
@@ -100,9 +99,9 @@ def select_kth(seq: DataFrame, k: int, value: str = "value", tiebreak: Sequence[
         raise ValueError(f"k must lie in 1..{n}, got {k}")
     order = [KEY, *tiebreak]
     rpb = rows_per_bucket(seq, bucket_rows)
-    if n <= rpb:
+    buckets = bucket_count(seq, n, rpb, grouped=False)
+    if buckets <= 1:
         return vals.orderBy(*order).offset(k - 1).limit(1).select(F.col(KEY).alias(value))
-    buckets = min(MAX_BUCKETS, max(2, math.ceil(n / rpb)))
     keyed = vals.withColumn("_b", bucket_column(vals, order, n, buckets))
     counts = keyed.groupBy("_b").count().orderBy("_b").collect()
     seen = 0

@@ -28,6 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ROWS_PER_BUCKET = 2_000_000
+# A global order (no group columns) of more rows than this is split over at least one
+# bucket per core, so it never runs as a single task.
+MIN_GLOBAL_BUCKET_ROWS = 50_000
 MAX_BUCKETS = 65_536
 SAMPLE_PER_BUCKET = 24
 _CONF_ROWS = "spark.ordkit.scan.rowsPerBucket"
@@ -41,6 +44,16 @@ def rows_per_bucket(df: DataFrame, override: int | None = None) -> int:
     return int(value) if value else ROWS_PER_BUCKET
 
 
+def bucket_count(df: DataFrame, n: int, rpb: int, grouped: bool) -> int:
+    """Buckets for ``n`` rows: enough to keep each under ``rpb``; a global order of more than
+    ``MIN_GLOBAL_BUCKET_ROWS`` rows also gets at least one bucket per core."""
+    buckets = math.ceil(n / rpb)
+    if not grouped:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        buckets = max(buckets, min(cores, math.ceil(n / MIN_GLOBAL_BUCKET_ROWS)))
+    return min(MAX_BUCKETS, max(1, buckets))
+
+
 def _key_parts(df: DataFrame, names: Sequence[str]) -> tuple[list[Column], list[str]]:
     """Numeric, non-null parts that order like ``names`` ascending with nulls first."""
     parts: list[Column] = []
@@ -150,7 +163,7 @@ def ordered_scan(
     order_by, partition_by = list(order_by), list(partition_by)
     rpb = rows_per_bucket(df, bucket_rows)
     n = df.count() if rows is None else int(rows)
-    buckets = min(MAX_BUCKETS, max(1, math.ceil(n / rpb)))
+    buckets = bucket_count(df, n, rpb, bool(partition_by))
 
     if buckets <= 1:
         w = Window.partitionBy(*partition_by).orderBy(*order_by)

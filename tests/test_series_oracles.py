@@ -60,3 +60,14 @@ def test_matches_sql(spark, root_name, name, job, sql, key):
     expected = duck(root, sql)
     rel = 1e-6 if name == "series_trend_fit" else 1e-9
     assert_same(actual, expected, key, rel=rel, abs_=1e-9)
+
+
+GLOBAL = ["cumulative_order_revenue", "order_date_positions", "order_price_median", "event_value_ranks",
+          "global_running_total", "global_kth_reading", "all_readings_sorted", "all_readings_distinct"]
+
+
+@pytest.mark.parametrize("name,job,sql,key", [c for c in CASES if c[0] in GLOBAL], ids=GLOBAL)
+def test_global_orders_at_larger_scale(spark, name, job, sql, key):
+    """At sf0.1 these global orders run bucketed, one bucket per core at least."""
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    assert_same(job(spark, root).toPandas(), duck(root, sql), key)
