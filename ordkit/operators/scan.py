@@ -29,8 +29,9 @@ from pyspark.sql import types as T
 
 ROWS_PER_BUCKET = 2_000_000
 # A global order (no group columns) of more rows than this is split over at least one
-# bucket per core, so it never runs as a single task.
-MIN_GLOBAL_BUCKET_ROWS = 50_000
+# bucket per core; below it one sorted task is cheaper than sampling and bucketing.
+MIN_GLOBAL_BUCKET_ROWS = 1_000_000
+_CONF_GLOBAL = "spark.ordkit.scan.globalBucketRows"
 MAX_BUCKETS = 65_536
 SAMPLE_PER_BUCKET = 24
 _CONF_ROWS = "spark.ordkit.scan.rowsPerBucket"
@@ -46,11 +47,14 @@ def rows_per_bucket(df: DataFrame, override: int | None = None) -> int:
 
 def bucket_count(df: DataFrame, n: int, rpb: int, grouped: bool) -> int:
     """Buckets for ``n`` rows: enough to keep each under ``rpb``; a global order of more than
-    ``MIN_GLOBAL_BUCKET_ROWS`` rows also gets at least one bucket per core."""
+    ``MIN_GLOBAL_BUCKET_ROWS`` rows (or the session's ``spark.ordkit.scan.globalBucketRows``)
+    also gets at least one bucket per core."""
     buckets = math.ceil(n / rpb)
     if not grouped:
         cores = df.sparkSession.sparkContext.defaultParallelism
-        buckets = max(buckets, min(cores, math.ceil(n / MIN_GLOBAL_BUCKET_ROWS)))
+        floor_rows = int(df.sparkSession.conf.get(_CONF_GLOBAL, None) or MIN_GLOBAL_BUCKET_ROWS)
+        if n > floor_rows:
+            buckets = max(buckets, min(cores, math.ceil(n / min(floor_rows, 50_000))))
     return min(MAX_BUCKETS, max(1, buckets))
 
 
