@@ -1,0 +1 @@
+"""ordkit: ordered sequences and matrices on Spark DataFrames."""

@@ -144,10 +144,6 @@ def matrix_shift(spark: SparkSession, root: str, row_offset: int = -3, col_offse
     )
 
 
-def _requests(spark: SparkSession, root: str, ops) -> DataFrame:
-    return read_table(spark, root, "matrix_requests").where(F.col("op").isin(*ops))
-
-
 def request_checks(spark: SparkSession, root: str, shapes: DataFrame | None = None) -> DataFrame:
     """Each request with both operand shapes and a status: unknown, unavailable, mismatch or ok."""
     if shapes is None:
