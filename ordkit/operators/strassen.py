@@ -165,3 +165,20 @@ def strassen_matmul(a: DataFrame, b: DataFrame, shapes: DataFrame, levels, by: S
     crop = shapes.select(*by, "n1", "n3")
     inside = prod.join(crop, on=list(by), how="inner") if by else prod.crossJoin(crop)
     return inside.where((F.col("i") < F.col("n1")) & (F.col("j") < F.col("n3"))).select(*by, "i", "j", "value")
+
+
+def multiply(a: DataFrame, b: DataFrame, levels: int | None = None) -> DataFrame:
+    """``a @ b`` for two single matrices, directly (``levels`` None) or by seven products.
+
+    Shapes come from the largest indices; ``ValueError`` when ``a``'s column count is not
+    ``b``'s row count.
+    """
+    from .matrix import matrix_shape
+
+    sa, sb = matrix_shape(a).first(), matrix_shape(b).first()
+    if sa["n_cols"] != sb["n_rows"]:
+        raise ValueError(f"cannot multiply {sa['n_rows']}x{sa['n_cols']} by {sb['n_rows']}x{sb['n_cols']}")
+    if levels is None:
+        return matmul(a, b)
+    shapes = a.sparkSession.createDataFrame([(sa["n_rows"], sa["n_cols"], sb["n_cols"])], "n1 long, n2 long, n3 long")
+    return strassen_matmul(a, b, shapes, int(levels))

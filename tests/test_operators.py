@@ -17,7 +17,7 @@ from ordkit.operators.scan import ordered_scan, prefix_sum, with_index
 from ordkit.operators.sequence import (
     compact, concat_sequences, count_where, pair_sums, pivot_partition, sequence_length, slice_sequence, value_at,
 )
-from ordkit.operators.strassen import strassen_matmul, strassen_square
+from ordkit.operators.strassen import multiply, strassen_matmul, strassen_square
 from ordkit.sources import textio
 
 
@@ -159,6 +159,9 @@ def test_products_small(spark):
     assert dense(wide, (1, 3)).tolist() == [[9, 12, 15]]
     shapes = spark.createDataFrame([(2, 3, 2)], "n1 long, n2 long, n3 long")
     assert dense(strassen_matmul(a, b, shapes, 2), (2, 2)).tolist() == [[58, 56], [110, 112]]
+    assert dense(multiply(a, b, levels=1), (2, 2)).tolist() == [[58, 56], [110, 112]]
+    with pytest.raises(ValueError):
+        multiply(a, a)
     kinds = dict((f.name, f.dataType.simpleString()) for f in mx.matmul(a, b).schema.fields)
     assert kinds["i"] == "bigint" and kinds["j"] == "bigint"
 
@@ -198,6 +201,7 @@ def test_blocks_and_padding(spark):
 
 
 def test_text_round_trip_and_bad_matrix(spark):
+    # Made-up matrix files for the test: one with doubled separators, one with a short row.
     folder = tempfile.mkdtemp(prefix="ordkit-text-")
     with open(os.path.join(folder, "m.txt"), "w") as f:
         f.write("1  2\t3\n4 5 6 \n")
