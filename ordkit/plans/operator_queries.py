@@ -1,14 +1,16 @@
-"""Every library operator applied to the shared tables.
+"""Every library operator applied to the shared tables, each over whole tables.
 
 Inputs, all derived with Spark from the tables:
 
 - ``prices``: order prices in cents indexed by order key (``orders``);
 - ``events``: event values in cents indexed by event id (``events``);
-- ``cells``: the embedding vectors as an integer matrix, row = vector id, column =
-  position, value = floor(element * 1000); ``ma`` is rows 0-23 (24 x 64), ``mb`` rows
-  24-43 transposed (64 x 20), ``mc`` rows 44-67 (24 x 64) and ``sq`` rows 0-63 (64 x 64).
+- ``X``: the embedding vectors as an integer matrix, row = vector id, column =
+  position, value = floor(element * 1000); ``R`` is ``X`` with its rows in reverse
+  order, and ``B`` the 64 x 64 co-occurrence counts of positive elements (``P^T P``
+  with ``P = [X > 0]``).
 
-Each job exercises one operator over its whole input, so its cost grows with the tables.
+Positions, pivots and block bounds come from the data (lengths, medians), so each job
+reads its tables in full and its work grows with them.
 """
 
 from __future__ import annotations
@@ -48,35 +50,45 @@ def embedding_cells(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def blocks(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    c = embedding_cells(spark, root)
-    return {
-        "ma": c.where(F.col("i") < 24),
-        "mb": c.where((F.col("i") >= 24) & (F.col("i") < 44)).select(
-            F.col("j").alias("i"), (F.col("i") - 24).alias("j"), "value"
-        ),
-        "mc": c.where((F.col("i") >= 44) & (F.col("i") < 68)).select((F.col("i") - 44).alias("i"), "j", "value"),
-        "sq": c.where(F.col("i") < 64),
-    }
+def reversed_rows(x: DataFrame) -> DataFrame:
+    top = x.agg(F.max("i").alias("_top"))
+    return x.crossJoin(F.broadcast(top)).select((F.col("_top") - F.col("i")).alias("i"), "j", "value")
+
+
+def transpose(x: DataFrame) -> DataFrame:
+    return x.select(F.col("j").alias("i"), F.col("i").alias("j"), "value")
+
+
+def cooccurrence(x: DataFrame) -> DataFrame:
+    """64 x 64 counts of vectors with both positions positive."""
+    p = x.select("i", "j", F.when(F.col("value") > 0, F.lit(1)).otherwise(F.lit(0)).cast("long").alias("value"))
+    return mx.matmul(transpose(p), p)
 
 
 def _as_long(m: DataFrame) -> DataFrame:
     return m.select("i", "j", F.col("value").cast("long").alias("value"))
 
 
+def _length(seq: DataFrame) -> int:
+    return sequence_length(seq).first()["n"]
+
+
 def with_index(spark: SparkSession, root: str) -> DataFrame:
     """Dense positions of orders by date, then key (the order-date index)."""
     return order_date_positions(spark, root)
 
 
 def slice_sequence_query(spark: SparkSession, root: str) -> DataFrame:
-    """Prices at positions 100 to 899, rebased to 0."""
-    return slice_sequence(prices(spark, root), 100, 900).select("idx", "value")
+    """The middle half of the price sequence, rebased to 0."""
+    p = prices(spark, root)
+    n = _length(p)
+    return slice_sequence(p, n // 4, 3 * n // 4).select("idx", "value")
 
 
 def value_at_query(spark: SparkSession, root: str) -> DataFrame:
-    """Prices at positions 0, 7 and 999."""
-    return value_at(prices(spark, root), [0, 7, 999]).select("idx", "value")
+    """Prices at every position that is also an event id (a lookup table of positions)."""
+    positions = events(spark, root).select("idx")
+    return value_at(prices(spark, root), positions).select("idx", "value")
 
 
 def compact_query(spark: SparkSession, root: str) -> DataFrame:
@@ -84,10 +96,15 @@ def compact_query(spark: SparkSession, root: str) -> DataFrame:
     return compact(events(spark, root), F.col("value") < 2000).select("idx", "value")
 
 
+def _median(seq: DataFrame) -> DataFrame:
+    n = seq.where(F.col("value").isNotNull()).count()
+    return select_kth(seq, (n + 1) // 2, "value", tiebreak=["idx"], n=n)
+
+
 def pivot_partition_query(spark: SparkSession, root: str) -> DataFrame:
-    """Event values split around the value at position 7, each side renumbered."""
+    """Event values split around their lower median, each side renumbered in event order."""
     ev = events(spark, root)
-    pivot = ev.where(F.col("idx") == 7).select(F.col("value").alias("_pivot"))
+    pivot = _median(ev).select(F.col("value").alias("_pivot"))
     out = pivot_partition(ev.crossJoin(F.broadcast(pivot)), F.col("_pivot"), "value")
     return out.select(F.col("side").cast("int").alias("side"), "idx", "value")
 
@@ -126,27 +143,21 @@ def sort_distinct_query(spark: SparkSession, root: str) -> DataFrame:
     return out.select("idx", "value")
 
 
-SELECT_K = 617
-
-
 def select_kth_query(spark: SparkSession, root: str) -> DataFrame:
-    """The 617th smallest event value."""
-    return select_kth(events(spark, root), SELECT_K, "value", tiebreak=["idx"])
+    """The lower median of the event values, exactly."""
+    return _median(events(spark, root))
 
 
 def count_smaller_query(spark: SparkSession, root: str) -> DataFrame:
-    """For events 0-499, how many values of events 500 and later lie below theirs."""
-    ev = events(spark, root)
-    probes = ev.where(F.col("idx") < 500).select(F.col("idx").alias("probe_id"), F.col("value").alias("probe"))
-    got = count_smaller(probes, ev.where(F.col("idx") >= 500), "probe", "value", probe_id="probe_id")
+    """For every event, how many prices lie strictly below its value."""
+    probes = events(spark, root).select(F.col("idx").alias("probe_id"), F.col("value").alias("probe"))
+    got = count_smaller(probes, prices(spark, root), "probe", "value", probe_id="probe_id")
     return got.select(F.col("probe_id").alias("idx"), "n_smaller")
 
 
 def merge_sorted_query(spark: SparkSession, root: str) -> DataFrame:
-    """Events at even and at odd positions, each a sorted run, merged stably."""
-    ev = events(spark, root)
-    left, right = ev.where(F.col("idx") % 2 == 0), ev.where(F.col("idx") % 2 == 1)
-    out = merge_sorted(left, right, "value", idx="idx", rank="_rank", side="side")
+    """Prices (left run) and event values (right run) merged into one stable sorted run."""
+    out = merge_sorted(prices(spark, root), events(spark, root), "value", idx="idx", rank="_rank", side="side")
     return out.select(F.col("_rank").alias("idx"), "value", F.col("side").cast("int").alias("side"))
 
 
@@ -161,69 +172,66 @@ def matrix_shape_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def matrix_offset_query(spark: SparkSession, root: str) -> DataFrame:
-    """``ma`` moved by subtracting offsets (-3, -5)."""
-    return mx.matrix_offset(blocks(spark, root)["ma"], -3, -5).select("i", "j", "value")
+    """The embedding matrix moved by subtracting offsets (-3, -5)."""
+    return mx.matrix_offset(embedding_cells(spark, root), -3, -5).select("i", "j", "value")
 
 
 def matrix_add_query(spark: SparkSession, root: str) -> DataFrame:
-    b = blocks(spark, root)
-    return _as_long(mx.matrix_add(b["ma"], b["mc"]))
+    x = embedding_cells(spark, root)
+    return _as_long(mx.matrix_add(x, reversed_rows(x)))
 
 
 def matrix_subtract_query(spark: SparkSession, root: str) -> DataFrame:
-    b = blocks(spark, root)
-    return _as_long(mx.matrix_subtract(b["ma"], b["mc"]))
+    x = embedding_cells(spark, root)
+    return _as_long(mx.matrix_subtract(x, reversed_rows(x)))
 
 
 def matrix_hadamard_query(spark: SparkSession, root: str) -> DataFrame:
-    b = blocks(spark, root)
-    return _as_long(mx.matrix_hadamard(b["ma"], b["mc"]))
+    x = embedding_cells(spark, root)
+    return _as_long(mx.matrix_hadamard(x, reversed_rows(x)))
 
 
 def matrix_block_query(spark: SparkSession, root: str) -> DataFrame:
-    """The upper-right 32 x 32 block of ``sq``."""
-    return mx.matrix_block(blocks(spark, root)["sq"], (0, 32), (32, 64)).select("i", "j", "value")
+    """The upper-right block of the embedding matrix: first half of the rows, columns 32-63."""
+    x = embedding_cells(spark, root)
+    n = mx.matrix_shape(x).first()["n_rows"]
+    return mx.matrix_block(x, (0, n // 2), (32, 64)).select("i", "j", "value")
 
 
 def matrix_assemble_query(spark: SparkSession, root: str) -> DataFrame:
-    """``[[ma, mc], [mc, ma]]`` as one 48 x 128 matrix."""
-    b = blocks(spark, root)
-    out = mx.matrix_assemble({(0, 0): b["ma"], (0, 1): b["mc"], (1, 0): b["mc"], (1, 1): b["ma"]}, 24, 64)
+    """``[[X, R], [R, X]]`` as one matrix."""
+    x = embedding_cells(spark, root)
+    r = reversed_rows(x)
+    n = mx.matrix_shape(x).first()
+    out = mx.matrix_assemble({(0, 0): x, (0, 1): r, (1, 0): r, (1, 1): x}, n["n_rows"], n["n_cols"])
     return out.select("i", "j", "value")
 
 
 def matrix_pad_query(spark: SparkSession, root: str) -> DataFrame:
-    """``ma`` zero-filled to its 64 x 64 power-of-two square."""
-    b = blocks(spark, root)
-    shape = mx.matrix_shape(b["ma"])
-    return _as_long(mx.matrix_pad(b["ma"].withColumn("value", F.col("value").cast("double")), shape))
+    """The embedding matrix zero-filled to its power-of-two square."""
+    x = embedding_cells(spark, root)
+    return _as_long(mx.matrix_pad(x.withColumn("value", F.col("value").cast("double")), mx.matrix_shape(x)))
 
 
 def matmul_query(spark: SparkSession, root: str) -> DataFrame:
-    """``ma @ mb`` by the cell join."""
-    b = blocks(spark, root)
-    return _as_long(mx.matmul(b["ma"], b["mb"]))
+    """``X^T X`` by the cell join."""
+    x = embedding_cells(spark, root)
+    return _as_long(mx.matmul(transpose(x), x))
 
 
 def strassen_square_query(spark: SparkSession, root: str) -> DataFrame:
-    """``sq @ sq`` by two levels of seven products."""
-    b = blocks(spark, root)
-    sq = b["sq"].withColumn("value", F.col("value").cast("double"))
+    """``B @ B`` for the 64 x 64 co-occurrence matrix, by two levels of seven products."""
+    b = cooccurrence(embedding_cells(spark, root)).withColumn("value", F.col("value").cast("double"))
     size = spark.range(1).select(F.lit(64).cast("long").alias("size"))
-    return _as_long(strassen_pow2(sq, sq, size, STRASSEN_LEVELS))
+    return _as_long(strassen_pow2(b, b, size, STRASSEN_LEVELS))
 
 
 def strassen_matmul_query(spark: SparkSession, root: str) -> DataFrame:
-    """``ma @ mb`` by padding the shape, seven-product multiplication and cropping."""
-    b = blocks(spark, root)
-    a = b["ma"].withColumn("value", F.col("value").cast("double"))
-    m = b["mb"].withColumn("value", F.col("value").cast("double"))
-    sa, sb = mx.matrix_shape(a), mx.matrix_shape(m)
-    shapes = sa.crossJoin(sb.select(F.col("n_rows").alias("_r"), F.col("n_cols").alias("_c")))
-    shapes = shapes.where(F.col("n_cols") == F.col("_r")).select(
-        F.col("n_rows").alias("n1"), F.col("n_cols").alias("n2"), F.col("_c").alias("n3")
-    )
-    return _as_long(strassen_general(a, m, shapes, STRASSEN_LEVELS))
+    """``X^T X`` by padding the shape to a power of two, seven products and cropping."""
+    x = embedding_cells(spark, root).withColumn("value", F.col("value").cast("double"))
+    shape = mx.matrix_shape(x)
+    shapes = shape.select(F.col("n_cols").alias("n1"), F.col("n_rows").alias("n2"), F.col("n_cols").alias("n3"))
+    return _as_long(strassen_general(transpose(x), x, shapes, STRASSEN_LEVELS))
 
 
 _FIX = """
@@ -231,19 +239,21 @@ WITH seq AS (SELECT o_orderkey AS idx, round(o_totalprice * 100)::BIGINT AS valu
 dup AS (SELECT event_id AS idx, round(value * 100)::BIGINT AS value FROM events),
 cells AS (SELECT vec_id AS i, generate_subscripts(embedding, 1) - 1 AS j,
                  floor(unnest(embedding)::DOUBLE * 1000)::BIGINT AS value FROM embeddings),
-ma AS (SELECT * FROM cells WHERE i < 24),
-mb AS (SELECT j AS i, i - 24 AS j, value FROM cells WHERE i >= 24 AND i < 44),
-mc AS (SELECT i - 44 AS i, j, value FROM cells WHERE i >= 44 AND i < 68),
-sq AS (SELECT * FROM cells WHERE i < 64)
+rev AS (SELECT (SELECT max(i) FROM cells) - i AS i, j, value FROM cells),
+pos AS (SELECT i, j, CASE WHEN value > 0 THEN 1 ELSE 0 END AS value FROM cells),
+co AS (SELECT x.j AS i, y.j AS j, sum(x.value * y.value) AS value FROM pos x JOIN pos y USING (i) GROUP BY 1, 2),
+med AS (SELECT value FROM (SELECT value, row_number() OVER (ORDER BY value, idx) AS r, count(*) OVER () AS n FROM dup)
+        WHERE r = (n + 1) // 2)
 """
 
 SQL = {
     "with_index": "SELECT o_orderkey, (row_number() OVER (ORDER BY o_orderdate, o_orderkey) - 1)::BIGINT AS idx FROM orders",
-    "slice_sequence": _FIX + "SELECT idx - 100 AS idx, value FROM seq WHERE idx >= 100 AND idx < 900",
-    "value_at": _FIX + "SELECT idx, value FROM seq WHERE idx IN (0, 7, 999)",
+    "slice_sequence": _FIX + """SELECT idx - n // 4 AS idx, value FROM seq, (SELECT max(idx) + 1 AS n FROM seq)
+        WHERE idx >= n // 4 AND idx < 3 * n // 4""",
+    "value_at": _FIX + "SELECT idx, value FROM seq WHERE idx IN (SELECT idx FROM dup)",
     "compact": _FIX + "SELECT (row_number() OVER (ORDER BY d.idx) - 1)::BIGINT AS idx, value FROM dup d WHERE value < 2000",
     "pivot_partition": _FIX + """SELECT side, (row_number() OVER (PARTITION BY side ORDER BY pos) - 1)::BIGINT AS idx, value
-        FROM (SELECT sign(value - (SELECT value FROM dup WHERE idx = 7))::INT AS side, idx AS pos, value FROM dup)""",
+        FROM (SELECT sign(value - (SELECT value FROM med))::INT AS side, idx AS pos, value FROM dup)""",
     "sequence_length": _FIX + "SELECT (max(idx) + 1)::BIGINT AS n FROM seq",
     "count_where": _FIX + "SELECT count(*)::BIGINT AS n FROM dup WHERE value < 2000",
     "pair_sums": _FIX + "SELECT idx // 2 AS idx, sum(value)::BIGINT AS value FROM seq GROUP BY 1",
@@ -253,28 +263,30 @@ SQL = {
         FROM dup d""",
     "sort_distinct": _FIX + """SELECT (row_number() OVER (ORDER BY value) - 1)::BIGINT AS idx, value
         FROM (SELECT DISTINCT value FROM dup)""",
-    "select_kth": _FIX + "SELECT value FROM dup ORDER BY value LIMIT 1 OFFSET 616",
-    "count_smaller": _FIX + """SELECT p.idx, count(d.value)::BIGINT AS n_smaller
-        FROM dup p LEFT JOIN (SELECT value FROM dup WHERE idx >= 500) d ON d.value < p.value
-        WHERE p.idx < 500 GROUP BY 1""",
-    "merge_sorted": _FIX + """SELECT (row_number() OVER (ORDER BY value, d.idx % 2, d.idx) - 1)::BIGINT AS idx, value,
-        (d.idx % 2)::INT AS side FROM dup d""",
+    "select_kth": _FIX + "SELECT value FROM med",
+    "count_smaller": _FIX + """SELECT d.idx, count(s.value)::BIGINT AS n_smaller
+        FROM dup d LEFT JOIN seq s ON s.value < d.value GROUP BY 1""",
+    "merge_sorted": _FIX + """SELECT (row_number() OVER (ORDER BY value, side, idx) - 1)::BIGINT AS idx, value, side
+        FROM (SELECT idx, value, 0 AS side FROM seq UNION ALL SELECT idx, value, 1 AS side FROM dup)""",
     "concat_sequences": _FIX + """SELECT idx, value FROM seq
         UNION ALL SELECT idx + (SELECT count(*) FROM seq), value FROM dup""",
     "matrix_shape": _FIX + "SELECT (max(i) + 1)::BIGINT AS n_rows, (max(j) + 1)::BIGINT AS n_cols FROM cells",
-    "matrix_offset": _FIX + "SELECT i + 3 AS i, j + 5 AS j, value FROM ma",
-    "matrix_add": _FIX + "SELECT i, j, ma.value + mc.value AS value FROM ma JOIN mc USING (i, j)",
-    "matrix_subtract": _FIX + "SELECT i, j, ma.value - mc.value AS value FROM ma JOIN mc USING (i, j)",
-    "matrix_hadamard": _FIX + "SELECT i, j, ma.value * mc.value AS value FROM ma JOIN mc USING (i, j)",
-    "matrix_block": _FIX + "SELECT i, j - 32 AS j, value FROM sq WHERE sq.i < 32 AND sq.j >= 32",
-    "matrix_assemble": _FIX + """SELECT i, j, value FROM ma UNION ALL SELECT i, j + 64, value FROM mc
-        UNION ALL SELECT i + 24, j, value FROM mc UNION ALL SELECT i + 24, j + 64, value FROM ma""",
-    "matrix_pad": _FIX + """SELECT i, j, coalesce(value, 0)::BIGINT AS value
-        FROM range(64) r(i) CROSS JOIN range(64) c(j) LEFT JOIN ma USING (i, j)""",
-    "matmul": _FIX + """SELECT a.i, b.j, sum(a.value * b.value)::BIGINT AS value
-        FROM ma a JOIN mb b ON a.j = b.i GROUP BY 1, 2""",
+    "matrix_offset": _FIX + "SELECT i + 3 AS i, j + 5 AS j, value FROM cells",
+    "matrix_add": _FIX + "SELECT i, j, c.value + r.value AS value FROM cells c JOIN rev r USING (i, j)",
+    "matrix_subtract": _FIX + "SELECT i, j, c.value - r.value AS value FROM cells c JOIN rev r USING (i, j)",
+    "matrix_hadamard": _FIX + "SELECT i, j, c.value * r.value AS value FROM cells c JOIN rev r USING (i, j)",
+    "matrix_block": _FIX + """SELECT i, j - 32 AS j, value FROM cells
+        WHERE i < (SELECT (max(i) + 1) // 2 FROM cells) AND j >= 32""",
+    "matrix_assemble": _FIX + """SELECT i, j, value FROM cells UNION ALL SELECT i, j + 64, value FROM rev
+        UNION ALL SELECT i + (SELECT max(i) + 1 FROM cells), j, value FROM rev
+        UNION ALL SELECT i + (SELECT max(i) + 1 FROM cells), j + 64, value FROM cells""",
+    "matrix_pad": _FIX + """, side AS (SELECT CAST(2 ** ceil(log2(greatest(max(i) + 1, max(j) + 1))) AS BIGINT) AS p FROM cells)
+        SELECT r.i, c.j, coalesce(x.value, 0)::BIGINT AS value
+        FROM side, range(side.p) r(i), range(side.p) c(j) LEFT JOIN cells x ON x.i = r.i AND x.j = c.j""",
+    "matmul": _FIX + """SELECT a.j AS i, b.j AS j, sum(a.value * b.value)::BIGINT AS value
+        FROM cells a JOIN cells b USING (i) GROUP BY 1, 2""",
     "strassen_square": _FIX + """SELECT a.i, b.j, sum(a.value * b.value)::BIGINT AS value
-        FROM sq a JOIN sq b ON a.j = b.i GROUP BY 1, 2""",
-    "strassen_matmul": _FIX + """SELECT a.i, b.j, sum(a.value * b.value)::BIGINT AS value
-        FROM ma a JOIN mb b ON a.j = b.i GROUP BY 1, 2""",
+        FROM co a JOIN co b ON a.j = b.i GROUP BY 1, 2""",
+    "strassen_matmul": _FIX + """SELECT a.j AS i, b.j AS j, sum(a.value * b.value)::BIGINT AS value
+        FROM cells a JOIN cells b USING (i) GROUP BY 1, 2""",
 }
