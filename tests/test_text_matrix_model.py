@@ -62,7 +62,7 @@ def _concat_model(root, int_only):
     s = s[s["series_id"].notna()].copy()
     if int_only:
         s = s[s["value_kind"] == "int"].copy()
-    s["_c"] = s["chunk_no"].fillna(-1)
+    s["_c"] = s["chunk_no"].astype("Float64").fillna(-1)
     s = s.sort_values(["series_id", "_c", "file_id", "line_no"], kind="mergesort")
     s["idx"] = s.groupby("series_id").cumcount().astype("int64")
     s["series_id"] = s["series_id"].astype("int64")
