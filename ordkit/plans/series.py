@@ -351,8 +351,11 @@ def series_trend_fit(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def series_quantiles_approx(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
-    """Approximate deciles per series with rank error at most m / accuracy (well under 1%)."""
+def series_quantiles_approx(spark: SparkSession, root: str, accuracy: int = 500) -> DataFrame:
+    """Approximate deciles per series with rank error at most m / accuracy.
+
+    The default keeps the error at a fifth of the 1% allowed, with summaries small enough
+    to hold one per series in every task."""
     r = F.col("reading")
     pts = load_current(spark, root, columns=("reading",)).where(r.isNotNull() & ~F.isnan(r))
     qs = [q / 10 for q in range(1, 10)]
@@ -362,8 +365,9 @@ def series_quantiles_approx(spark: SparkSession, root: str, accuracy: int = 10_0
     )
 
 
-def global_median_approx(spark: SparkSession, root: str, accuracy: int = 20_000) -> DataFrame:
-    """Approximate median of all current readings (rank error at most N / accuracy) and exact N."""
+def global_median_approx(spark: SparkSession, root: str, accuracy: int = 5_000) -> DataFrame:
+    """Approximate median of all current readings (rank error at most N / accuracy, a fifth of
+    the one in a thousand allowed) and the exact N."""
     r = F.col("reading")
     pts = load_current(spark, root, columns=("reading",)).where(r.isNotNull() & ~F.isnan(r))
     return pts.agg(
