@@ -43,3 +43,14 @@ def test_curate_job_rerun_leaves_table_unchanged(spark, root):
     assert jobs.run_curate_series_points(spark, root, table, version=1) == 1
     jobs.run_curate_series_points(spark, root, table)
     assert_same(curate.read_curated(spark, table).toPandas(), duck(root, CURATE_SERIES_POINTS_SQL), ["series_id", "pos"])
+
+
+def test_as_of_after_last_load_equals_curated(spark, root):
+    from ordkit.plans import points
+
+    cols = ["series_id", "pos", "point_id", "units", "reading", "loaded_at"]
+    late = points.series_points_as_of(spark, root, as_of="2099-01-01T00:00:00Z").toPandas()
+    cur = points.curate_series_points(spark, root).select(*cols).toPandas()
+    assert_same(late, cur, ["series_id", "pos"])
+    early = points.series_points_as_of(spark, root, as_of="2025-03-01T00:00:00Z")
+    assert early.where("loaded_at > timestamp'2025-03-01 00:00:00'").count() == 0
