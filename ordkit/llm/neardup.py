@@ -126,7 +126,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, matches:
         F.min("_doc").alias("_rep"), F.first("_signature").alias("_signature"), F.first("n_shingles").alias("_n")))
 
     # Two different sets that are linked have a similarity of n / (n + 1) at most, n being the smaller one's size.
-    postings = groups.where(F.col("_n") * (100 - percent) >= percent - (100 - percent)).select(
+    postings = groups.where(F.col("_n") * (100 - percent) >= percent).select(
         "_set", F.posexplode("_signature").alias("_at", "_value"))
     common = postings.groupBy("_at", "_value").agg(F.count("*").alias("_df")).where("_df > 1")
     entry = F.struct("_df", "_at", "_value")
