@@ -37,22 +37,21 @@ def matrix_offset(m: DataFrame, rows, cols) -> DataFrame:
     return m.withColumn("i", (F.col("i") - r).cast("long")).withColumn("j", (F.col("j") - c).cast("long"))
 
 
-def _combine(a: DataFrame, b: DataFrame, by: Sequence[str], sign: float, value: str) -> DataFrame:
+def _combine(a: DataFrame, b: DataFrame, by: Sequence[str], negate: bool, value: str) -> DataFrame:
     cols = [*by, "i", "j"]
-    both = a.select(*cols, F.col(value).alias("_v")).unionByName(
-        b.select(*cols, (F.col(value) * F.lit(sign)).alias("_v"))
-    )
+    second = -F.col(value) if negate else F.col(value)
+    both = a.select(*cols, F.col(value).alias("_v")).unionByName(b.select(*cols, second.alias("_v")))
     return both.groupBy(*cols).agg(F.sum("_v").alias(value))
 
 
 def matrix_add(a: DataFrame, b: DataFrame, by: Sequence[str] = (), value: str = "value") -> DataFrame:
     """Cell-wise sum; a cell present on one side only keeps its value (missing means 0)."""
-    return _combine(a, b, by, 1.0, value)
+    return _combine(a, b, by, False, value)
 
 
 def matrix_subtract(a: DataFrame, b: DataFrame, by: Sequence[str] = (), value: str = "value") -> DataFrame:
     """Cell-wise difference ``a - b``, a missing cell counting as 0."""
-    return _combine(a, b, by, -1.0, value)
+    return _combine(a, b, by, True, value)
 
 
 def matrix_hadamard(a: DataFrame, b: DataFrame, by: Sequence[str] = (), value: str = "value") -> DataFrame:
@@ -91,36 +90,39 @@ def matrix_pad(m: DataFrame, shapes: DataFrame, by: Sequence[str] = (), size: Co
     ).select(*by, "i", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_p") - 1)).alias("j"))
     cells = m.select(*by, "i", "j", "value")
     return grid.join(cells, on=[*by, "i", "j"], how="left").select(
-        *by, "i", "j", F.coalesce("value", F.lit(0.0)).alias("value")
+        *by, "i", "j", F.coalesce("value", F.lit(0).cast(m.schema["value"].dataType)).alias("value")
     )
 
 
-def matmul(a: DataFrame, b: DataFrame, by: Sequence[str] = (), value: str = "value",
-           broadcast_right: bool = False) -> DataFrame:
+#: Row blocks of the left operand of a product; each meets its own copy of the right one.
+ROW_BLOCKS = 8
+
+
+def matmul(a: DataFrame, b: DataFrame, by: Sequence[str] = (), value: str = "value") -> DataFrame:
     """``C[i, k] = sum_j A[i, j] * B[j, k]`` by joining on the shared index.
 
     Partial products are summed on the map side of the final aggregation, so only
-    per-task partial cells are shuffled. ``broadcast_right`` ships ``b`` to every task
-    instead of shuffling ``a``; callers set it only after checking ``b``'s size, and it
-    keeps a tall left operand (whose shared index has few values) spread over all tasks.
+    per-task partial cells are shuffled. A tall left operand has few values of the shared
+    index, so its rows are dealt into ``ROW_BLOCKS`` blocks, each with a copy of ``b``.
     """
-    left = a.select(*by, "i", F.col("j").alias("_k"), F.col(value).alias("_a"))
-    right = b.select(*by, F.col("i").alias("_k"), F.col("j").alias("j"), F.col(value).alias("_b"))
-    if broadcast_right:
-        right = F.broadcast(right)
-    joined = left.join(right, on=[*by, "_k"], how="inner")
+    left = a.select(*by, "i", F.col("j").alias("_k"), F.col(value).alias("_a"), F.pmod("i", F.lit(ROW_BLOCKS)).cast("int").alias("_rows"))
+    copies = F.explode(F.sequence(F.lit(0), F.lit(ROW_BLOCKS - 1))).alias("_rows")
+    right = b.select(*by, F.col("i").alias("_k"), F.col("j").alias("j"), F.col(value).alias("_b"), copies)
+    joined = left.join(right, on=[*by, "_k", "_rows"], how="inner")
     return joined.groupBy(*by, "i", "j").agg(F.sum(F.col("_a") * F.col("_b")).alias(value))
 
 
-def gram(m: DataFrame, by: Sequence[str] = (), on: str = "i", value: str = "value") -> DataFrame:
+def gram(m: DataFrame, by: Sequence[str] = (), on: str = "i", value: str = "value", half: bool = False) -> DataFrame:
     """Cross-product of a matrix with itself over the index ``on``.
 
     With ``on='i'`` this is ``M^T M`` (cells ``a, b`` index columns); with ``on='j'`` it is
-    ``M M^T``. Pairs meet on the shared index and are summed map-side.
+    ``M M^T``. Pairs meet on the shared index and are summed map-side. ``half`` gives only
+    ``a <= b`` of the symmetric result.
     """
     other = "j" if on == "i" else "i"
     left = m.select(*by, on, F.col(other).alias("a"), F.col(value).alias("_x"))
     right = m.select(*by, on, F.col(other).alias("b"), F.col(value).alias("_y"))
     joined = left.join(right, on=[*by, on], how="inner")
+    joined = joined.where(F.col("a") <= F.col("b")) if half else joined
     return joined.groupBy(*by, "a", "b").agg(F.sum(F.col("_x") * F.col("_y")).alias(value))
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.ordering import number_key
-from .scan import bucket_column, bucket_count, ordered_scan, rows_per_bucket
+from .scan import BUCKET, in_buckets, ordered_scan
 
 KEY = "_order_key"
 
@@ -25,33 +25,33 @@ def _key(df: DataFrame, value: str):
 
 def sort_sequence(seq: DataFrame, value: str = "value", by: Sequence[str] = (), idx: str = "idx",
                   rank: str = "rank", source_idx: str | None = "source_idx",
-                  bucket_rows: int | None = None, rows: int | None = None) -> DataFrame:
+                  buckets: int | None = None) -> DataFrame:
     """Stable ascending sort keeping duplicates: ``rank`` is the 0-based sorted position.
 
     Ties keep their original order (``idx``); the original index is kept as ``source_idx``.
     """
     keyed = seq.where(F.col(value).isNotNull()).withColumn(KEY, _key(seq, value))
-    out = ordered_scan(keyed, [KEY, idx], by, index="_rank", bucket_rows=bucket_rows, rows=rows).drop(KEY)
+    out = ordered_scan(keyed, [KEY, idx], by, index="_rank", buckets=buckets).drop(KEY)
     if source_idx and source_idx != idx:
         out = out.withColumnRenamed(idx, source_idx)
     return out.withColumnRenamed("_rank", rank)
 
 
 def sort_distinct(seq: DataFrame, value: str = "value", by: Sequence[str] = (), rank: str = "rank",
-                  copies: str | None = "n_copies", bucket_rows: int | None = None, rows: int | None = None) -> DataFrame:
+                  copies: str | None = "n_copies", buckets: int | None = None) -> DataFrame:
     """Distinct values ascending with dense 0-based ranks and, optionally, their copy counts."""
     distinct = (
         seq.where(F.col(value).isNotNull())
         .groupBy(*by, _key(seq, value).alias(value))
         .agg(F.count(F.lit(1)).alias(copies or "_copies"))
     )
-    out = ordered_scan(distinct, [value], by, index=rank, bucket_rows=bucket_rows, rows=rows)
+    out = ordered_scan(distinct, [value], by, index=rank, buckets=buckets)
     return out if copies else out.drop("_copies")
 
 
 def merge_sorted(left: DataFrame, right: DataFrame, value: str = "value", by: Sequence[str] = (),
                  idx: str = "idx", rank: str = "rank", side: str = "side",
-                 bucket_rows: int | None = None, rows: int | None = None) -> DataFrame:
+                 buckets: int | None = None) -> DataFrame:
     """Merge two sorted runs into one stable run.
 
     A row's rank is its own position in its run plus the number of rows of the other run
@@ -59,57 +59,48 @@ def merge_sorted(left: DataFrame, right: DataFrame, value: str = "value", by: Se
     """
     both = left.withColumn(side, F.lit(0)).unionByName(right.withColumn(side, F.lit(1)))
     keyed = both.where(F.col(value).isNotNull()).withColumn(KEY, _key(both, value))
-    return ordered_scan(keyed, [KEY, side, idx], by, index=rank, bucket_rows=bucket_rows, rows=rows).drop(KEY)
+    return ordered_scan(keyed, [KEY, side, idx], by, index=rank, buckets=buckets).drop(KEY)
 
 
 def count_smaller(probes: DataFrame, seq: DataFrame, probe: str = "probe", value: str = "value",
                   by: Sequence[str] = (), probe_id: str = "probe_id", name: str = "n_smaller",
-                  bucket_rows: int | None = None, rows: int | None = None) -> DataFrame:
+                  buckets: int | None = None) -> DataFrame:
     """For each probe, the number of non-null values of ``seq`` strictly below it (its lower bound).
 
     Probes and values are merged into one order, probes before equal values, and a
     running count of values is read at each probe: no theta join is needed.
     """
     vals = seq.where(F.col(value).isNotNull()).select(
-        *by, _key(seq, value).cast("double").alias(KEY), F.lit(1).alias("_tag"), F.lit(None).cast("long").alias("_pid"),
+        *by, _key(seq, value).alias(KEY), F.lit(1).alias("_tag"), F.lit(None).cast("long").alias("_pid"),
         F.lit(1).alias("_one"),
     )
     prb = probes.where(F.col(probe).isNotNull()).select(
-        *by, _key(probes, probe).cast("double").alias(KEY), F.lit(0).alias("_tag"), F.col(probe_id).cast("long").alias("_pid"),
+        *by, _key(probes, probe).alias(KEY), F.lit(0).alias("_tag"), F.col(probe_id).cast("long").alias("_pid"),
         F.lit(0).alias("_one"),
     )
     scanned = ordered_scan(vals.unionByName(prb), [KEY, "_tag", "_pid"], by, {"_seen": "_one"},
-                           index=None, bucket_rows=bucket_rows, rows=rows)
+                           index=None, buckets=buckets)
     return scanned.where(F.col("_tag") == 0).select(
         *by, F.col("_pid").alias(probe_id), F.col("_seen").cast("long").alias(name)
     )
 
 
 def select_kth(seq: DataFrame, k: int, value: str = "value", tiebreak: Sequence[str] = (),
-               bucket_rows: int | None = None, n: int | None = None) -> DataFrame:
+               buckets: int | None = None) -> DataFrame:
     """Exact k-th smallest non-null value (1-based, duplicates counting) as a one-row DataFrame.
 
-    Small inputs take the k-th row of a sort. Larger ones are cut into buckets by sampled
-    composite keys; bucket counts (one row per bucket) show which bucket holds rank k,
-    and only that bucket is ranked. ``n``, when given, is the exact number of non-null values.
+    The values are cut into ordered buckets; the counts (one row per bucket) show which
+    one holds rank k, and only that bucket is sorted. Equal values stay together unless
+    ``tiebreak`` columns tell them apart.
     """
-    vals = seq.where(F.col(value).isNotNull()).select(_key(seq, value).alias(KEY), *tiebreak)
-    n = vals.count() if n is None else int(n)
-    if not 1 <= k <= n:
-        raise ValueError(f"k must lie in 1..{n}, got {k}")
     order = [KEY, *tiebreak]
-    rpb = rows_per_bucket(seq, bucket_rows)
-    buckets = bucket_count(seq, n, rpb, grouped=False)
-    if buckets <= 1:
-        return vals.orderBy(*order).offset(k - 1).limit(1).select(F.col(KEY).alias(value))
-    keyed = vals.withColumn("_b", bucket_column(vals, order, n, buckets))
-    counts = keyed.groupBy("_b").count().orderBy("_b").collect()
-    seen = 0
-    target, inner_k = None, None
-    for row in counts:
-        if seen + row["count"] >= k:
-            target, inner_k = row["_b"], k - seen
-            break
-        seen += row["count"]
-    inside = keyed.where(F.col("_b") == target)
-    return inside.orderBy(*order).offset(inner_k - 1).limit(1).select(F.col(KEY).alias(value))
+    keyed = in_buckets(seq.where(F.col(value).isNotNull()).select(_key(seq, value).alias(KEY), *tiebreak), order, buckets)
+    seen, target = 0, None
+    for bucket, count in keyed.groupBy(BUCKET).count().orderBy(BUCKET).collect():
+        if target is None and seen < k <= seen + count:
+            target, inner = bucket, k - seen
+        seen += count
+    if target is None:
+        raise ValueError(f"k must lie in 1..{seen}, got {k}")
+    inside = keyed.where(F.col(BUCKET) == target)
+    return inside.orderBy(*order).offset(inner - 1).limit(1).select(F.col(KEY).alias(value))

@@ -4,145 +4,39 @@
 totals inside its group, in a stated order. It is the two-level scan of Blelloch
 (*Prefix Sums and Their Applications*, 1990) expressed with DataFrame operators:
 
-1. count the rows; if they fit one bucket, a plain window does the work;
-2. otherwise draw a bounded sample of the full sort key (group columns, then order
-   columns) and pick evenly spaced cut points from it; they only affect balance;
-3. give every row a bucket by binary search over the cut points, held as one literal;
-4. run the window inside each (bucket, group) and aggregate per (bucket, group);
-5. add, to the first group of each bucket, what its group held in earlier buckets.
-   At most one group per bucket continues from an earlier bucket, so that offset
-   table has fewer rows than there are buckets and is broadcast safely.
-
-Because the cut points are composite keys, one hot group (or one hot value of the
-order key) spans as many buckets as its size needs.
+1. range-partition the rows on the full sort key (group columns, then order columns),
+   keep each row's partition as its bucket, and write that once to the shared checkpoint
+   folder, so that all later steps see the same buckets;
+2. run a window inside each (bucket, group) and aggregate per (bucket, group);
+3. add what each group held in earlier buckets. Only the first group of a bucket can
+   continue from earlier ones, so that table has fewer rows than there are buckets
+   and is broadcast safely.
+
+One hot group, or one hot value of the order key, spans as many buckets as its size
+needs. Spark merges small partitions, so a small table is one bucket on the same path.
 """
 
 from __future__ import annotations
 
-import json
-import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-ROWS_PER_BUCKET = 2_000_000
-# A global order (no group columns) of more rows than this is split over at least one
-# bucket per core; below it one sorted task is cheaper than sampling and bucketing.
-MIN_GLOBAL_BUCKET_ROWS = 1_000_000
-_CONF_GLOBAL = "spark.ordkit.scan.globalBucketRows"
-MAX_BUCKETS = 65_536
-SAMPLE_PER_BUCKET = 24
-_CONF_ROWS = "spark.ordkit.scan.rowsPerBucket"
-
-
-def rows_per_bucket(df: DataFrame, override: int | None = None) -> int:
-    """Target rows per bucket: the argument, else the session setting, else the default."""
-    if override:
-        return int(override)
-    value = df.sparkSession.conf.get(_CONF_ROWS, None)
-    return int(value) if value else ROWS_PER_BUCKET
-
-
-def bucket_count(df: DataFrame, n: int, rpb: int, grouped: bool) -> int:
-    """Buckets for ``n`` rows: enough to keep each under ``rpb``; a global order of more than
-    ``MIN_GLOBAL_BUCKET_ROWS`` rows (or the session's ``spark.ordkit.scan.globalBucketRows``)
-    also gets at least one bucket per core."""
-    buckets = math.ceil(n / rpb)
-    if not grouped:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        floor_rows = int(df.sparkSession.conf.get(_CONF_GLOBAL, None) or MIN_GLOBAL_BUCKET_ROWS)
-        if n > floor_rows:
-            buckets = max(buckets, min(cores, math.ceil(n / min(floor_rows, 50_000))))
-    return min(MAX_BUCKETS, max(1, buckets))
-
-
-def _key_parts(df: DataFrame, names: Sequence[str]) -> tuple[list[Column], list[str]]:
-    """Numeric, non-null parts that order like ``names`` ascending with nulls first."""
-    parts: list[Column] = []
-    types: list[str] = []
-    fields = {f.name: f for f in df.schema.fields}
-    for name in names:
-        field = fields[name]
-        dt = field.dataType
-        c = F.col(name)
-        if isinstance(dt, T.TimestampType | T.TimestampNTZType):
-            c, typ = F.unix_micros(c.cast("timestamp")), "bigint"
-        elif isinstance(dt, T.DateType):
-            c, typ = F.unix_date(c), "int"
-        elif isinstance(dt, T.BooleanType):
-            c, typ = c.cast("int"), "int"
-        elif isinstance(dt, T.FloatType | T.DoubleType):
-            c, typ = c.cast("double"), "double"
-            c = F.when(c == 0.0, F.lit(0.0)).otherwise(c)
-        elif isinstance(dt, T.ByteType | T.ShortType | T.IntegerType | T.LongType):
-            c, typ = c.cast("bigint"), "bigint"
-        elif isinstance(dt, T.StringType):
-            typ = "string"
-        else:
-            raise TypeError(f"scan keys must be numbers, strings or times, not {dt} ({name})")
-        if field.nullable:
-            parts.append(F.col(name).isNotNull().cast("int"))
-            types.append("int")
-            c = F.coalesce(c, F.lit("" if typ == "string" else 0).cast(typ))
-        parts.append(c)
-        types.append(typ)
-    return parts, types
-
-
-def _json_number(v):
-    if isinstance(v, str):
-        return json.dumps(v)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        if math.isinf(v):
-            return "Infinity" if v > 0 else "-Infinity"
-        return repr(v)
-    return str(int(v))
-
-
-def _cut_points(df: DataFrame, parts: list[Column], n: int, buckets: int, seed: int) -> list[tuple]:
-    """Evenly spaced keys from a bounded random sample, in Spark's own order."""
-    want = buckets * SAMPLE_PER_BUCKET
-    fraction = min(1.0, want / max(n, 1))
-    names = [f"f{i}" for i in range(len(parts))]
-    sample = df.select(*[p.alias(nm) for p, nm in zip(parts, names)]).sample(False, fraction, seed)
-    step = max(1, int(want * 1.0 / buckets))
-    ranked = sample.withColumn("_rn", F.row_number().over(Window.orderBy(*names)))
-    rows = ranked.where(F.col("_rn") % step == 0).orderBy("_rn").select(*names).collect()
-    return [tuple(r) for r in rows]
-
-
-def bucket_column(df: DataFrame, keys: Sequence[str], n: int, buckets: int, seed: int = 17) -> Column:
-    """Bucket index in ``0..buckets-1``: how many sampled cut points are <= the row's key."""
-    parts, types = _key_parts(df, keys)
-    cuts = _cut_points(df, parts, n, buckets, seed)
-    if not cuts:
-        return F.lit(0)
-    names = [f"f{i}" for i in range(len(parts))]
-    schema = "array<struct<" + ",".join(f"{nm}:{t}" for nm, t in zip(names, types)) + ">>"
-    text = "[" + ",".join(
-        "{" + ",".join(f'"{nm}":{_json_number(v)}' for nm, v in zip(names, row)) + "}" for row in cuts
-    ) + "]"
-    cut_array = F.from_json(F.lit(text), schema, {"allowNonNumericNumbers": "true"})
-    key = F.struct(*[p.alias(nm) for p, nm in zip(parts, names)])
-    n_cuts = len(cuts)
-    depth = max(1, n_cuts.bit_length())
-
-    def step(acc, _):
-        lo, hi = acc["lo"], acc["hi"]
-        mid = F.shiftright(lo + hi, 1)
-        right = F.element_at(cut_array, mid + 1) <= key
-        return (
-            F.when(lo >= hi, acc)
-            .when(right, F.struct((mid + 1).alias("lo"), hi.alias("hi")))
-            .otherwise(F.struct(lo.alias("lo"), mid.alias("hi")))
-        )
-
-    init = F.struct(F.lit(0).alias("lo"), F.lit(n_cuts).alias("hi"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(depth)), init, step, lambda acc: acc["lo"])
+
+from ..session import ensure_checkpoint_dir
+
+BUCKET = "_scan_bucket"
+
+
+def in_buckets(df: DataFrame, keys: Sequence[str], buckets: int | None = None) -> DataFrame:
+    """Add ``_scan_bucket``: consecutive ranges of ``keys``, ascending with nulls first.
+
+    ``buckets`` sets their number; by default it follows the session's shuffle partitions
+    and the data's size. The result is written to the checkpoint folder.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(buckets, *keys) if buckets else df.repartitionByRange(*keys)
+    return ranged.withColumn(BUCKET, F.spark_partition_id()).checkpoint()
 
 
 def ordered_scan(
@@ -151,37 +45,19 @@ def ordered_scan(
     partition_by: Sequence[str] = (),
     sums: Mapping[str, str] | None = None,
     index: str | None = "idx",
-    bucket_rows: int | None = None,
-    seed: int = 17,
-    rows: int | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Dense 0-based ``index`` and inclusive running ``sums`` per ``partition_by`` group.
 
     ``order_by`` must make rows unique within a group (append a tiebreaker); it is
     ascending with nulls first, so callers wanting nulls last pass a flag column first.
-    ``sums`` maps output names to the columns summed; nulls add nothing and a total
-    is never null. ``rows`` is an upper bound on the row count when the caller knows one
-    (for instance the size of the raw input); it saves a counting job.
+    Null group values form a group. ``sums`` maps output names to the columns summed;
+    nulls add nothing and a total is never null.
     """
     sums = dict(sums or {})
     order_by, partition_by = list(order_by), list(partition_by)
-    rpb = rows_per_bucket(df, bucket_rows)
-    n = df.count() if rows is None else int(rows)
-    buckets = bucket_count(df, n, rpb, bool(partition_by))
-
-    if buckets <= 1:
-        w = Window.partitionBy(*partition_by).orderBy(*order_by)
-        run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        out = df
-        if index:
-            out = out.withColumn(index, (F.row_number().over(w) - 1).cast("long"))
-        for name, col in sums.items():
-            out = out.withColumn(name, F.coalesce(F.sum(col).over(run), F.lit(0)))
-        return out
-
-    b = "_scan_bucket"
-    keyed = df.withColumn(b, bucket_column(df, partition_by + order_by, n, buckets, seed))
-    group = [b] + partition_by
+    keyed = in_buckets(df, partition_by + order_by, buckets)
+    group = [BUCKET, *partition_by]
     w = Window.partitionBy(*group).orderBy(*order_by)
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = keyed
@@ -194,30 +70,31 @@ def ordered_scan(
         F.count(F.lit(1)).alias("_scan_n"),
         *[F.coalesce(F.sum(col), F.lit(0)).alias(f"_scan_s_{name}") for name, col in sums.items()],
     )
-    before = Window.partitionBy(*partition_by).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*partition_by).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    renamed = [f"_scan_g{i}" for i in range(len(group))]
     offsets = stats.select(
-        *group,
+        *[F.col(g).alias(r) for g, r in zip(group, renamed)],
         F.coalesce(F.sum("_scan_n").over(before), F.lit(0)).alias("_scan_off_n"),
         *[F.coalesce(F.sum(f"_scan_s_{name}").over(before), F.lit(0)).alias(f"_scan_off_{name}") for name in sums],
     ).where(F.col("_scan_off_n") > 0)
-    # Only the first group of a bucket can continue from earlier buckets: < buckets rows.
-    joined = local.join(F.broadcast(offsets), on=group, how="left")
-    out = joined
+    same = F.lit(True)
+    for g, r in zip(group, renamed):
+        same = same & F.col(g).eqNullSafe(F.col(r))
+    out = local.join(F.broadcast(offsets), same, "left")
     if index:
         out = out.withColumn(index, F.col("_scan_local") + F.coalesce(F.col("_scan_off_n"), F.lit(0)))
     for name in sums:
         out = out.withColumn(name, F.col(f"_scan_{name}") + F.coalesce(F.col(f"_scan_off_{name}"), F.lit(0)))
-    drop = [c for c in out.columns if c.startswith("_scan_")]
-    return out.drop(*drop)
+    return out.drop(*[c for c in out.columns if c.startswith("_scan_")])
 
 
 def with_index(df: DataFrame, order_by: Sequence[str], partition_by: Sequence[str] = (), index: str = "idx",
-               bucket_rows: int | None = None) -> DataFrame:
+               buckets: int | None = None) -> DataFrame:
     """Dense 0-based positions in ``order_by`` order (per group when ``partition_by`` is given)."""
-    return ordered_scan(df, order_by, partition_by, None, index, bucket_rows)
+    return ordered_scan(df, order_by, partition_by, None, index, buckets)
 
 
 def prefix_sum(df: DataFrame, value: str, order_by: Sequence[str], partition_by: Sequence[str] = (),
-               total: str = "total", index: str | None = None, bucket_rows: int | None = None) -> DataFrame:
+               total: str = "total", index: str | None = None, buckets: int | None = None) -> DataFrame:
     """Inclusive running total of ``value``: ``total[i] = x[0] + ... + x[i]``, one row per input row."""
-    return ordered_scan(df, order_by, partition_by, {total: value}, index, bucket_rows)
+    return ordered_scan(df, order_by, partition_by, {total: value}, index, buckets)

@@ -37,20 +37,19 @@ def value_at(seq: DataFrame, positions: Sequence[int] | DataFrame, by: Sequence[
 
 
 def compact(seq: DataFrame, predicate: Column, by: Sequence[str] = (), idx: str = "idx",
-            order_by: Sequence[str] | None = None, rows: int | None = None) -> DataFrame:
+            order_by: Sequence[str] | None = None) -> DataFrame:
     """Stable filter: survivors keep their order and are renumbered densely from 0."""
     order = list(order_by) if order_by else [idx]
     kept = seq.where(predicate)
     if not order_by:
         kept = kept.withColumnRenamed(idx, "_old_idx")
         order = ["_old_idx"]
-    out = ordered_scan(kept, order, by, index=idx, rows=rows)
+    out = ordered_scan(kept, order, by, index=idx)
     return out.drop("_old_idx") if not order_by else out
 
 
 def pivot_partition(seq: DataFrame, pivot: Column, value: str = "value", by: Sequence[str] = (),
-                    order_by: Sequence[str] = ("idx",), idx: str = "idx", side: str = "side",
-                    rows: int | None = None) -> DataFrame:
+                    order_by: Sequence[str] = ("idx",), idx: str = "idx", side: str = "side") -> DataFrame:
     """Stable three-way split by ``pivot``: ``side`` is -1, 0 or 1, each side renumbered in order.
 
     Comparisons follow Spark's numeric order: NaN equals NaN and lies above +infinity,
@@ -65,7 +64,7 @@ def pivot_partition(seq: DataFrame, pivot: Column, value: str = "value", by: Seq
     if idx in order:
         renamed = tagged.withColumnRenamed(idx, "_old_idx")
         order = ["_old_idx" if c == idx else c for c in order]
-    out = ordered_scan(renamed, order, [*by, side], index=idx, rows=rows)
+    out = ordered_scan(renamed, order, [*by, side], index=idx)
     return out.drop("_old_idx")
 
 
@@ -97,5 +96,6 @@ def concat_sequences(*seqs: DataFrame, by: Sequence[str] = (), idx: str = "idx")
 
     w = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = lengths.select(*by, "_part", F.coalesce(F.sum("_len").over(w), F.lit(0)).alias("_shift"))
-    out = tagged.join(offsets, on=[*by, "_part"], how="inner")
+    # Without groups there is one offset per argument.
+    out = tagged.join(offsets if by else F.broadcast(offsets), on=[*by, "_part"], how="inner")
     return out.withColumn(idx, F.col(idx) + F.col("_shift")).drop("_part", "_shift")

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .matrix import matmul, next_power_of_two
+from .matrix import matmul, matrix_shape, next_power_of_two
 
 # Strassen's seven products. Quadrants are numbered 0 = (1,1), 1 = (1,2), 2 = (2,1), 3 = (2,2).
 # Each row: product, quadrant, coefficient.
@@ -68,8 +68,8 @@ def path_table(spark: SparkSession, terms, max_levels: int = STEP) -> DataFrame:
                 qpath = qpath * 4 + q
                 ppath = ppath * 7 + (p - 1)
                 coef *= c
-            rows.append((levels, qpath, ppath, float(coef)))
-    return F.broadcast(spark.createDataFrame(rows, "_l int, _q long, _p long, _c double"))
+            rows.append((levels, qpath, ppath, int(coef)))
+    return F.broadcast(spark.createDataFrame(rows, "_l int, _q long, _p long, _c int"))
 
 
 def _pow(base: int, exp):
@@ -157,8 +157,11 @@ def strassen_matmul(a: DataFrame, b: DataFrame, shapes: DataFrame, levels, by: S
     """Product of any conformable n1 x n2 and n2 x n3 by padding the shape to a power of
     two (no zero cells are stored), multiplying with ``strassen_square`` and cropping.
 
-    ``shapes`` holds ``(by..., n1, n2, n3)`` and optionally ``levels``.
+    ``shapes`` holds ``(by..., n1, n2, n3)`` and optionally ``levels``. A single pair (no ``by``)
+    is checked: ``ValueError`` when ``a``'s column count is not ``b``'s row count.
     """
+    if not by:
+        check_shapes(a, b)
     extra = ["levels"] if "levels" in shapes.columns else []
     size = shapes.select(*by, next_power_of_two(F.greatest("n1", "n2", "n3")).alias("size"), *extra)
     prod = strassen_square(a, b, size, levels, by, max_levels)
@@ -167,18 +170,22 @@ def strassen_matmul(a: DataFrame, b: DataFrame, shapes: DataFrame, levels, by: S
     return inside.where((F.col("i") < F.col("n1")) & (F.col("j") < F.col("n3"))).select(*by, "i", "j", "value")
 
 
+def check_shapes(a: DataFrame, b: DataFrame) -> tuple[int, int, int]:
+    """The shape of ``a @ b`` and the shared side between, from the largest indices; ``ValueError`` if ``a`` and ``b`` don't conform."""
+    sa, sb = matrix_shape(a).first(), matrix_shape(b).first()
+    if sa["n_cols"] != sb["n_rows"]:
+        raise ValueError(f"cannot multiply {sa['n_rows']}x{sa['n_cols']} by {sb['n_rows']}x{sb['n_cols']}")
+    return sa["n_rows"], sa["n_cols"], sb["n_cols"]
+
+
 def multiply(a: DataFrame, b: DataFrame, levels: int | None = None) -> DataFrame:
     """``a @ b`` for two single matrices, directly (``levels`` None) or by seven products.
 
     Shapes come from the largest indices; ``ValueError`` when ``a``'s column count is not
     ``b``'s row count.
     """
-    from .matrix import matrix_shape
-
-    sa, sb = matrix_shape(a).first(), matrix_shape(b).first()
-    if sa["n_cols"] != sb["n_rows"]:
-        raise ValueError(f"cannot multiply {sa['n_rows']}x{sa['n_cols']} by {sb['n_rows']}x{sb['n_cols']}")
+    sides = check_shapes(a, b)
     if levels is None:
         return matmul(a, b)
-    shapes = a.sparkSession.createDataFrame([(sa["n_rows"], sa["n_cols"], sb["n_cols"])], "n1 long, n2 long, n3 long")
+    shapes = a.sparkSession.createDataFrame([sides], "n1 long, n2 long, n3 long")
     return strassen_matmul(a, b, shapes, int(levels))

@@ -18,16 +18,13 @@ from ..operators.matrix import (
     gram, matmul, matrix_add, matrix_hadamard, matrix_subtract, next_power_of_two,
 )
 from ..operators.scan import ordered_scan
-from ..operators.strassen import strassen_matmul, strassen_square
+from ..operators.strassen import strassen_square
 from ..session import ensure_checkpoint_dir
 from ..sources.tables import read_table
 from .text import file_lines, matrix_file_status, classify_matrix_lines, parse_matrices
 
 M = "matrix_id"
 TILE = 32
-# Right operands of all multiply requests together up to this many cells (about 40 MB
-# as rows of ids and a value) are broadcast; beyond it the product shuffles both sides.
-BROADCAST_CELLS = 1_500_000
 
 
 def _catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -218,7 +215,7 @@ def _product_operands(cells: DataFrame, ok: DataFrame):
     return a, b
 
 
-def _strassen_products(cells: DataFrame, ok: DataFrame, square_only: bool) -> DataFrame:
+def _strassen_products(cells: DataFrame, ok: DataFrame) -> DataFrame:
     """Strassen answers for all requests in one plan; each request keeps its own level count
     (null means 1), capped at the depth its padded size allows."""
     n = F.greatest("left_rows", "left_cols", "right_cols")
@@ -226,26 +223,19 @@ def _strassen_products(cells: DataFrame, ok: DataFrame, square_only: bool) -> Da
     depth = F.when(p <= 1, F.lit(0)).otherwise(F.round(F.log2(p.cast("double"))).cast("int"))
     lv = F.least(F.coalesce(F.col("levels"), F.lit(1)), depth)
     a, b = _product_operands(cells, ok)
-    shp = ok.select("request_id", F.col("left_rows").alias("n1"), F.col("left_cols").alias("n2"),
-                    F.col("right_cols").alias("n3"), lv.alias("levels"))
-    if square_only:
-        size = shp.select("request_id", F.col("n1").alias("size"), "levels")
-        return strassen_square(a, b, size, None, ["request_id"])
-    return strassen_matmul(a, b, shp, None, ["request_id"])
+    size = ok.select("request_id", F.col("left_rows").alias("size"), lv.alias("levels"))
+    return strassen_square(a, b, size, None, ["request_id"])
 
 
 def matrix_request_products(spark: SparkSession, root: str) -> DataFrame:
-    """Answer multiply and strassen requests with the exact product; non-conforming pairs give no rows."""
+    """Answer multiply and strassen requests with the exact product; non-conforming pairs give no rows.
+
+    ``levels`` never changes a product, so both are answered directly, which is faster at these sizes.
+    """
     cells, shapes = operands(spark, root)
     checks = request_checks(spark, root, shapes).where(F.col("status") == "ok")
-    mult = checks.where(F.col("op") == "multiply")
-    a, b = _product_operands(cells, mult)
-    right_cells = mult.join(shapes.select(F.col(M).alias("right_id"), "n_cells"), on="right_id").agg(
-        F.coalesce(F.sum("n_cells"), F.lit(0))
-    ).first()[0]
-    out = matmul(a, b, ["request_id"], broadcast_right=right_cells <= BROADCAST_CELLS)
-    strassen = _strassen_products(cells, checks.where(F.col("op") == "strassen"), square_only=False)
-    out = out.unionByName(strassen)
+    a, b = _product_operands(cells, checks.where(F.col("op").isin("multiply", "strassen")))
+    out = matmul(a, b, ["request_id"])
     return out.where(F.col("value") != 0).select("request_id", "i", "j", "value")
 
 
@@ -259,7 +249,7 @@ def strassen_square_products(spark: SparkSession, root: str) -> DataFrame:
         & (F.col("left_rows") == F.col("left_cols")) & (F.col("right_rows") == F.col("right_cols"))
         & (F.col("left_rows") == F.col("right_rows")) & pow2
     )
-    out = _strassen_products(cells, ok, square_only=True)
+    out = _strassen_products(cells, ok)
     return out.where(F.col("value") != 0).select("request_id", "i", "j", "value")
 
 
@@ -353,8 +343,11 @@ def supplier_overlap_matrix(spark: SparkSession, root: str) -> DataFrame:
         F.col("l_suppkey").isNotNull() & F.col("l_partkey").isNotNull() & F.col("l_quantity").isNotNull()
     )
     q = li.groupBy(F.col("l_suppkey").alias("i"), F.col("l_partkey").alias("j")).agg(F.sum("l_quantity").alias("value"))
-    g = gram(q, [], on="j")
-    return g.where(F.col("value") != 0).select(F.col("a").alias("s1"), F.col("b").alias("s2"), "value")
+    half = gram(q, [], on="j", half=True).where(F.col("value") != 0).select(F.col("a").alias("s1"), F.col("b").alias("s2"), "value")
+    # The result is symmetric: each pair is computed once, and given both ways.
+    sides = F.when(F.col("s1") == F.col("s2"), F.array(F.struct("s1", "s2"))).otherwise(
+        F.array(F.struct("s1", "s2"), F.struct(F.col("s2").alias("s1"), F.col("s1").alias("s2"))))
+    return half.select(F.explode(sides).alias("_p"), "value").select("_p.s1", "_p.s2", "value")
 
 
 def embedding_cross_products(spark: SparkSession, root: str) -> DataFrame:

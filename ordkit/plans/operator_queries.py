@@ -98,7 +98,7 @@ def compact_query(spark: SparkSession, root: str) -> DataFrame:
 
 def _median(seq: DataFrame) -> DataFrame:
     n = seq.where(F.col("value").isNotNull()).count()
-    return select_kth(seq, (n + 1) // 2, "value", tiebreak=["idx"], n=n)
+    return select_kth(seq, (n + 1) // 2, "value", tiebreak=["idx"])
 
 
 def pivot_partition_query(spark: SparkSession, root: str) -> DataFrame:

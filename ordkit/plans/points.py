@@ -58,11 +58,6 @@ def load_current(spark: SparkSession, root: str, with_versions: bool = False, co
     return current_points(read_table(spark, root, "series_points"), with_versions, columns)
 
 
-def feed_rows(spark: SparkSession, root: str) -> int:
-    """Raw rows in the feed: an upper bound on current points, counted from Parquet metadata."""
-    return read_table(spark, root, "series_points").count()
-
-
 def curate(points: DataFrame) -> DataFrame:
     """The curated table: current row per position, cleaned source, count of versions."""
     cur = current_points(points, with_versions=True)

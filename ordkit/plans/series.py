@@ -18,7 +18,7 @@ from ..operators.order import count_smaller, merge_sorted, select_kth, sort_dist
 from ..operators.scan import ordered_scan
 from ..operators.sequence import pair_sums, pivot_partition
 from ..sources.tables import read_table
-from .points import clean_source, feed_rows, load_current
+from .points import clean_source, load_current
 
 S = "series_id"
 
@@ -26,7 +26,7 @@ S = "series_id"
 def dense_points(spark: SparkSession, root: str) -> DataFrame:
     """Current points with their dense 0-based index ``idx`` in position order."""
     cur = load_current(spark, root, columns=("point_id", "units", "reading"))
-    return ordered_scan(cur, ["pos"], [S], index="idx", rows=feed_rows(spark, root))
+    return ordered_scan(cur, ["pos"], [S], index="idx")
 
 
 def series_dense_index(spark: SparkSession, root: str) -> DataFrame:
@@ -36,7 +36,7 @@ def series_dense_index(spark: SparkSession, root: str) -> DataFrame:
 
 def running_totals(spark: SparkSession, root: str) -> DataFrame:
     cur = load_current(spark, root, columns=("units",))
-    return ordered_scan(cur, ["pos"], [S], {"total": "units"}, index="idx", rows=feed_rows(spark, root))
+    return ordered_scan(cur, ["pos"], [S], {"total": "units"}, index="idx")
 
 
 def series_running_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -47,7 +47,7 @@ def series_running_totals(spark: SparkSession, root: str) -> DataFrame:
 def global_running_total(spark: SparkSession, root: str) -> DataFrame:
     """One running total of units over all current points ordered by (series_id, pos)."""
     cur = load_current(spark, root, columns=("units",))
-    out = ordered_scan(cur, [S, "pos"], [], {"total": "units"}, index="gidx", rows=feed_rows(spark, root))
+    out = ordered_scan(cur, [S, "pos"], [], {"total": "units"}, index="gidx")
     return out.select(S, "pos", "gidx", "units", F.col("total").cast("long").alias("total"))
 
 
@@ -59,8 +59,7 @@ def readings(spark: SparkSession, root: str) -> DataFrame:
 
 def sorted_readings(spark: SparkSession, root: str) -> DataFrame:
     """Each series sorted by reading, ties by pos: ``rank`` is the 0-based stable position."""
-    return sort_sequence(readings(spark, root), "reading", [S], idx="pos", rank="rank", source_idx=None,
-                         rows=feed_rows(spark, root))
+    return sort_sequence(readings(spark, root), "reading", [S], idx="pos", rank="rank", source_idx=None)
 
 
 def series_sorted_ranks(spark: SparkSession, root: str) -> DataFrame:
@@ -70,8 +69,7 @@ def series_sorted_ranks(spark: SparkSession, root: str) -> DataFrame:
 
 def series_distinct_sorted(spark: SparkSession, root: str) -> DataFrame:
     """Distinct readings of each series ascending, dense ranks and copy counts."""
-    out = sort_distinct(readings(spark, root), "reading", [S], rank="rank", copies="n_copies",
-                        rows=feed_rows(spark, root))
+    out = sort_distinct(readings(spark, root), "reading", [S], rank="rank", copies="n_copies")
     return out.select(S, "rank", "reading", F.col("n_copies").cast("long").alias("n_copies"))
 
 
@@ -130,7 +128,7 @@ def global_kth_reading(spark: SparkSession, root: str, k: int | None = None) ->
     vals = readings(spark, root).select(S, "pos", "reading")
     n = vals.count()
     kk = math.ceil(n / 2) if k is None else int(k)
-    picked = select_kth(vals, kk, "reading", tiebreak=[S, "pos"], n=n)
+    picked = select_kth(vals, kk, "reading", tiebreak=[S, "pos"])
     return picked.select(F.lit(kk).cast("long").alias("k"), F.lit(n).cast("long").alias("n"), "reading")
 
 
@@ -150,10 +148,10 @@ def series_value_ranks(spark: SparkSession, root: str) -> DataFrame:
     """Per point: how many readings of its series are strictly smaller, and its percent rank."""
     pts = readings(spark, root).withColumn("_key", number_key("reading"))
     distinct = pts.groupBy(S, "_key").agg(F.count(F.lit(1)).alias("_copies"))
-    below = ordered_scan(distinct, ["_key"], [S], {"_upto": "_copies"}, index=None, rows=feed_rows(spark, root))
-    below = below.select(S, "_key", (F.col("_upto") - F.col("_copies")).alias("n_smaller"))
-    m = _counts(pts)
-    out = pts.join(below, on=[S, "_key"], how="inner").join(m, on=S, how="inner")
+    below = ordered_scan(distinct, ["_key"], [S], {"_upto": "_copies"}, index=None)
+    # The series' count joins the distinct values, not the points, of which a busy series has many.
+    below = below.select(S, "_key", (F.col("_upto") - F.col("_copies")).alias("n_smaller")).join(_counts(pts), on=S)
+    out = pts.join(below, on=[S, "_key"], how="inner")
     pct = F.when(F.col("m") == 1, F.lit(0.0)).otherwise(F.col("n_smaller") / (F.col("m") - 1))
     return out.select(S, "pos", "reading", F.col("n_smaller").cast("long").alias("n_smaller"), pct.alias("pct_rank"))
 
@@ -238,7 +236,7 @@ def series_compact_valid(spark: SparkSession, root: str) -> DataFrame:
     r = F.col("reading")
     usable = r.isNotNull() & ~F.isnan(r) & (F.abs(r) != F.lit(float("inf")))
     kept = load_current(spark, root, columns=("reading",)).where(usable)
-    return ordered_scan(kept, ["pos"], [S], index="idx", rows=feed_rows(spark, root)).select(S, "idx", "pos", "reading")
+    return ordered_scan(kept, ["pos"], [S], index="idx").select(S, "idx", "pos", "reading")
 
 
 def series_pivot_partition(spark: SparkSession, root: str) -> DataFrame:
@@ -249,8 +247,7 @@ def series_pivot_partition(spark: SparkSession, root: str) -> DataFrame:
         S, F.col("reading").alias("pivot")
     )
     pts = readings(spark, root).join(pivots, on=S, how="inner")
-    out = pivot_partition(pts, F.col("pivot"), "reading", [S], order_by=["pos"], idx="idx", side="side",
-                          rows=feed_rows(spark, root))
+    out = pivot_partition(pts, F.col("pivot"), "reading", [S], order_by=["pos"], idx="idx", side="side")
     return out.select(S, F.col("side").cast("int").alias("side"), "idx", "pos", "reading", "pivot")
 
 
@@ -301,9 +298,8 @@ def series_pair_sum_pyramid(spark: SparkSession, root: str) -> DataFrame:
 def probe_count_smaller(spark: SparkSession, root: str) -> DataFrame:
     """Lower-bound rank of each probe among its series' readings; null probes are invalid."""
     req = read_table(spark, root, "rank_requests").where(F.col("kind") == "below").select("request_id", S, "probe")
-    bound = feed_rows(spark, root) + read_table(spark, root, "rank_requests").count()
     counted = count_smaller(req, readings(spark, root), probe="probe", value="reading", by=[S],
-                            probe_id="request_id", name="n_smaller", rows=bound)
+                            probe_id="request_id", name="n_smaller")
     out = req.join(counted.select("request_id", "n_smaller"), on="request_id", how="left")
     return out.select(
         "request_id", S, "probe", "n_smaller",
@@ -317,14 +313,14 @@ def merge_sorted_sources(spark: SparkSession, root: str) -> DataFrame:
     device = clean_source("source") == F.lit("device")
     left = pts.where(device.isNotNull() & device)
     right = pts.where(device.isNull() | ~device)
-    out = merge_sorted(left, right, "reading", [S], idx="pos", rank="rank", side="side", rows=feed_rows(spark, root))
+    out = merge_sorted(left, right, "reading", [S], idx="pos", rank="rank", side="side")
     return out.select(S, "rank", "reading", F.col("side").cast("int").alias("side"), "pos")
 
 
 def series_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Holes in each series' recorded positions: consecutive positions more than one apart."""
     positions = read_table(spark, root, "series_points").select(S, "pos").distinct()
-    indexed = ordered_scan(positions, ["pos"], [S], index="idx", rows=feed_rows(spark, root))
+    indexed = ordered_scan(positions, ["pos"], [S], index="idx")
     nxt = indexed.select(S, (F.col("idx") - 1).alias("idx"), F.col("pos").alias("before_pos"))
     pairs = indexed.join(nxt, on=[S, "idx"], how="inner").where(F.col("before_pos") - F.col("pos") > 1)
     return pairs.select(
@@ -389,14 +385,13 @@ def approx_distinct_readings(spark: SparkSession, root: str, rsd: float = 0.01)
 def all_readings_sorted(spark: SparkSession, root: str) -> DataFrame:
     """One global stable sort of every current reading: dense rank by (reading, series_id, pos)."""
     pts = readings(spark, root).withColumn("_key", number_key("reading"))
-    out = ordered_scan(pts, ["_key", S, "pos"], [], index="rank", rows=feed_rows(spark, root))
+    out = ordered_scan(pts, ["_key", S, "pos"], [], index="rank")
     return out.select(S, "pos", "rank", "reading")
 
 
 def all_readings_distinct(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct reading over all series, ascending, with dense rank and copy count."""
-    out = sort_distinct(readings(spark, root), "reading", [], rank="rank", copies="n_copies",
-                        rows=feed_rows(spark, root))
+    out = sort_distinct(readings(spark, root), "reading", [], rank="rank", copies="n_copies")
     return out.select("rank", "reading", F.col("n_copies").cast("long").alias("n_copies"))
 
 

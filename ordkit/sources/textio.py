@@ -38,12 +38,14 @@ def read_lines(spark: SparkSession, path: str, per_file: bool = True) -> DataFra
     numbered = ordered_scan(located, ["_block", "_mid"], ["file"], index="line_no")
     # The line reader drops a UTF-8 byte-order mark at the start of a file. The file size
     # minus the bytes of its lines and newlines is 3 (2 without a final newline) exactly
-    # when one was dropped, so it is put back in front of line 0.
+    # when one was dropped, so it is put back in front of line 0. The size of a compressed
+    # file says nothing about its text.
     sizes = located.groupBy("file").agg(
         (F.first("_size") - F.sum(F.octet_length("text")) - F.count(F.lit(1))).alias("_extra")
     )
     marked = numbered.join(sizes, on="file", how="left")
-    bom = (F.col("line_no") == 0) & (F.col("_extra") >= 2)
+    packed = F.col("file").rlike(r"(?i)\.(gz|bz2|zst|lz4|snappy|deflate|xz)$")
+    bom = (F.col("line_no") == 0) & F.col("_extra").isin(2, 3) & ~packed
     text = F.when(bom, F.concat(F.lit("\ufeff"), F.col("text"))).otherwise(F.col("text"))
     lines = marked.select("file", "line_no", text.alias("text"), *parts)
     if per_file:
@@ -98,12 +100,11 @@ def write_sequence(seq: DataFrame, path: str, value: str = "value", idx: str = "
                    by: str | None = None, mode: str = "errorifexists") -> None:
     """Write values in index order, one per line; with ``by``, one folder per group.
 
-    Rows are range-partitioned on (group, idx), so a large sequence is written by many
-    tasks as consecutive part files whose names follow the index order. ``mode`` is
-    Spark's save mode; replacing an existing folder is the caller's choice.
+    One sequence is range-partitioned on idx, so a large one is written by many tasks as
+    consecutive part files whose names follow the index order. Each group is one file.
+    ``mode`` is Spark's save mode; replacing an existing folder is the caller's choice.
     """
-    keys = [by, idx] if by else [idx]
-    out = seq.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    out = seq.repartition(by).sortWithinPartitions(by, idx) if by else seq.repartitionByRange(idx).sortWithinPartitions(idx)
     text = F.col(value).cast("string").alias("value")
     if by:
         out.select(by, text).write.mode(mode).partitionBy(by).text(path)

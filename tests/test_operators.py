@@ -1,10 +1,12 @@
 """Operators on small inputs built here, against brute-force answers."""
 
+import gzip
 import itertools
 import math
 import os
 import random
 import tempfile
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -29,11 +31,11 @@ def col(df, name, order="idx"):
     return [r[name] for r in df.orderBy(order).collect()]
 
 
-@pytest.mark.parametrize("bucket_rows", [None, 2])
-def test_prefix_sum_one_row_per_input(spark, bucket_rows):
-    out = prefix_sum(seq(spark, [1] * 6), "value", ["idx"], bucket_rows=bucket_rows)
+@pytest.mark.parametrize("buckets", [None, 2])
+def test_prefix_sum_one_row_per_input(spark, buckets):
+    out = prefix_sum(seq(spark, [1] * 6), "value", ["idx"], buckets=buckets)
     assert col(out, "total") == [1, 2, 3, 4, 5, 6]
-    out = prefix_sum(seq(spark, [4, -1, 0, 7, 2]), "value", ["idx"], bucket_rows=bucket_rows)
+    out = prefix_sum(seq(spark, [4, -1, 0, 7, 2]), "value", ["idx"], buckets=buckets)
     assert col(out, "total") == [4, 3, 3, 10, 12]
 
 
@@ -48,10 +50,10 @@ def test_empty_sequence(spark):
     assert sequence_length(empty).first()["n"] == 0
 
 
-@pytest.mark.parametrize("bucket_rows", [None, 1])
-def test_select_kth_counts_duplicates(spark, bucket_rows):
+@pytest.mark.parametrize("buckets", [None, 1])
+def test_select_kth_counts_duplicates(spark, buckets):
     s = seq(spark, [2.0, 2.0, 3.0], "double")
-    got = [select_kth(s, k, bucket_rows=bucket_rows).first()["value"] for k in (1, 2, 3)]
+    got = [select_kth(s, k, buckets=buckets).first()["value"] for k in (1, 2, 3)]
     assert got == [2.0, 2.0, 3.0]
     for bad in (0, 4):
         with pytest.raises(ValueError):
@@ -81,10 +83,10 @@ def test_merge_sorted_left_first_on_ties(spark):
     assert [r["rank"] for r in rows] == [0, 1, 2, 3]
 
 
-@pytest.mark.parametrize("bucket_rows", [None, 2])
-def test_count_smaller_lower_bound(spark, bucket_rows):
+@pytest.mark.parametrize("buckets", [None, 2])
+def test_count_smaller_lower_bound(spark, buckets):
     probes = spark.createDataFrame([(i, float(p)) for i, p in enumerate([0, 2, 3, 9])], "probe_id long, probe double")
-    got = count_smaller(probes, seq(spark, [1.0, 2.0, 2.0, 5.0], "double"), bucket_rows=bucket_rows)
+    got = count_smaller(probes, seq(spark, [1.0, 2.0, 2.0, 5.0], "double"), buckets=buckets)
     assert col(got, "n_smaller", "probe_id") == [0, 1, 3, 4]
 
 
@@ -119,21 +121,21 @@ def test_bucketed_scan_matches_sequential(spark, seed):
         for p in rnd.sample(range(1000), size):
             rows.append((g, p, rnd.choice([None, rnd.randint(-5, 9)])))
     df = spark.createDataFrame(rows, "g long, p long, u long").repartition(7)
-    out = ordered_scan(df, ["p"], ["g"], {"total": "u"}, index="idx", bucket_rows=25).toPandas()
+    out = ordered_scan(df, ["p"], ["g"], {"total": "u"}, index="idx", buckets=25).toPandas()
     exp = pd.DataFrame(rows, columns=["g", "p", "u"]).sort_values(["g", "p"])
     exp["idx"] = exp.groupby("g").cumcount()
     exp["total"] = exp["u"].fillna(0).astype(int).groupby(exp["g"]).cumsum()
     got = out.sort_values(["g", "p"]).reset_index(drop=True)
     assert got["idx"].tolist() == exp["idx"].tolist()
     assert got["total"].tolist() == exp["total"].tolist()
-    glob = with_index(df, ["g", "p"], bucket_rows=30).toPandas().sort_values(["g", "p"])
+    glob = with_index(df, ["g", "p"], buckets=30).toPandas().sort_values(["g", "p"])
     assert glob["idx"].tolist() == list(range(len(rows)))
 
 
 def test_bucketed_scan_splits_one_hot_value(spark):
     rows = [(i, 7.0 if i % 3 else float(i)) for i in range(600)]
     df = spark.createDataFrame(rows, "idx long, value double")
-    out = sort_sequence(df, bucket_rows=50).toPandas().sort_values("rank")
+    out = sort_sequence(df, buckets=50).toPandas().sort_values("rank")
     assert out["rank"].tolist() == list(range(600))
     exp = sorted(rows, key=lambda r: (r[1], r[0]))
     assert out["source_idx"].tolist() == [r[0] for r in exp]
@@ -221,7 +223,7 @@ def test_text_round_trip_and_bad_matrix(spark):
 
 def test_scan_plan_stays_on_the_jvm(spark, capsys):
     df = spark.range(1000).select((F.col("id") % 7).alias("g"), F.col("id").alias("p"), F.lit(1).alias("u"))
-    out = ordered_scan(df, ["p"], ["g"], {"t": "u"}, bucket_rows=100)
+    out = ordered_scan(df, ["p"], ["g"], {"t": "u"}, buckets=100)
     out.explain("formatted")
     plan = capsys.readouterr().out
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
@@ -230,11 +232,71 @@ def test_scan_plan_stays_on_the_jvm(spark, capsys):
 
 
 def test_hot_group_spreads_over_buckets(spark):
-    # One group holds a third of the rows; cut points on the composite key split it.
+    # One group holds a third of the rows; ranges of the composite key split it.
     rows = [(0, i) for i in range(3000)] + [(g, i) for g in range(1, 3001) for i in range(2)]
     df = spark.createDataFrame(rows, "g long, p long")
-    from ordkit.operators.scan import bucket_column
+    from ordkit.operators.scan import BUCKET, in_buckets
 
-    sizes = df.select(bucket_column(df, ["g", "p"], len(rows), 30).alias("b")).groupBy("b").count().toPandas()
+    sizes = in_buckets(df, ["g", "p"], 30).groupBy(BUCKET).count().toPandas()
     assert len(sizes) >= 25
     assert sizes["count"].max() <= 3 * len(rows) / 30
+
+
+def test_scan_of_a_null_group_and_of_decimals(spark):
+    rows = [(None if i % 3 else 1, Decimal(i) / 4, Decimal("0.25")) for i in range(300)]
+    df = spark.createDataFrame(rows, "g long, p decimal(10,2), u decimal(10,2)")
+    out = ordered_scan(df, ["p"], ["g"], {"t": "u"}, buckets=12).toPandas().sort_values("p")
+    for own in (out["g"].isna(), out["g"].notna()):
+        assert out.loc[own, "idx"].tolist() == list(range(own.sum()))
+        assert out.loc[own, "t"].tolist() == [Decimal("0.25") * (i + 1) for i in range(own.sum())]
+
+
+def test_global_scan_never_sorts_all_rows_in_one_task(spark, capsys):
+    df = spark.range(5000).select(F.col("id").alias("p"), F.lit(1).alias("u"))
+    ordered_scan(df, ["p"], [], {"t": "u"}).explain()
+    plan = capsys.readouterr().out
+    for at in [i for i, line in enumerate(plan.splitlines()) if "SinglePartition" in line]:
+        assert "HashAggregate" in plan.splitlines()[at + 1]  # one row per bucket
+
+
+def test_large_longs_stay_exact(spark):
+    big = 2**53
+    probes = spark.createDataFrame([(0, big + 1)], "probe_id long, probe long")
+    assert count_smaller(probes, seq(spark, [big])).first()["n_smaller"] == 1
+    one = spark.createDataFrame([(0, 0, big + 1)], "i long, j long, value long")
+    zero = spark.createDataFrame([(0, 0, 0)], "i long, j long, value long")
+    size = spark.createDataFrame([(2, 2)], "n_rows long, n_cols long")
+    assert mx.matrix_add(one, zero).first()["value"] == big + 1
+    assert mx.matrix_subtract(zero, one).first()["value"] == -big - 1
+    assert mx.matrix_pad(one, size).where("i = 0 and j = 0").first()["value"] == big + 1
+    unit = spark.createDataFrame([(0, 0, 1), (1, 1, 1)], "i long, j long, value long")
+    side = spark.createDataFrame([(2,)], "size long")
+    assert strassen_square(one, unit, side, 1).where("i = 0 and j = 0").first()["value"] == big + 1
+
+
+def test_strassen_refuses_shapes_that_do_not_conform(spark):
+    m = spark.createDataFrame([(i, j, 1.0) for i in range(2) for j in range(3)], "i long, j long, value double")
+    with pytest.raises(ValueError):
+        strassen_matmul(m, m, spark.createDataFrame([(2, 3, 3)], "n1 long, n2 long, n3 long"), 1)
+
+
+def test_compressed_text_keeps_its_first_line(spark):
+    folder = tempfile.mkdtemp(prefix="ordkit-text-")
+    with gzip.open(os.path.join(folder, "s.txt.gz"), "wt") as f:
+        f.write("1\n2\n3\n")
+    assert col(textio.read_sequence(spark, folder), "value") == [1, 2, 3]
+
+
+def test_each_group_is_written_as_one_file(spark):
+    df = spark.range(4000).select((F.col("id") % 7).alias("g"), F.col("id").alias("idx"), F.col("id").alias("value"))
+    out = os.path.join(tempfile.mkdtemp(prefix="ordkit-text-"), "groups")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        textio.write_sequence(df, out, by="g")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for g in range(7):
+        files = [f for f in os.listdir(f"{out}/g={g}") if f.endswith(".txt")]
+        assert len(files) == 1
+        with open(f"{out}/g={g}/{files[0]}") as f:
+            assert [int(x) for x in f] == list(range(g, 4000, 7))

@@ -13,12 +13,12 @@ rows_strategy = st.lists(
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=rows_strategy, bucket_rows=st.integers(1, 40), grouped=st.booleans())
-def test_scan_equals_recount(spark, rows, bucket_rows, grouped):
+@given(rows=rows_strategy, buckets=st.integers(1, 40), grouped=st.booleans())
+def test_scan_equals_recount(spark, rows, buckets, grouped):
     df = spark.createDataFrame(rows, "g long, p long, u long")
     by = ["g"] if grouped else []
     order = ["p"] if grouped else ["g", "p"]
-    got = ordered_scan(df, order, by, {"t": "u"}, index="idx", bucket_rows=bucket_rows).toPandas()
+    got = ordered_scan(df, order, by, {"t": "u"}, index="idx", buckets=buckets).toPandas()
     exp = pd.DataFrame(rows, columns=["g", "p", "u"]).sort_values(["g", "p"])
     keys = exp["g"] if grouped else pd.Series(0, index=exp.index)
     exp["idx"] = exp.groupby(keys).cumcount()

@@ -68,11 +68,11 @@ GLOBAL = ["cumulative_order_revenue", "order_date_positions", "order_price_media
 
 @pytest.mark.parametrize("name,job,sql,key", [c for c in CASES if c[0] in GLOBAL], ids=GLOBAL)
 def test_global_orders_at_larger_scale(spark, name, job, sql, key):
-    """Global orders forced onto the bucketed path (one bucket per core at least) at sf0.1."""
+    """Global orders at sf0.1, with buckets that Spark doesn't merge."""
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    spark.conf.set("spark.ordkit.scan.globalBucketRows", "50000")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         actual = job(spark, root).toPandas()
     finally:
-        spark.conf.unset("spark.ordkit.scan.globalBucketRows")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert_same(actual, duck(root, sql), key)
