@@ -98,15 +98,16 @@ def matrix_pad(m: DataFrame, shapes: DataFrame, by: Sequence[str] = (), size: Co
 ROW_BLOCKS = 8
 
 
-def matmul(a: DataFrame, b: DataFrame, by: Sequence[str] = (), value: str = "value") -> DataFrame:
+def matmul(a: DataFrame, b: DataFrame, by: Sequence[str] = (), value: str = "value",
+           row_blocks: int = ROW_BLOCKS) -> DataFrame:
     """``C[i, k] = sum_j A[i, j] * B[j, k]`` by joining on the shared index.
 
     Partial products are summed on the map side of the final aggregation, so only
     per-task partial cells are shuffled. A tall left operand has few values of the shared
-    index, so its rows are dealt into ``ROW_BLOCKS`` blocks, each with a copy of ``b``.
+    index, so its rows are dealt into ``row_blocks`` blocks, each with a copy of ``b``.
     """
-    left = a.select(*by, "i", F.col("j").alias("_k"), F.col(value).alias("_a"), F.pmod("i", F.lit(ROW_BLOCKS)).cast("int").alias("_rows"))
-    copies = F.explode(F.sequence(F.lit(0), F.lit(ROW_BLOCKS - 1))).alias("_rows")
+    left = a.select(*by, "i", F.col("j").alias("_k"), F.col(value).alias("_a"), F.pmod("i", F.lit(row_blocks)).cast("int").alias("_rows"))
+    copies = F.explode(F.sequence(F.lit(0), F.lit(row_blocks - 1))).alias("_rows")
     right = b.select(*by, F.col("i").alias("_k"), F.col("j").alias("j"), F.col(value).alias("_b"), copies)
     joined = left.join(right, on=[*by, "_k", "_rows"], how="inner")
     return joined.groupBy(*by, "i", "j").agg(F.sum(F.col("_a") * F.col("_b")).alias(value))

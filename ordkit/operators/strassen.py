@@ -146,7 +146,8 @@ def strassen_square(a: DataFrame, b: DataFrame, size: DataFrame, levels, by: Seq
     for step in range(steps):
         xa = _down(xa.withColumn("_l", _step_levels(step)), ta, by)
         xb = _down(xb.withColumn("_l", _step_levels(step)), tb, by)
-    prod = matmul(xa, xb, [*by, "_levels", "_path", "_size"])
+    # The many small products already spread over their paths.
+    prod = matmul(xa, xb, [*by, "_levels", "_path", "_size"], row_blocks=1)
     for step in reversed(range(steps)):
         prod = _up(prod.withColumn("_l", _step_levels(step)), tc, by)
     return prod.select(*by, "i", "j", "value")
