@@ -23,6 +23,17 @@ def label_sample(labels: DataFrame, label: str, rows: int, seed: int = 17) -> tu
     return F.broadcast(draws[0].unionByName(draws[1])), counts
 
 
+def binary_rows(column: pa.ChunkedArray, dtype) -> list[np.ndarray]:
+    """The values of a binary column as arrays on its own memory, without copies."""
+    out = []
+    for chunk in column.chunks:
+        if len(chunk):
+            ends = np.frombuffer(chunk.buffers()[1], np.int32)[chunk.offset : chunk.offset + len(chunk) + 1]
+            data = chunk.buffers()[2] or b""
+            out += [np.frombuffer(data, dtype, (b - a) // np.dtype(dtype).itemsize, a) if b > a else np.zeros(0, dtype) for a, b in zip(ends, ends[1:])]
+    return out
+
+
 def log_odds_shift(counts: dict[int, int], drawn: dict[int, int]) -> float:
     """What to add to the log-odds of a model fitted on the sample, so that they hold for all labelled rows."""
     if not all(counts.get(c) and drawn.get(c) for c in (0, 1)):

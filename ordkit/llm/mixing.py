@@ -46,7 +46,7 @@ def water_fill(sources: DataFrame, max_epochs: float = 3.0, budget: Column | Non
         .crossJoin(F.broadcast(sources.agg((F.sum("source_size") if budget is None else budget).alias("_budget"))))
         .withColumn("_level", (F.col("_budget") - F.col("_capped")) / F.col("_open"))
         .where(F.col("_level") <= F.col("_full_at"))
-        .agg(F.min_by("_level", F.struct("_full_at", "_open")).alias("_level"))
+        .agg(F.max("_level").alias("_level"))  # the first; later ones are lower
     )
     share = F.least(cap, F.coalesce(F.col("_level") * F.col("weight"), cap))
     usable_here = (F.col("source_size") > 0) & (F.col("weight") > 0)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordkit.llm.common import read_table
-from ordkit.llm.labelled import add_scores, label_sample, log_odds_shift
+from ordkit.llm.labelled import add_scores, binary_rows, label_sample, log_odds_shift
 from ordkit.llm.textbytes import pieces, text_slices, words
 
 BUCKETS = 4096
@@ -70,17 +70,17 @@ def _averages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("_label"), pa.array(rows, pa.binary())], ["label", "shares"])
 
 
-def fit_embeddings(shares: np.ndarray, labels: np.ndarray, dim: int = 8, epochs: int = 30, rate: float = 0.1, seed: int = 17):
+def fit_embeddings(shares: list[np.ndarray], labels: np.ndarray, dim: int = 8, epochs: int = 30, rate: float = 0.1, seed: int = 17):
     """Bucket vectors and softmax layer by stochastic gradient descent, with steps scaled for each number."""
     rng = np.random.default_rng(seed)
-    params = [rng.normal(0, 0.1, (shares.shape[1], dim)), rng.normal(0, 0.5, (dim, 2)), np.zeros(2)]
+    params = [rng.normal(0, 0.1, (len(shares[0]), dim)), rng.normal(0, 0.5, (dim, 2)), np.zeros(2)]
     params = [p.astype(np.float32) for p in params]
     seen = [np.full_like(p, 1e-6) for p in params]
     target = np.eye(2, dtype=np.float32)[labels]
     for _ in range(epochs):
         for rows in np.array_split(rng.permutation(len(shares)), max(1, len(shares) // 64)):
             vectors, layer, bias = params
-            x = shares[rows]
+            x = np.stack([shares[r] for r in rows]).astype(np.float32)
             mean = x @ vectors
             z = mean @ layer + bias
             p = np.exp(z - z.max(1, keepdims=True))
@@ -103,8 +103,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Qua
     if len(set(y)) < 2:
         rate = (counts.get(1, 0) + 1) / (sum(counts.values()) + 2)
         return QualityModel(np.zeros(BUCKETS, np.float32), float(np.log(rate / (1 - rate))))
-    shares = np.frombuffer(b"".join(rows.column("shares").to_pylist()), np.float16).reshape(len(y), BUCKETS).astype(np.float32)
-    vectors, layer, bias = fit_embeddings(shares, y)
+    vectors, layer, bias = fit_embeddings(binary_rows(rows.column("shares"), np.float16), y)
     side = layer[:, 1] - layer[:, 0]
     shift = log_odds_shift(counts, {c: int((y == c).sum()) for c in (0, 1)})
     return QualityModel((vectors @ side * 1000).astype(np.float32), float(bias[1] - bias[0]) + shift)

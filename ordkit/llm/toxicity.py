@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordkit.llm.common import read_table
-from ordkit.llm.labelled import add_scores, label_sample, log_odds_shift
+from ordkit.llm.labelled import add_scores, binary_rows, label_sample, log_odds_shift
 from ordkit.llm.textbytes import LOWER, text_slices, words
 
 BUCKETS = 1 << 15
@@ -147,11 +147,14 @@ def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("_label"), batch.column("lang"), pa.array(rows, pa.binary())], ["label", "lang", "words"])
 
 
-def best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The score from which a text counts as toxic, for the largest F1; between the two scores it divides."""
+def best_threshold(scores: np.ndarray, labels: np.ndarray, others: float = 1.0) -> float:
+    """The score from which a text counts as toxic, for the largest F1; between the two scores it divides.
+
+    ``others`` is how many texts that aren't toxic each one here stands for, per toxic text.
+    """
     order = np.argsort(-scores)
     hits = np.cumsum(labels[order])
-    f1 = 2 * hits / (np.arange(1, len(order) + 1) + labels.sum())
+    f1 = 2 * hits / (hits + others * np.cumsum(1 - labels[order]) + labels.sum())
     k = int(f1.argmax())
     below = scores[order[k + 1]] if k + 1 < len(order) else 0.0
     return float((scores[order[k]] + below) / 2)
@@ -173,8 +176,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, least
         rate = (counts.get(1, 0) + 1) / (sum(counts.values()) + 2)
         empty = np.zeros((sum(WIDTHS), BUCKETS, FILTERS), np.float32)
         return ToxicityModel(empty, np.zeros((len(WIDTHS), FILTERS)), np.zeros(len(WIDTHS) * FILTERS), float(np.log(rate / (1 - rate))), {None: 1.1})
-    order = np.argsort([crc32(w) for w in rows.column("words").to_pylist()], kind="stable")
-    words_of = [np.frombuffer(w, np.int32).reshape(-1, parts) for w in rows.column("words").to_pylist()]
+    words_of = [w.reshape(-1, parts) for w in binary_rows(rows.column("words"), np.int32)]
+    order = np.argsort([crc32(w) for w in words_of], kind="stable")
     apart = np.zeros(len(y), bool)
     apart[order[::5]] = True
     fitted = [t for t, a in zip(words_of, apart) if not a]
@@ -185,11 +188,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, least
     kept, langs = np.flatnonzero(apart), np.array(rows.column("lang").to_pylist(), object)[apart]
     logits = np.array([(pooled(table, offsets, words_of[i], np.array([0, len(words_of[i])]))[0] @ layer)[0] for i in kept])
     scores, truth = 1 / (1 + np.exp(-np.clip(logits + bias, -30, 30))), y[apart]
-    model.thresholds[None] = best_threshold(scores, truth) if truth.any() else 0.5
+    others = counts[0] / counts[1] * (y == 1).sum() / (y == 0).sum()
+    model.thresholds[None] = best_threshold(scores, truth, others) if truth.any() else 0.5
     for lang in {x for x in langs if x is not None}:
         own = langs == lang
         if min(truth[own].sum(), (1 - truth[own]).sum()) >= least:
-            model.thresholds[lang] = best_threshold(scores[own], truth[own])
+            model.thresholds[lang] = best_threshold(scores[own], truth[own], others)
     return model
 
 
