@@ -68,6 +68,6 @@ def run_matrix_request_products(spark: SparkSession, root: str, out: str) -> dic
     return paths
 
 
-def run_curate_series_points(spark: SparkSession, root: str, table: str, version: int | None = None) -> int:
+def run_curate_series_points(spark: SparkSession, root: str, table: str, batch: int | None = None) -> int:
     """Upsert the raw feed into the curated table at ``table``; a rerun leaves it unchanged."""
-    return curate.upsert_points(spark, table, read_table(spark, root, "series_points"), version)
+    return curate.upsert_points(spark, table, read_table(spark, root, "series_points"), batch)

@@ -79,9 +79,9 @@ def series_points_as_of(spark: SparkSession, root: str, as_of: str = "2026-01-01
     return cur.select("series_id", "pos", "point_id", "units", "reading", "loaded_at")
 
 
-def point_correction_log(spark: SparkSession, root: str) -> DataFrame:
+def correction_log(points: DataFrame) -> DataFrame:
     """Every version of each corrected position in load order, with the value it replaced."""
-    deliveries = distinct_deliveries(read_table(spark, root, "series_points"))
+    deliveries = distinct_deliveries(points)
     pos_w = Window.partitionBy(*KEY)
     ordered = pos_w.orderBy("loaded_at", "point_id")
     logged = (
@@ -97,6 +97,11 @@ def point_correction_log(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def point_correction_log(spark: SparkSession, root: str) -> DataFrame:
+    """The log of all corrected positions of the feed."""
+    return correction_log(read_table(spark, root, "series_points"))
+
+
 def _position_stats(points: DataFrame) -> DataFrame:
     """Per (series_id, pos): raw rows and distinct deliveries, on one shuffle by position."""
     per_delivery = points.repartition(*KEY).groupBy(*KEY, "point_id").agg(F.count(F.lit(1)).alias("_rows"))

@@ -39,8 +39,8 @@ def test_products_job_lists_rejected_requests(spark, root):
 
 def test_curate_job_rerun_leaves_table_unchanged(spark, root):
     table = os.path.join(tempfile.mkdtemp(prefix="ordkit-jobs-"), "curated")
-    assert jobs.run_curate_series_points(spark, root, table, version=1) == 1
-    assert jobs.run_curate_series_points(spark, root, table, version=1) == 1
+    assert jobs.run_curate_series_points(spark, root, table, batch=1) == 1
+    assert jobs.run_curate_series_points(spark, root, table, batch=1) == 1
     jobs.run_curate_series_points(spark, root, table)
     assert_same(curate.read_curated(spark, table).toPandas(), duck(root, CURATE_SERIES_POINTS_SQL), ["series_id", "pos"])
 
