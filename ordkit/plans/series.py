@@ -22,6 +22,9 @@ from .points import clean_source, load_current
 
 S = "series_id"
 
+#: Keys over which a join deals the points of one series.
+SHARES = 64
+
 
 def dense_points(spark: SparkSession, root: str) -> DataFrame:
     """Current points with their dense 0-based index ``idx`` in position order."""
@@ -239,14 +242,20 @@ def series_compact_valid(spark: SparkSession, root: str) -> DataFrame:
     return ordered_scan(kept, ["pos"], [S], index="idx").select(S, "idx", "pos", "reading")
 
 
+def _join_series_values(points: DataFrame, values: DataFrame) -> DataFrame:
+    """Join one row of ``values`` per series to the points, with each series dealt over ``SHARES`` keys by position."""
+    repeated = values.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    return points.withColumn("_share", F.coalesce(F.pmod("pos", F.lit(SHARES)), F.lit(0)).cast("int")).join(repeated, on=[S, "_share"]).drop("_share")
+
+
 def series_pivot_partition(spark: SparkSession, root: str) -> DataFrame:
     """Three-way stable split of each series around its lower median, each side renumbered."""
     ranked = sorted_readings(spark, root)
     m = _counts(ranked)
-    pivots = m.join(ranked, on=S).where(F.col("rank") == F.ceil(F.col("m") / 2) - 1).select(
+    pivots = _join_series_values(ranked, m).where(F.col("rank") == F.ceil(F.col("m") / 2) - 1).select(
         S, F.col("reading").alias("pivot")
     )
-    pts = readings(spark, root).join(pivots, on=S, how="inner")
+    pts = _join_series_values(readings(spark, root), pivots)
     out = pivot_partition(pts, F.col("pivot"), "reading", [S], order_by=["pos"], idx="idx", side="side")
     return out.select(S, F.col("side").cast("int").alias("side"), "idx", "pos", "reading", "pivot")
 
@@ -283,7 +292,7 @@ def series_pair_sum_pyramid(spark: SparkSession, root: str) -> DataFrame:
         .otherwise(guess)
     )
     value = F.coalesce("units", F.lit(0)).cast("long")
-    base = pts.join(n, on=S).select(S, "idx", value.alias("value"), top.alias("_top"))
+    base = _join_series_values(pts, n).select(S, "idx", value.alias("value"), top.alias("_top"))
     level0 = base.select(S, F.lit(0).alias("level"), "idx", "value")
     upper = (
         base.where(F.col("_top") >= 1)
