@@ -2,8 +2,10 @@
 
 A page becomes a small tree without its boilerplate elements. Each node's density is its number of
 characters per tag, adjusted for text in links; the node whose children's densities add up to most
-holds the article. The lowest density on the way from that node up to the body is the threshold for
-parts that count as content (Sun, Song and Liao, *DOM Based Content Extraction via Text Density*, 2011).
+is part of the article. The lowest density on the way from that node up to the body is the threshold for
+further parts (Sun, Song and Liao, *DOM Based Content Extraction via Text Density*, 2011). Headings, lists
+and short paragraphs have low densities, so what stands between and around these parts is kept as well,
+except lists of links.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ BLOCK = set(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 #: Elements that hold menus, notices and controls.
 BOILERPLATE = set("nav footer aside form button select menu dialog fieldset label head".split())
 ROLES = set("navigation banner contentinfo complementary search dialog alert alertdialog form menu menubar toolbar".split())
@@ -52,7 +55,7 @@ CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "d
 class Node:
     """An element with its content in page order: text and child nodes."""
 
-    __slots__ = ("tag", "content", "skip", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "content", "skip", "chars", "tags", "link_chars", "link_tags", "density", "total", "top", "parts")
 
     def __init__(self, tag: str, skip: bool = False):
         self.tag, self.content, self.skip = tag, [], skip
@@ -143,24 +146,64 @@ def _measure(nodes: list[Node]) -> None:
         node.total = sum(c.density for c in node.content if isinstance(c, Node))
 
 
+def _dense_parts(root: Node, threshold: float) -> set[int]:
+    """Ids of the nodes with the largest sum of densities in each subtree that reaches the threshold; none holds another."""
+    found, todo = set(), [root]
+    while todo:
+        node = todo.pop()
+        if node.density >= threshold and node.chars:
+            found.add(id(node.top if node.top.total else node))
+        if id(node) not in found:
+            todo.extend(c for c in node.content if isinstance(c, Node))
+    return found
+
+
 def _content(root: Node) -> list[Node]:
-    """The nodes that hold the article, in page order."""
+    """The nodes that hold the article, in page order; lists of links beside its parts are marked to be skipped."""
     nodes = _walk(root)
     _measure(nodes)
-    best = max(nodes, key=lambda n: n.total)
+    for node in reversed(nodes):
+        node.top = max([node, *(c.top for c in node.content if isinstance(c, Node))], key=lambda n: n.total)
     parent = {id(c): n for n in nodes for c in n.content if isinstance(c, Node)}
-    threshold, node = best.density, best
+    threshold, node = root.top.density, root.top
     while node := parent.get(id(node)):
         threshold = min(threshold, node.density)
-    found, todo = [], [root]
+    dense = _dense_parts(root, threshold)
+    for node in reversed(nodes):
+        node.parts = (id(node) in dense) + sum(c.parts for c in node.content if isinstance(c, Node))
+
+    whole = root  # the smallest node with all parts, or the article around it
+    while inner := [c for c in whole.content if isinstance(c, Node) and c.parts == root.parts and id(whole) not in dense]:
+        whole = inner[0]
+    around = [whole]
+    while node := parent.get(id(around[-1])):
+        around.append(node)
+    whole = next((n for tag in ("article", "main") for n in around if n.tag == tag), whole)
+
+    todo = [whole] if whole.tag != "article" else []
     while todo:
         node = todo.pop()
-        if node.density >= threshold and node.chars:
-            top = max(_walk(node), key=lambda n: n.total)
-            found.append(top if top.total else node)
+        if id(node) in dense:
+            continue
+        if node.parts:
+            todo.extend(c for c in node.content if isinstance(c, Node))
         else:
-            todo.extend(c for c in reversed(node.content) if isinstance(c, Node))
-    return found
+            node.skip = node.link_tags > 2 and 2 * node.link_chars > node.chars
+    return [*_headings_before(whole, parent), whole]
+
+
+def _headings_before(node: Node, parent: dict[int, Node]) -> list[Node]:
+    """The headings that stand directly before a node, or before one that starts with it."""
+    found = []
+    while above := parent.get(id(node)):
+        before = above.content[: next(k for k, c in enumerate(above.content) if c is node)]
+        for c in reversed(before):
+            if isinstance(c, Node) and c.tag in HEADINGS:
+                found.append(c)
+            elif c.strip() if isinstance(c, str) else c.chars:
+                return found[::-1]
+        node = above
+    return found[::-1]
 
 
 def main_text(html: str | None) -> str:
@@ -182,7 +225,7 @@ def main_text(html: str | None) -> str:
                 open_block.append(part)
             elif part is None:
                 close()
-            else:
+            elif not part.skip:
                 if part.tag in BLOCK:
                     close()
                     todo.append(None)

@@ -203,3 +203,24 @@ def test_main_text_leaves_out_everything_around_the_article(spark):
     assert main_text(page) == "T & t\nOne two three, four five six seven.\nNext <p> is also long, you see."
     pages = spark.createDataFrame([(1, page, "old"), (2, None, "old"), (3, "", None), (4, '<p title="open', None)], "page_id long, html string, text string")
     assert [len(r["text"]) for r in extract_text(pages).orderBy("page_id").collect()][1:] == [0, 0, 0]
+
+
+def test_main_text_keeps_all_sections_headings_and_lists():
+    def block(name):
+        return f"{name} " + "words of a long paragraph " * 12
+
+    def section(name, size):
+        return f"<section><h2>{name}</h2>" + "".join(f"<p>{block(name + str(k))}</p>" for k in range(size)) + "</section>"
+
+    items = [f"Item {k}" for k in range(80)]
+    listed = "<ul>" + "".join(f"<li>{item}" for item in items) + "</ul>"
+    inner = f"<h1>Title</h1>{section('A', 4)}{listed}<p>Short.</p>{section('B', 4)}{section('C', 1)}"
+    links = "<ul>" + "".join(f"<li><a href=/{k}>Another page {k}</a>" for k in range(9)) + "</ul>"
+    wanted = ["Title"]
+    for name, size in (("A", 4), ("B", 4), ("C", 1)):
+        wanted += [name, *(block(name + str(k)).strip() for k in range(size))]
+        wanted += [*items, "Short."] if name == "A" else []
+    for open_tag, close_tag in (("<article>", "</article>"), ("<main>", "</main>"), ("<div>", "</div>"), ("", "")):
+        assert main_text(f"<body>{links}{open_tag}{inner}{close_tag}{links}</body>").split("\n") == wanted
+    body = "".join(f"<p>{block(name)}" for name in "AB")
+    assert main_text(f"<body>{links}<div><h1>Title</h1><div>{body}</div></div></body>").split("\n") == ["Title", *(block(name).strip() for name in "AB")]
