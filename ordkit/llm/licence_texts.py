@@ -17,6 +17,33 @@ following disclaimer.
 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
 following disclaimer in the documentation and/or other materials provided with the distribution."""
 
+#: The GNU licences: identifier, name, version, and what their notices call the work.
+GNU = [
+    ("GPL-1.0", "General", "1", ["program"]),
+    ("GPL-2.0", "General", "2", ["program"]),
+    ("GPL-3.0", "General", "3", ["program"]),
+    ("LGPL-2.0", "Library General", "2", ["library", "program"]),
+    ("LGPL-2.1", "Lesser General", "2.1", ["library", "program"]),
+    ("LGPL-3.0", "Lesser General", "3", ["library", "program"]),
+    ("AGPL-3.0", "Affero General", "3", ["program"]),
+]
+#: How notices name the version, after and before the publisher's name.
+PUBLISHED = "as published by the Free Software Foundation"
+GNU_VERSIONS = {
+    "or-later": [PUBLISHED + ", either version {} of the License, or (at your option) any later version"],
+    "only": [PUBLISHED + ", version {} of the License", "version {} " + PUBLISHED],
+}
+
+
+def gnu_notice(name: str, terms: str, work: str) -> str:
+    """The notice that a GNU licence asks for; all of them differ in a few words only."""
+    return f"""
+This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} Public
+License {terms}. This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even
+the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} Public License for more
+details."""
+
+
 #: (licence, text); the licences are named by their SPDX identifiers where they have one.
 TEMPLATES = [
     ("Apache-2.0", "under the Apache License, Version 2.0"),
@@ -70,10 +97,6 @@ the License. You may obtain a copy of the License at http://www.apache.org/licen
 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on
 an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
 specific language governing permissions and limitations under the License."""),
-    ("GPL-3.0-or-later", """
-This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
-License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later
-version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
-implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more
-details."""),
+    *((f"{licence}-{which}", gnu_notice(name, terms.format(version), work)) for licence, name, version, works in GNU
+      for which, wordings in GNU_VERSIONS.items() for terms in wordings for work in works),
 ]

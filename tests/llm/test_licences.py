@@ -62,3 +62,19 @@ def test_odd_rows_and_similar_notices(spark):
                      (None, ["all-rights-reserved"]), (7, []), (8, [])]
     assert scan_licences(docs.limit(0)).count() == 0
     assert scan_licences(docs, []).where("size(licences) > 0").count() == 0
+
+
+@pytest.mark.parametrize("licence, name, version, work", [
+    ("GPL-2.0", "General", "2", "program"), ("GPL-3.0", "General", "3", "program"), ("AGPL-3.0", "Affero General", "3", "program"),
+    ("LGPL-2.0", "Library General", "2", "library"), ("LGPL-2.1", "Lesser General", "2.1", "library"), ("LGPL-3.0", "Lesser General", "3", "program")])
+def test_gnu_notices_are_told_apart(licence, name, version, work):
+    rest = f"""This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
+        MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} Public License for more details."""
+    start = f"Foo, a tool.\nThis {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {name} Public License"
+    publisher = "as published by the Free Software Foundation"
+    texts = [f"{start} {publisher}; either version {version} of the License, or (at your option) any later version.\n{rest}",
+             f"{start} {publisher}; either version {version}, or (at your option) any later version.\n{rest}",
+             f"{start} {publisher}; version {version} of the License.\n{rest}", f"{start} {publisher}; version {version}.\n{rest}",
+             f"{start} version {version} {publisher}.\n{rest}"]
+    found = find_licences(pa.array(texts), compile_templates(TEMPLATES), 0.9)
+    assert [[f["licence"] for f in own] for own in found] == [[f"{licence}-or-later"]] * 2 + [[f"{licence}-only"]] * 3
