@@ -28,8 +28,8 @@ MARKUP = re.compile(
 )
 #: Elements without content.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements whose content is not markup; it is never article text.
-RAW = set("script style title textarea noscript iframe xmp template svg math object canvas".split())
+#: Elements whose content is not markup, or not shown as text (annotations repeat a formula in another notation).
+RAW = set("script style title textarea noscript iframe xmp template svg object canvas annotation annotation-xml".split())
 #: Elements that start and end a block of text.
 BLOCK = set(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -39,7 +39,8 @@ HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 #: Elements that hold menus, notices and controls.
 BOILERPLATE = set("nav footer aside form button select menu dialog fieldset label head".split())
 ROLES = set("navigation banner contentinfo complementary search dialog alert alertdialog form menu menubar toolbar".split())
-#: First words of class names and ids of menus, notices, adverts and reader comments.
+#: First words of class names and ids of blocks with menus, notices, adverts and reader comments. Inside a block, such
+#: names mean something else, as in highlighted code.
 NAMES = re.compile(
     r"(?:^|[\s\"'=])(?:ads?|advert\w*|adsense|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu|modal|nav\w*"
     r"|newsletter|notice|notification|pager|pagination|popup|promo\w*|recommend\w*|related|respond|share|sharing|sidebar|signup|site-header"
@@ -70,7 +71,7 @@ def _is_boilerplate(tag: str, attributes: str, stack: list[Node]) -> bool:
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "role" and value.lower() in ROLES):
             return True
-        if name in ("class", "id") and NAMES.search(value):
+        if tag in BLOCK and name in ("class", "id") and NAMES.search(value):
             return True
         if name == "style" and re.search(r"display\s*:\s*none", value, re.I):
             return True

@@ -224,3 +224,9 @@ def test_main_text_keeps_all_sections_headings_and_lists():
         assert main_text(f"<body>{links}{open_tag}{inner}{close_tag}{links}</body>").split("\n") == wanted
     body = "".join(f"<p>{block(name)}" for name in "AB")
     assert main_text(f"<body>{links}<div><h1>Title</h1><div>{body}</div></div></body>").split("\n") == ["Title", *(block(name).strip() for name in "AB")]
+
+
+def test_main_text_keeps_code_comments_and_formulas():
+    page = """<article><p>A loop adds them up, as in <math><semantics><msup><mi>x</mi><mn>2</mn></msup><annotation encoding="t">x^2</annotation></semantics></math>.</p>
+      <pre><code>total += x <span class="token comment"># one more</span></code></pre><div class="comments">Nice!</div></article>"""
+    assert main_text(page) == "A loop adds them up, as in x2.\ntotal += x # one more"
