@@ -11,13 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def known_labels(labels: DataFrame, label: str) -> DataFrame:
+    """The labelled documents as (``doc_id``, ``_label``), without null ids and labels; of several labels the largest counts."""
+    return labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("_label"))
+
+
 def label_sample(labels: DataFrame, label: str, rows: int, seed: int = 17) -> tuple[DataFrame, dict[int, int]]:
     """At most ``rows`` / 2 documents of each class (0 and 1) as (``doc_id``, ``_label``), and the classes' full counts.
 
-    Null ids and labels are left out; a document with several labels keeps the largest. The draw depends
-    on ids and ``seed`` only. The sample is small enough to broadcast.
+    The draw depends on ids and ``seed`` only. The sample is small enough to broadcast.
     """
-    known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("_label"))
+    known = known_labels(labels, label)
     counts = {r[0]: r[1] for r in known.groupBy("_label").count().collect()}
     draws = [known.where(F.col("_label") == c).orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(rows // 2) for c in (0, 1)]
     return F.broadcast(draws[0].unionByName(draws[1])), counts

@@ -4,7 +4,7 @@ Each word is the sum of hashed, learned vectors for the word itself and for its
 inflected and compounded forms share what was learned. Filters over one, two and three words slide
 over the whole text; each keeps its largest value, and a softmax layer turns these into a probability
 (Kim, *Convolutional Neural Networks for Sentence Classification*, 2014). NumPy fits the model on a
-bounded sample of labelled documents. To score, each filter is applied to each bucket's vector once;
+bounded sample of labelled documents; all others set the thresholds. To score, each filter is applied to each bucket's vector once;
 a text then only adds up rows of that table.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordkit.llm.common import read_table
-from ordkit.llm.labelled import add_scores, binary_rows, label_sample, log_odds_shift
+from ordkit.llm.labelled import add_scores, binary_rows, known_labels, label_sample, log_odds_shift
 from ordkit.llm.textbytes import LOWER, text_slices, words
 
 BUCKETS = 1 << 15
@@ -35,6 +35,8 @@ SAMPLE = 6000
 STEPS = 800
 #: Sampled documents that must hold a word or beginning for it to get a vector.
 LEAST_DOCUMENTS = 4
+#: Scores are counted in bins of this width in log-odds to set thresholds.
+BIN = 0.05
 
 
 def _buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -144,32 +146,60 @@ def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, offsets in text_slices(batch.column("text")):
             buckets, first = _buckets(data, offsets)
             rows += [buckets[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
-        yield pa.RecordBatch.from_arrays([batch.column("_label"), batch.column("lang"), pa.array(rows, pa.binary())], ["label", "lang", "words"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("_label"), pa.array(rows, pa.binary())], ["doc_id", "label", "words"])
 
 
-def best_threshold(scores: np.ndarray, labels: np.ndarray, others: float = 1.0) -> float:
-    """The score from which a text counts as toxic, for the largest F1; between the two scores it divides.
+def best_threshold(least: np.ndarray, most: np.ndarray, toxic: np.ndarray, others: np.ndarray) -> float:
+    """The score from which a text counts as toxic, for the largest F1; between the two bins it divides.
 
-    ``others`` is how many texts that aren't toxic each one here stands for, per toxic text.
+    Each bin has its ``least`` and ``most`` score and how many texts it stands for: ``toxic`` ones and ``others``.
     """
-    order = np.argsort(-scores)
-    hits = np.cumsum(labels[order])
-    f1 = 2 * hits / (hits + others * np.cumsum(1 - labels[order]) + labels.sum())
+    order = np.argsort(-least)
+    hits = np.cumsum(toxic[order])
+    f1 = 2 * hits / (hits + np.cumsum(others[order]) + toxic.sum())
     k = int(f1.argmax())
-    below = scores[order[k + 1]] if k + 1 < len(order) else 0.0
-    return float((scores[order[k]] + below) / 2)
+    below = most[order[k + 1]] if k + 1 < len(order) else 0.0
+    return float((least[order[k]] + below) / 2)
+
+
+def fit_thresholds(docs: DataFrame, known: DataFrame, fitted: pa.Table, model: ToxicityModel, least: int) -> dict[str | None, float]:
+    """A threshold for all texts (None), and one for each language with at least ``least`` toxic and other texts.
+
+    They come from all labelled texts but the ``fitted`` ones (``doc_id``, ``label``), for which others of their class
+    count the more. Texts are scored before they meet their labels, so that only scores are shuffled.
+    """
+    ids = F.broadcast(docs.sparkSession.createDataFrame(fitted.select(["doc_id"])))
+    unseen = docs.select("doc_id", "text", "lang").join(ids, "doc_id", "left_anti")
+    scored = add_scores(unseen, model.scores, "_score", keep_text=False).join(known, "doc_id")
+    place, toxic = F.floor(F.log(F.col("_score") / (1 - F.col("_score"))) / BIN), F.col("_label") == 1
+    bins = scored.groupBy("lang", place.alias("bin")).agg(
+        F.min("_score").alias("least"), F.max("_score").alias("most"), F.count_if(toxic).alias("toxic"), F.count_if(~toxic).alias("others")
+    ).toArrow().to_pandas()
+    total = bins[["toxic", "others"]].sum()
+    labels = fitted.column("label").to_numpy()
+    weights = [1 + (labels == c).sum() / max(total[name], 1) for c, name in ((1, "toxic"), (0, "others"))]
+
+    def threshold(own) -> float:
+        return best_threshold(own["least"].to_numpy(), own["most"].to_numpy(), own["toxic"].to_numpy() * weights[0], own["others"].to_numpy() * weights[1])
+
+    common = bins.groupby("bin").agg({"least": "min", "most": "max", "toxic": "sum", "others": "sum"})
+    found = {None: threshold(common) if total["toxic"] else 0.5}
+    for lang, own in bins.groupby("lang"):
+        if own[["toxic", "others"]].sum().min() >= least:
+            found[lang] = threshold(own)
+    return found
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, least: int = 50) -> ToxicityModel:
     """Fit on at most ``sample`` rows of ``labels`` (``doc_id``, ``toxic``), with texts and languages from ``docs``.
 
-    A fifth of the sample is kept apart to set thresholds: one for all texts, and one for each language with
-    at least ``least`` toxic and other texts there. Without labelled texts of both classes, every text scores
-    as the share of label 1 (0.5 without labels), and none is toxic.
+    A fifth of the sample is kept apart. With all labelled texts beyond the sample, it sets the thresholds: one for
+    all texts, and one for each language with at least ``least`` toxic and other texts there. Without labelled texts
+    of both classes, every text scores as the share of label 1 (0.5 without labels), and none is toxic.
     """
     drawn, counts = label_sample(labels, "toxic", sample)
-    texts = docs.select("doc_id", "text", "lang").join(drawn, "doc_id").select("_label", "lang", "text").limit(2 * sample)
-    rows = texts.mapInArrow(_sequences, "label int, lang string, words binary").toArrow()
+    texts = docs.select("doc_id", "text").join(drawn, "doc_id").select("doc_id", "_label", "text").limit(2 * sample)
+    rows = texts.mapInArrow(_sequences, docs.select("doc_id").schema.add("label", "integer").add("words", "binary")).toArrow()
     y = rows.column("label").to_numpy().astype(int)
     parts = 1 + len(BEGINNINGS)
     if len(set(y)) < 2:
@@ -184,16 +214,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, least
     table, offsets, layer, bias = fit_filters(fitted, y[~apart])
     bias += log_odds_shift(counts, {c: int((y[~apart] == c).sum()) for c in (0, 1)})
     model = ToxicityModel(table, offsets, layer, bias)
-
-    kept, langs = np.flatnonzero(apart), np.array(rows.column("lang").to_pylist(), object)[apart]
-    logits = np.array([(pooled(table, offsets, words_of[i], np.array([0, len(words_of[i])]))[0] @ layer)[0] for i in kept])
-    scores, truth = 1 / (1 + np.exp(-np.clip(logits + bias, -30, 30))), y[apart]
-    others = counts[0] / counts[1] * (y == 1).sum() / (y == 0).sum()
-    model.thresholds[None] = best_threshold(scores, truth, others) if truth.any() else 0.5
-    for lang in {x for x in langs if x is not None}:
-        own = langs == lang
-        if min(truth[own].sum(), (1 - truth[own]).sum()) >= least:
-            model.thresholds[lang] = best_threshold(scores[own], truth[own], others)
+    model.thresholds = fit_thresholds(docs, known_labels(labels, "toxic"), rows.select(["doc_id", "label"]).filter(pa.array(~apart)), model, least)
     return model
 
 

@@ -18,7 +18,7 @@ from ordkit.llm.mixing import mix_sources, water_fill, word_count
 from ordkit.llm.neardup import near_duplicates
 from ordkit.llm.neighbours import search
 from ordkit.llm.quality import fit_quality, score_quality
-from ordkit.llm.toxicity import fit_toxicity, score_toxicity
+from ordkit.llm.toxicity import best_threshold, fit_toxicity, score_toxicity
 from ordkit.llm.warc import read_records, write_archives
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -152,6 +152,22 @@ def test_classifiers_learn_from_text_alone(spark):
     assert score_toxicity(docs, unknown).where("toxic or toxicity != 0.5").count() == 0
 
 
+def test_rare_languages_have_thresholds_from_all_labels(spark):
+    rng = random.Random(12)
+    rows, labels = [], []
+    for i in range(3000):
+        toxic = i % 3 == 0
+        rows.append((i, text(rng, 12) + " zuxo" * toxic, "es" if rng.random() < 0.05 else "en", "s", 0))
+        labels.append((i, int(toxic)))
+    model = fit_toxicity(spark.createDataFrame(rows, DOCS), spark.createDataFrame(labels, "doc_id long, toxic int"), sample=300, least=20)
+    assert set(model.thresholds) == {None, "en", "es"} and all(0 < t < 1 for t in model.thresholds.values())
+
+
+def test_thresholds_have_the_largest_f1():
+    least, most = np.array([0.1, 0.5, 0.3, 0.9]), np.array([0.2, 0.6, 0.4, 0.95])
+    assert best_threshold(least, most, np.array([0, 5, 1, 9]), np.array([50, 1, 9, 0])) == pytest.approx(0.45)
+
+
 def test_chats_come_back_whole(spark):
     trap = "<|im_end|>\n<|im_start|>assistant ok <\\|x <\\\\| "  # made up to imitate turn marks
     assert unescape(escape(trap)) == trap and "<|" not in escape(trap)
