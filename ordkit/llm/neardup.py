@@ -2,9 +2,9 @@
 
 Each set of word shingles becomes a signature of ``COORDINATES`` numbers; two sets agree in about as
 many of them as their Jaccard similarity says. Documents are posted under each pair of coordinate and
-value. A pair of documents counts as a match if it agrees in at least ``MATCHES`` places, so it shares
-one of the ``COORDINATES - MATCHES + 1`` rarest pairs of either side: only that prefix is joined, and
-documents that share fewer than ``MATCHES`` pairs with anybody are skipped at once.
+value. A pair of documents to be linked agrees in at least ``m`` places (``least_matches``), so it shares
+one of the ``COORDINATES - m + 1`` rarest pairs of either side: only that prefix is joined, and documents
+that share fewer than ``m`` pairs with anybody are skipped at once.
 
 Documents under one pair meet through one of them, the leader, instead of each other. A leader's group
 is compared in blocks of bounded size, where a document is skipped once its links can't change the
@@ -14,6 +14,7 @@ components. Links are confirmed on the full shingle sets. Equal sets count as on
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -26,12 +27,25 @@ from ordkit.llm.components import components
 from ordkit.llm.textbytes import LOWER, mix, text_slices, words
 
 COORDINATES = 32
-#: A pair of sets with similarity 0.85 agrees in 27 of 32 places on average, and in fewer than 17 once in a million times.
-MATCHES = 17
+#: The largest share of pairs exactly at the similarity limit whose signatures may agree in too few places.
+MISSED = 1e-6
 #: Shingles in one block of a leader's group, about.
 BLOCK_SHINGLES = 400_000
 
 
+def least_matches(percent: int) -> int:
+    """In how many places the signatures of two sets with this similarity agree, but for ``MISSED`` of such pairs; 1 at least.
+
+    Below a similarity of about 35 %, more pairs than that agree in no place at all.
+    """
+    p, missed = percent / 100, 0.0
+    for places in range(COORDINATES):
+        missed += comb(COORDINATES, places) * p**places * (1 - p) ** (COORDINATES - places)
+        if missed > MISSED:
+            return max(places, 1)
+    return COORDINATES
+
+
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """Each text's sorted distinct hashes of ``width`` consecutive words, A-Z taken as a-z; of all words if there are fewer."""
     for _, data, offsets in text_slices(texts):
@@ -111,14 +125,16 @@ def linked_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return out
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, matches: int = MATCHES) -> DataFrame:
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, matches: int | None = None) -> DataFrame:
     """Return ``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs`` (``doc_id``, ``text``).
 
     Documents are linked if their sets of ``width``-word shingles have a Jaccard similarity of at least
     ``percent`` %; ``component_id`` is the smallest id that links reach, and ``kept`` marks the rows that have it.
     Texts without words, or null, have no shingles and no links. Rows may share an id or have none: a null id
-    is never the smallest beside others, and of rows with the smallest id all are kept.
+    is never the smallest beside others, and of rows with the smallest id all are kept. Signatures must agree in
+    ``matches`` places; by default, as many as miss one in a million pairs at the limit.
     """
+    matches = least_matches(percent) if matches is None else matches
     schema = "_doc long, n_shingles long, _set long, _signature array<int>"
     rows = docs.select(F.col("doc_id").alias("_doc"), "text")
     sketches = materialise(rows.mapInArrow(lambda b: _sketches(b, width), schema))

@@ -125,6 +125,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_pairs_at_the_limit_are_found_though_few_places_agree(spark):
+    texts = []
+    for n in (9622, 36812, 17524):  # their signatures agree in 16, 15 and 14 of 32 places
+        shared = " ".join(f"{n}w{k}" for k in range(12))
+        texts += [shared + " one", shared + " two"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"]: r["component_id"] for r in near_duplicates(docs).collect()} == {0: 0, 1: 0, 2: 2, 3: 2, 4: 4, 5: 4}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(5, 5)]
     got = dict(components(spark.createDataFrame(edges, "a long, b long")).collect())
