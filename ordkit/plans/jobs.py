@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from . import curate, matrices, text
+from . import curate, matrices, monitoring, text
 from ..sources.tables import read_table
 
 
@@ -58,6 +58,15 @@ def run_file_running_totals(spark: SparkSession, root: str, out: str) -> dict[st
     return paths
 
 
+def run_series_outlier_quarantine(spark: SparkSession, root: str, out: str, limit: float = 5.0) -> dict[str, str]:
+    """The outliers of each series, and its other finite readings as the cleaned series."""
+    judged = monitoring.judged_readings(spark, root, limit).checkpoint()
+    paths = {"quarantine": _out(out, "outliers"), "cleaned": _out(out, "cleaned_series")}
+    judged.where("outlier").drop("outlier").write.parquet(paths["quarantine"])
+    judged.where("not outlier").select("series_id", "pos", "reading").write.parquet(paths["cleaned"])
+    return paths
+
+
 def run_matrix_request_products(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     """Product cells per request, and every request that could not run with its reason."""
     paths = {"products": _out(out, "products"), "rejected": _out(out, "rejected_requests")}

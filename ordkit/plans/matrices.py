@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..operators.matrix import (
     gram, matmul, matrix_add, matrix_hadamard, matrix_subtract, next_power_of_two,
 )
+from ..operators.regression import label_weights
 from ..operators.scan import ordered_scan
 from ..operators.strassen import strassen_square
 from ..session import ensure_checkpoint_dir
@@ -371,6 +372,12 @@ def embedding_cross_products(spark: SparkSession, root: str) -> DataFrame:
     return g.where(F.col("value") != 0)
 
 
+def embedding_label_weights(spark: SparkSession, root: str) -> DataFrame:
+    """A linear model that tells the labels of embeddings apart: one weight per label and dimension."""
+    ensure_checkpoint_dir(spark)
+    return label_weights(read_table(spark, root, "embeddings"), dim=64)
+
+
 def _largest_singular(pdf: pd.DataFrame) -> pd.DataFrame:
     mid = pdf[M].iloc[0]
     size = int(max(pdf["a"].max(), pdf["b"].max())) + 1

@@ -9,7 +9,7 @@ import pandas as pd
 
 TABLES = [
     "series", "series_points", "text_files", "text_lines", "matrices", "matrix_cells", "rank_requests",
-    "matrix_requests", "orders", "events", "embeddings", "lineitem", "supplier", "part",
+    "matrix_requests", "tile_deliveries", "orders", "events", "embeddings", "lineitem", "supplier", "part",
 ]
 
 
