@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.ordering import number_key
-from .scan import BUCKET, in_buckets, ordered_scan
+from .scan import ordered_scan
 
 KEY = "_order_key"
+#: Most values that a selection sorts at the end.
+BAND_ROWS = 200_000
 
 
 def _key(df: DataFrame, value: str):
@@ -67,16 +69,15 @@ def count_smaller(probes: DataFrame, seq: DataFrame, probe: str = "probe", value
                   buckets: int | None = None) -> DataFrame:
     """For each probe, the number of non-null values of ``seq`` strictly below it (its lower bound).
 
-    Probes and values are merged into one order, probes before equal values, and a
-    running count of values is read at each probe: no theta join is needed.
+    Equal values are counted first, so that a common one is a single row. Probes and values are
+    merged into one order, probes before equal values, and a running count of values is
+    read at each probe: no theta join is needed.
     """
-    vals = seq.where(F.col(value).isNotNull()).select(
-        *by, _key(seq, value).alias(KEY), F.lit(1).alias("_tag"), F.lit(None).cast("long").alias("_pid"),
-        F.lit(1).alias("_one"),
-    )
+    counts = seq.where(F.col(value).isNotNull()).groupBy(*by, _key(seq, value).alias(KEY)).agg(F.count(F.lit(1)).alias("_one"))
+    vals = counts.select(*by, KEY, F.lit(1).alias("_tag"), F.lit(None).cast("long").alias("_pid"), "_one")
     prb = probes.where(F.col(probe).isNotNull()).select(
         *by, _key(probes, probe).alias(KEY), F.lit(0).alias("_tag"), F.col(probe_id).cast("long").alias("_pid"),
-        F.lit(0).alias("_one"),
+        F.lit(0).cast("long").alias("_one"),
     )
     scanned = ordered_scan(vals.unionByName(prb), [KEY, "_tag", "_pid"], by, {"_seen": "_one"},
                            index=None, buckets=buckets)
@@ -85,22 +86,27 @@ def count_smaller(probes: DataFrame, seq: DataFrame, probe: str = "probe", value
     )
 
 
-def select_kth(seq: DataFrame, k: int, value: str = "value", tiebreak: Sequence[str] = (),
-               buckets: int | None = None) -> DataFrame:
+def select_kth(seq: DataFrame, k: int, value: str = "value", band_rows: int = BAND_ROWS) -> DataFrame:
     """Exact k-th smallest non-null value (1-based, duplicates counting) as a one-row DataFrame.
 
-    The values are cut into ordered buckets; the counts (one row per bucket) show which
-    one holds rank k, and only that bucket is sorted. Equal values stay together unless
-    ``tiebreak`` columns tell them apart.
+    ``value`` holds numbers, dates or times. Approximate quantiles give two pivots close to rank k, and exact
+    counts tell on which side of them, or between them, that rank lies. This narrows the values by a factor of some hundreds,
+    and is repeated until at most ``band_rows`` are left to be sorted. No rows are shuffled or written, but ``seq`` is
+    read in each pass.
     """
-    order = [KEY, *tiebreak]
-    keyed = in_buckets(seq.where(F.col(value).isNotNull()).select(_key(seq, value).alias(KEY), *tiebreak), order, buckets)
-    seen, target = 0, None
-    for bucket, count in keyed.groupBy(BUCKET).count().orderBy(BUCKET).collect():
-        if target is None and seen < k <= seen + count:
-            target, inner = bucket, k - seen
-        seen += count
-    if target is None:
-        raise ValueError(f"k must lie in 1..{seen}, got {k}")
-    inside = keyed.where(F.col(BUCKET) == target)
-    return inside.orderBy(*order).offset(inner - 1).limit(1).select(F.col(KEY).alias(value))
+    band, key = seq.where(F.col(value).isNotNull()).select(_key(seq, value).alias(KEY)), F.col(KEY)
+    steps, before = 1000, None
+    cuts = F.percentile_approx(key, [i / steps for i in range(steps + 1)], 10 * steps)
+    n = band.count()
+    if not 1 <= k <= n:
+        raise ValueError(f"k must lie in 1..{n}, got {k}")
+    while n > band_rows and n != before:  # longs that differ only beyond the precision of a double may not be narrowed
+        found, at = band.agg(cuts).first()[0], int((k - 1) / n * steps)
+        low, high = (F.lit(v).cast(band.schema[KEY].dataType) for v in (found[max(at - 1, 0)], found[min(at + 2, steps)]))
+        ends = band.agg(*[F.count_if(c) for c in (key < low, key <= low, key < high, key <= high)]).first()
+        part = next((i for i, end in enumerate(ends) if k <= end), 4)
+        if part in (1, 3):
+            return seq.sparkSession.range(1).select((low if part == 1 else high).alias(value))
+        band = band.where({0: key < low, 2: (key > low) & (key < high), 4: key > high}[part])
+        k, before, n = k - (ends[part - 1] if part else 0), n, (*ends, n)[part] - (ends[part - 1] if part else 0)
+    return band.orderBy(KEY).offset(k - 1).limit(1).select(key.alias(value))

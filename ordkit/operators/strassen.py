@@ -124,15 +124,17 @@ def strassen_square(a: DataFrame, b: DataFrame, size: DataFrame, levels, by: Seq
     """Product of square power-of-two matrices by levels of seven products.
 
     ``size`` holds ``(by..., size)``, the common side of each pair, and optionally a
-    ``levels`` column; otherwise ``levels`` (an int) applies to all pairs. Levels must not
-    exceed log2 of the pair's size. Every pair shares one plan whatever its level count.
+    ``levels`` column; otherwise ``levels`` (an int) applies to all pairs. A pair that is halved
+    down to single cells earlier takes as many levels as its size allows. Every pair shares
+    one plan whatever its level count.
     """
     spark = a.sparkSession
-    if "levels" in size.columns:
-        sized = size.select(*by, F.col("size").cast("long").alias("_size"), F.col("levels").cast("int").alias("_levels"))
+    asked = F.col("levels").cast("int") if "levels" in size.columns else F.lit(int(levels))
+    halvings = F.length(F.bin(F.col("size").cast("long"))) - 1
+    sized = size.select(*by, F.col("size").cast("long").alias("_size"), F.least(asked, halvings).alias("_levels"))
+    if "levels" in size.columns or int(levels) > STEP:
         top = max_levels if max_levels is not None else (sized.agg(F.max("_levels")).first()[0] or 0)
     else:
-        sized = size.select(*by, F.col("size").cast("long").alias("_size"), F.lit(int(levels)).alias("_levels"))
         top = int(levels)
 
     def start(m):

@@ -98,7 +98,7 @@ def compact_query(spark: SparkSession, root: str) -> DataFrame:
 
 def _median(seq: DataFrame) -> DataFrame:
     n = seq.where(F.col("value").isNotNull()).count()
-    return select_kth(seq, (n + 1) // 2, "value", tiebreak=["idx"])
+    return select_kth(seq, (n + 1) // 2, "value")
 
 
 def pivot_partition_query(spark: SparkSession, root: str) -> DataFrame:
@@ -208,9 +208,11 @@ def matrix_assemble_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def matrix_pad_query(spark: SparkSession, root: str) -> DataFrame:
-    """The embedding matrix zero-filled to its power-of-two square."""
-    x = embedding_cells(spark, root)
-    return _as_long(mx.matrix_pad(x.withColumn("value", F.col("value").cast("double")), mx.matrix_shape(x)))
+    """The sums of embedding elements by label, a few rows of 64 cells, zero-filled to a power-of-two square."""
+    labels = read_table(spark, root, "embeddings").select(F.col("vec_id").alias("i"), F.col("label").cast("long").alias("label"))
+    cells = embedding_cells(spark, root).join(labels, "i").where("label >= 0")
+    sums = cells.groupBy(F.col("label").alias("i"), "j").agg(F.sum("value").alias("value"))
+    return _as_long(mx.matrix_pad(sums, mx.matrix_shape(sums)))
 
 
 def matmul_query(spark: SparkSession, root: str) -> DataFrame:
@@ -280,9 +282,11 @@ SQL = {
     "matrix_assemble": _FIX + """SELECT i, j, value FROM cells UNION ALL SELECT i, j + 64, value FROM rev
         UNION ALL SELECT i + (SELECT max(i) + 1 FROM cells), j, value FROM rev
         UNION ALL SELECT i + (SELECT max(i) + 1 FROM cells), j + 64, value FROM cells""",
-    "matrix_pad": _FIX + """, side AS (SELECT CAST(2 ** ceil(log2(greatest(max(i) + 1, max(j) + 1))) AS BIGINT) AS p FROM cells)
+    "matrix_pad": _FIX + """,
+        sums AS (SELECT label AS i, j, sum(value) AS value FROM cells JOIN embeddings ON vec_id = i WHERE label >= 0 GROUP BY 1, 2),
+        side AS (SELECT CAST(2 ** ceil(log2(greatest(max(i) + 1, max(j) + 1))) AS BIGINT) AS p FROM sums)
         SELECT r.i, c.j, coalesce(x.value, 0)::BIGINT AS value
-        FROM side, range(side.p) r(i), range(side.p) c(j) LEFT JOIN cells x ON x.i = r.i AND x.j = c.j""",
+        FROM side, range(side.p) r(i), range(side.p) c(j) LEFT JOIN sums x ON x.i = r.i AND x.j = c.j""",
     "matmul": _FIX + """SELECT a.j AS i, b.j AS j, sum(a.value * b.value)::BIGINT AS value
         FROM cells a JOIN cells b USING (i) GROUP BY 1, 2""",
     "strassen_square": _FIX + """SELECT a.i, b.j, sum(a.value * b.value)::BIGINT AS value

@@ -17,6 +17,7 @@ from ..functions.ordering import number_key
 from ..operators.order import count_smaller, merge_sorted, select_kth, sort_distinct, sort_sequence
 from ..operators.scan import ordered_scan
 from ..operators.sequence import pair_sums, pivot_partition
+from ..session import ensure_checkpoint_dir
 from ..sources.tables import read_table
 from .points import clean_source, load_current
 
@@ -128,10 +129,11 @@ def kth_smallest_answers(spark: SparkSession, root: str) -> DataFrame:
 
 def global_kth_reading(spark: SparkSession, root: str, k: int | None = None) -> DataFrame:
     """The exact k-th smallest current reading over all series (default: the lower median)."""
-    vals = readings(spark, root).select(S, "pos", "reading")
+    ensure_checkpoint_dir(spark)
+    vals = readings(spark, root).select("reading").checkpoint()  # read several times below
     n = vals.count()
     kk = math.ceil(n / 2) if k is None else int(k)
-    picked = select_kth(vals, kk, "reading", tiebreak=[S, "pos"])
+    picked = select_kth(vals, kk, "reading")
     return picked.select(F.lit(kk).cast("long").alias("k"), F.lit(n).cast("long").alias("n"), "reading")
 
 

@@ -55,13 +55,11 @@ def order_date_positions(spark: SparkSession, root: str) -> DataFrame:
 
 def order_price_median(spark: SparkSession, root: str) -> DataFrame:
     """Exact lower median of o_totalprice: the ceil(N/2)-th smallest non-null price."""
-    prices = read_table(spark, root, "orders").select("o_orderkey", "o_totalprice").where(
-        F.col("o_totalprice").isNotNull()
-    )
+    prices = read_table(spark, root, "orders").select("o_totalprice").where(F.col("o_totalprice").isNotNull())
     n = prices.count()
     if n == 0:
         return spark.range(1).select(F.lit(0).cast("long").alias("n"), F.lit(None).cast("double").alias("lower_median"))
-    picked = select_kth(prices, (n + 1) // 2, "o_totalprice", tiebreak=["o_orderkey"])
+    picked = select_kth(prices, (n + 1) // 2, "o_totalprice")
     return picked.select(F.lit(n).cast("long").alias("n"), F.col("o_totalprice").alias("lower_median"))
 
 

@@ -50,16 +50,31 @@ def test_empty_sequence(spark):
     assert sequence_length(empty).first()["n"] == 0
 
 
-@pytest.mark.parametrize("buckets", [None, 1])
-def test_select_kth_counts_duplicates(spark, buckets):
+@pytest.mark.parametrize("band_rows", [100, 1])
+def test_select_kth_counts_duplicates(spark, band_rows):
     s = seq(spark, [2.0, 2.0, 3.0], "double")
-    got = [select_kth(s, k, buckets=buckets).first()["value"] for k in (1, 2, 3)]
+    got = [select_kth(s, k, band_rows=band_rows).first()["value"] for k in (1, 2, 3)]
     assert got == [2.0, 2.0, 3.0]
     for bad in (0, 4):
         with pytest.raises(ValueError):
             select_kth(s, bad)
 
 
+def test_select_kth_narrows_to_every_rank(spark):
+    values = [7.5] * 900 + [float("nan"), float("inf"), float("-inf"), -0.0, None] + [i / 3 for i in range(95)]
+    ordered = sorted((v for v in values if v is not None), key=lambda v: (v != v, v))
+    s = seq(spark, values, "double").repartition(3).cache()
+    for k in (1, 2, 3, 20, 24, 25, 500, 923, 924, 925, 990, 997, 998, 999):
+        got = select_kth(s, k, band_rows=5).first()["value"]
+        assert got == ordered[k - 1] or (got != got and k == 999), k
+
+
+def test_select_kth_of_longs_beyond_doubles(spark):
+    big = 2**62
+    s = seq(spark, [big + i for i in range(50)])
+    assert [select_kth(s, k, band_rows=3).first()["value"] - big for k in (1, 26, 50)] == [0, 25, 49]
+
+
 def test_sorts_keep_or_drop_duplicates(spark):
     s = seq(spark, [3.0, 2.0, 2.0], "double")
     out = sort_sequence(s)
@@ -90,6 +105,19 @@ def test_count_smaller_lower_bound(spark, buckets):
     assert col(got, "n_smaller", "probe_id") == [0, 1, 3, 4]
 
 
+def test_count_smaller_scans_a_common_value_once(spark, monkeypatch):
+    scanned = []
+
+    def scan(df, *args, **kwargs):
+        scanned.append(df.count())
+        return ordered_scan(df, *args, **kwargs)
+
+    monkeypatch.setattr("ordkit.operators.order.ordered_scan", scan)
+    probes = spark.createDataFrame([(0, 3.0), (1, 4.0)], "probe_id long, probe double")
+    got = count_smaller(probes, seq(spark, [3.0] * 900 + [1.0] * 50 + [5.0] * 50, "double"))
+    assert col(got, "n_smaller", "probe_id") == [50, 950] and scanned == [5]
+
+
 def test_sequence_helpers(spark):
     s = seq(spark, [10, 11, 12, 13, 14])
     assert col(slice_sequence(s, 1, 4), "value") == [11, 12, 13]
@@ -168,6 +196,13 @@ def test_products_small(spark):
     assert kinds["i"] == "bigint" and kinds["j"] == "bigint"
 
 
+def test_small_matrices_take_fewer_levels(spark):
+    a, b = cells(spark, [[1, 2], [3, 4]]), cells(spark, [[5, 6], [7, 8]])
+    side = spark.createDataFrame([(2,)], "size long")
+    assert dense(strassen_square(a, b, side, 5), (2, 2)).tolist() == [[19, 22], [43, 50]]
+    assert dense(strassen_square(a, b, side.withColumn("levels", F.lit(2)), None), (2, 2)).tolist() == [[19, 22], [43, 50]]
+
+
 def test_sparse_sum_keeps_one_sided_cells(spark):
     a = spark.createDataFrame([(0, 0, 1.0)], "i long, j long, value double")
     b = spark.createDataFrame([(1, 1, 2.0)], "i long, j long, value double")
