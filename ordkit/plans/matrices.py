@@ -314,6 +314,21 @@ def matrix_summed_area(spark: SparkSession, root: str) -> DataFrame:
     return cols.select(M, "i", "j", F.col("_area").alias("value"))
 
 
+def export_matrix_text(spark: SparkSession, root: str) -> DataFrame:
+    """Every available matrix as lines of text, one per row, that the matrix readers accept; missing cells are zeros.
+
+    ``write_files`` makes one file per matrix of them.
+    """
+    cells, shapes = operands(spark, root)
+    sized = shapes.where("available and n_rows > 0 and n_cols > 0").select(M, "n_rows", "n_cols")
+    rows = sized.select(M, "n_cols", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_rows") - 1)).alias("line_no"))
+    held = cells.join(sized, M).where("i < n_rows and j < n_cols").groupBy(M, F.col("i").alias("line_no")).agg(
+        F.map_from_entries(F.collect_list(F.struct("j", "value"))).alias("_row"))
+    columns = F.sequence(F.lit(0).cast("long"), F.col("n_cols") - 1)
+    numbers = F.transform(columns, lambda j: F.coalesce(F.col("_row")[j], F.lit(0.0)).cast("string"))
+    return rows.join(held, [M, "line_no"], "left").select(M, "line_no", F.array_join(numbers, " ").alias("text"))
+
+
 def _whole(values: DataFrame) -> DataFrame:
     return values.groupBy(M).agg(F.bool_and(F.col("value") == F.floor("value")).alias("_whole"))
 

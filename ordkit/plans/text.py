@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.parse import float_value, int_value, split_space, strip_space, token_problem
 from ..operators.scan import ordered_scan
 from ..sources.tables import read_table
-from ..sources.textio import read_lines, write_sequence
+from ..sources.textio import file_number, read_lines, write_sequence
 
 LINE_KEY = ["file_id", "line_no"]
 
@@ -173,32 +173,24 @@ def concat_file_running_totals(spark: SparkSession, root: str) -> DataFrame:
     return out.select("series_id", "idx", "file_id", "line_no", "value", F.col("total").cast("long").alias("total"))
 
 
-def sequences_from_folder(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
-    """Parse a folder of sequence files laid out as ``file_id=<id>/`` sub-folders.
+def sequence_folder_lines(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
+    """The lines of a folder of sequence files, each named by its ``file_id``, for ``parse_sequences`` and ``sequence_rejects``.
 
-    File and line order come from the files alone; ``files`` (the catalog) supplies each
-    file's value kind. The result has the columns of ``load_text_sequences``.
+    File and line order come from the files alone; ``files`` (the catalog) supplies each file's value kind.
     """
-    lines = read_lines(spark, folder).select(F.col("file_id").cast("long"), "line_no", "text")
+    lines = read_lines(spark, folder).select(file_number(F.col("file")).alias("file_id"), "line_no", "text")
     cat = files.where(F.col("kind") == "sequence").select("file_id", "kind", "value_kind", "series_id", "chunk_no",
                                                            "matrix_id")
-    return parse_sequences(lines.join(cat, on="file_id", how="inner"))
-
-
-def sequence_folder_rejects(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
-    """The quarantine of a sequence folder read: rejected lines with their reasons."""
-    lines = read_lines(spark, folder).select(F.col("file_id").cast("long"), "line_no", "text")
-    cat = files.where(F.col("kind") == "sequence").select("file_id", "kind", "value_kind")
-    return sequence_rejects(lines.join(cat, on="file_id", how="inner"))
+    return lines.join(cat, on="file_id", how="inner")
 
 
 def matrices_from_folder(spark: SparkSession, folder: str, files: DataFrame, shapes: DataFrame) -> DataFrame:
-    """Parse a folder of matrix files laid out as ``matrix_id=<id>/`` sub-folders into cells.
+    """Parse a folder of matrix files, each named by its ``matrix_id``, into cells.
 
     Row numbers come from the files alone; files with a bad or ragged row are rejected
     whole, as in ``load_text_matrices``.
     """
-    lines = read_lines(spark, folder).select(F.col("matrix_id").cast("long"), "line_no", "text")
+    lines = read_lines(spark, folder).select(file_number(F.col("file")).alias("matrix_id"), "line_no", "text")
     cat = files.where(F.col("kind") == "matrix").select("file_id", "kind", "value_kind", "matrix_id")
     return parse_matrices(lines.join(cat, on="matrix_id", how="inner"), shapes)
 

@@ -8,7 +8,12 @@ the session's checkpoint folder before positions are derived with the ordered sc
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.parse import float_value, int_value, split_space, strip_space, token_problem
@@ -110,3 +115,41 @@ def write_sequence(seq: DataFrame, path: str, value: str = "value", idx: str = "
         out.select(by, text).write.mode(mode).partitionBy(by).text(path)
     else:
         out.select(text).write.mode(mode).text(path)
+
+
+def write_files(lines: DataFrame, folder: str, key: str, order: str = "line_no", text: str = "text") -> int:
+    """Write one text file per value of ``key``, named by it, with its lines in ``order``; returns the number of files.
+
+    Spark's own writers choose their file names, so tasks write through Arrow's file systems here, line by line. A
+    file appears under its name once it is complete: a repeated task replaces it with the same lines, and so does a
+    later run. ``folder`` must be reachable under this address from all machines.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = fs.FileSystem.from_uri(folder)
+        store.create_dir(root, recursive=True)
+        name = out = None
+        part, done = f"{root}/_{uuid.uuid4().hex}", 0
+
+        def finish() -> int:
+            if out is None:
+                return 0
+            out.close()
+            store.move(part, f"{root}/{name}")
+            return 1
+
+        for batch in batches:
+            for key_value, line in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if out is None or key_value != name:
+                    done += finish()
+                    name, out = key_value, store.open_output_stream(part, compression=None)
+                out.write((line or "").encode() + b"\n")
+        yield pa.RecordBatch.from_arrays([pa.array([done + finish()], pa.int64())], ["files"])
+
+    ordered = lines.repartition(key).sortWithinPartitions(key, order).select(F.col(key).cast("string"), text)
+    return ordered.mapInArrow(write, "files long").agg(F.sum("files")).first()[0] or 0
+
+
+def file_number(file: Column) -> Column:
+    """The number that a file is named by, without any ending."""
+    return F.regexp_extract(file, r"(-?\d+)(\.\w+)*$", 1).cast("long")
