@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 #: How the byte-level vocabulary splits texts before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 START, END = "<|im_start|>", "<|im_end|>"
-#: Longer texts are encoded part by part, which keeps the encoder's time in proportion.
-PART_CHARS = 20_000
 
 
 def escape(text: str) -> str:
@@ -44,10 +42,6 @@ def load_encoder(path: str) -> tuple[tiktoken.Encoding, int]:
     return tiktoken.Encoding("chat", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), max(ranks.values()) + 1
 
 
-def _encode(encoder: tiktoken.Encoding, text: str) -> list[int]:
-    return [t for k in range(0, len(text), PART_CHARS) for t in encoder.encode_ordinary(text[k : k + PART_CHARS])]
-
-
 def format_chats(turns: DataFrame, vocabulary: str, learned: str = "assistant") -> DataFrame:
     """One row per turn: ``conv_id``, ``turn``, ``position`` in the conversation's tokens, ``input_ids`` and ``loss_mask``.
 
@@ -64,7 +58,7 @@ def format_chats(turns: DataFrame, vocabulary: str, learned: str = "assistant")
         for batch in batches:
             ids, masks = [], []
             for role, text in zip(batch.column("role").to_pylist(), batch.column("text").to_pylist()):
-                segments = [[start], _encode(encoder, escape(role or "")), line, _encode(encoder, escape(text or "")), [start + 1], line]
+                segments = [[start], encoder.encode_ordinary(escape(role or "")), line, encoder.encode_ordinary(escape(text or "")), [start + 1], line]
                 ends = np.cumsum([len(s) for s in segments])
                 change = np.zeros(ends[-1] + 1, np.int8)
                 if role == learned:

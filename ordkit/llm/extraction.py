@@ -11,6 +11,8 @@ except lists of links.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Container
 from html import unescape
 from math import e, log
 
@@ -37,17 +39,22 @@ BLOCK = set(
 )
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 #: Elements that hold menus, notices and controls.
-BOILERPLATE = set("nav footer aside form button select menu dialog fieldset label head".split())
+BOILERPLATE = set("nav footer aside button select menu dialog fieldset label head".split())
 ROLES = set("navigation banner contentinfo complementary search dialog alert alertdialog form menu menubar toolbar".split())
-#: First words of class names and ids of blocks with menus, notices, adverts and reader comments. Inside a block, such
-#: names mean something else, as in highlighted code.
+#: What class names and ids call blocks with menus, notices, adverts and reader comments. The last word of a name counts, as in
+#: ``reader-comments``, but for words on its shape or place, as in ``sidebar-left``.
 NAMES = re.compile(
-    r"(?:^|[\s\"'=])(?:ads?|advert\w*|adsense|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu|modal|nav\w*"
-    r"|newsletter|notice|notification|pager|pagination|popup|promo\w*|recommend\w*|related|respond|share|sharing|sidebar|signup|site-header"
-    r"|skip|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s\"'_-])",
-    re.I,
+    r"(?:ads?|advert\w*|adsense|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu|modal|nav\w*|newsletter"
+    r"|notice|notification|pager|pagination|popup|promo\w*|recommend\w*|related|respond|share|sharing|sidebar|signup|skip|social|sponsor\w*"
+    r"|subscribe|toolbar|widget)", re.I)
+SHAPES = set(
+    "area articles bar block bottom box button buttons column container content form group holder icons inner item items left link links list "
+    "outer overlay panel posts right row section slot stories text top unit wrap wrapper".split()
 )
-ATTRIBUTE = re.compile(r"(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.I)
+#: Blocks that class names are tested on, and those whose ids are; other ids are often made from headings.
+NAMED = BLOCK - HEADINGS - {"p", "pre", "blockquote", "dt", "html", "body", "article", "main"}
+NAMED_BY_ID = set("div ul ol table form".split())
+ATTRIBUTE = re.compile(r"([^\s\"'=/>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
 #: A start tag that closes an open element, up to the nearest container.
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}),
           "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"})}
@@ -62,25 +69,44 @@ class Node:
         self.tag, self.content, self.skip = tag, [], skip
 
 
-def _is_boilerplate(tag: str, attributes: str, stack: list[Node]) -> bool:
-    if tag in BOILERPLATE or (tag == "header" and not any(n.tag in ("article", "main") for n in stack)):
+def _names_boilerplate(name: str) -> bool:
+    """Whether a class name or id says that a block is not part of an article."""
+    words = [w for w in re.split(r"[-_\d]+|(?<=[a-z])(?=[A-Z])", name) if w]
+    while len(words) > 1 and words[-1].lower() in SHAPES:
+        words.pop()
+    return bool(words and NAMES.fullmatch(words[-1])) or name.lower() == "site-header"
+
+
+def _is_boilerplate(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
+    if tag in BOILERPLATE or (tag == "header" and not in_article):
         return True
     if not attributes or tag in ("html", "body", "article", "main"):
         return False
-    for name, value in ATTRIBUTE.findall(attributes):
-        name, value = name.lower(), value.strip("\"'")
-        if name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "role" and value.lower() in ROLES):
-            return True
-        if tag in BLOCK and name in ("class", "id") and NAMES.search(value):
-            return True
-        if name == "style" and re.search(r"display\s*:\s*none", value, re.I):
-            return True
-    return False
+    names = attributes.get("class", "").split() if tag in NAMED else []
+    names += attributes.get("id", "").split() if tag in NAMED_BY_ID else []
+    return (
+        "hidden" in attributes or attributes.get("aria-hidden") == "true" or attributes.get("role", "").lower() in ROLES
+        or bool(re.search(r"display\s*:\s*none", attributes.get("style", ""), re.I)) or any(map(_names_boilerplate, names))
+    )
 
 
 def parse(html: str) -> Node:
-    """The page as a tree. Unclosed, misnested and cut-off markup is closed where browsers would, roughly."""
-    stack, at, n = [Node("html")], 0, len(html)
+    """The page as a tree. Unclosed, misnested and cut-off markup is closed where browsers would, roughly.
+
+    Open elements are counted by tag, so that the stack is only searched for what it holds.
+    """
+    stack, at, n, opened = [Node("html")], 0, len(html), Counter()
+
+    def close(tags: Container[str], within: Container[str] = ()) -> None:
+        """Close the innermost element with one of the tags, unless one of ``within`` is in between."""
+        for k in range(len(stack) - 1, 0, -1):
+            if stack[k].tag in tags:
+                opened.subtract(node.tag for node in stack[k:])
+                del stack[k:]
+                return
+            if stack[k].tag in within:
+                return
+
     while at < n:
         found = MARKUP.search(html, at)
         text = html[at : found.start() if found else n]
@@ -94,24 +120,27 @@ def parse(html: str) -> Node:
             continue
         tag = tag.lower()
         if end:
-            for k in range(len(stack) - 1, 0, -1):
-                if stack[k].tag == tag:
-                    del stack[k:]
-                    break
+            if opened[tag]:
+                close({tag})
             continue
         if tag in RAW:
-            close = re.compile(rf"</{tag}\b[^>]*>?", re.I).search(html, at)
-            at = close.end() if close and not attributes.endswith("/") else at if attributes.endswith("/") else n
+            raw_end = re.compile(rf"</{tag}\b[^>]*>?", re.I).search(html, at)
+            at = raw_end.end() if raw_end and not attributes.endswith("/") else at if attributes.endswith("/") else n
             continue
         closed, within = CLOSES.get(tag, ({"p"}, BLOCK - {"p"}) if tag in BLOCK else ((), ()))
-        for k in range(len(stack) - 1, 0, -1):
-            if stack[k].tag in closed:
-                del stack[k:]
-                break
-            if stack[k].tag in within:
-                break
-        node = Node(tag, stack[-1].skip or _is_boilerplate(tag, attributes, stack))
-        if not node.skip and tag != "a" and tag not in BLOCK:  # emphasis and the like belongs to the text around it
+        if any(opened[t] for t in closed):
+            close(closed, within)
+        named = {name.lower(): value.strip("\"'") for name, value in reversed(ATTRIBUTE.findall(attributes))} if attributes.strip(" /") else {}
+        link = tag == "a" and "href" in named
+        if link and opened["a"]:  # a link ends where the next one starts
+            outer = next(node for node in reversed(stack) if node.tag == "a")
+            if outer is stack[-1]:
+                close({"a"})
+            else:
+                outer.tag = "span"
+                opened["a"] -= 1
+        node = Node(tag, stack[-1].skip or _is_boilerplate(tag, named, opened["article"] + opened["main"] > 0))
+        if not node.skip and not link and tag not in BLOCK:  # emphasis and the like belongs to the text around it
             if tag == "br":
                 stack[-1].content.append(" ")
             continue
@@ -119,9 +148,21 @@ def parse(html: str) -> Node:
             stack[-1].content.append(node)
         if tag not in VOID and not attributes.endswith("/"):
             stack.append(node)
+            opened[tag] += 1
     return stack[0]
 
 
+def _leave_out_forms(nodes: list[Node]) -> None:
+    """Empty the forms, but for one that holds most of the page."""
+    if any(n.tag == "form" for n in nodes):
+        chars = {}
+        for node in reversed(nodes):
+            chars[id(node)] = sum(len(c.strip()) if isinstance(c, str) else chars[id(c)] for c in node.content)
+        for node in nodes:
+            if node.tag == "form" and 2 * chars[id(node)] <= chars[id(nodes[0])]:
+                node.content = []
+
+
 def _walk(root: Node) -> list[Node]:
     """All nodes, parents first."""
     nodes = [root]
@@ -161,6 +202,7 @@ def _dense_parts(root: Node, threshold: float) -> set[int]:
 
 def _content(root: Node) -> list[Node]:
     """The nodes that hold the article, in page order; lists of links beside its parts are marked to be skipped."""
+    _leave_out_forms(_walk(root))
     nodes = _walk(root)
     _measure(nodes)
     for node in reversed(nodes):

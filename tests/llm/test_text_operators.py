@@ -5,12 +5,13 @@ import os
 import random
 import re
 import tempfile
+import time
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ordkit.llm.chat import digest_chats, escape, format_chats, unescape
+from ordkit.llm.chat import digest_chats, escape, format_chats, load_encoder, unescape
 from ordkit.llm.components import components
 from ordkit.llm.contamination import find_contamination
 from ordkit.llm.extraction import extract_text, main_text
@@ -193,6 +194,15 @@ def test_chats_come_back_whole(spark):
         assert (got[conv]["loss_chars"], got[conv]["loss_sha256"]) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
 
 
+def test_long_texts_are_encoded_whole(spark):
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    long = text(random.Random(1), 12_000)
+    formatted = format_chats(spark.createDataFrame([(1, 0, "user", long)], "conv_id long, turn long, role string, text string"), vocabulary).first()
+    encoder, start = load_encoder(vocabulary)
+    line = encoder.encode_ordinary("\n")
+    assert formatted["input_ids"] == [start, *encoder.encode_ordinary("user"), *line, *encoder.encode_ordinary(long), start + 1, *line]
+
+
 def test_archives_come_back_by_range(spark):
     rows = [(5, "http://a/\n", "x" * 100), (3, None, "x" * 100), (7, "http://b/é", None), (8, "u", ""), (9, "u", "é\r\n\r\n<p>")]
     folder = "file://" + tempfile.mkdtemp(prefix="ordkit-warc-")
@@ -255,3 +265,38 @@ def test_main_text_keeps_code_comments_and_formulas():
     page = """<article><p>A loop adds them up, as in <math><semantics><msup><mi>x</mi><mn>2</mn></msup><annotation encoding="t">x^2</annotation></semantics></math>.</p>
       <pre><code>total += x <span class="token comment"># one more</span></code></pre><div class="comments">Nice!</div></article>"""
     assert main_text(page) == "A loop adds them up, as in x2.\ntotal += x # one more"
+
+
+LONG = "A sentence of the article that is long enough to count as dense text, with commas, and more words."
+
+
+@pytest.mark.parametrize("inside", [
+    '<h2 id="related-work">Related work</h2><p>{0}</p>',
+    '<section id="social-history"><h2 id="menu">The menu</h2><p>{0}</p></section>',
+    '<section id="ad-hoc-networks"><p>{0}</p></section>',
+    '<p>{0} See <a href="https://example.org/hidden-markov-models">hidden models</a> too.</p>',
+    '<p title="the hidden fortress">{0}</p>',
+    '<div class="notice-period">{0}</div>',
+    '<div class="article-content"><p class="share-of-votes">{0}</p></div>',
+])
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<div>{}</div>", '<form id="aspnetForm" action="/">{}<input name=x><button>Send</button></form>'])
+def test_main_text_keeps_text_whose_attributes_only_look_like_menus(inside, around):
+    body = f"<p>{LONG}</p>" + inside.format(LONG) + f"<p>{LONG}</p>"
+    shown = re.sub(r"<[^>]*>", "\n", body)
+    wanted = " ".join(shown.split())
+    assert " ".join(main_text("<body>" + around.format(body) + "</body>").split()) == wanted
+
+
+@pytest.mark.parametrize("name", ["reader-comments", "article-comments", "post-footer", "main-nav", "comment-list", "sidebar-left", "readerComments", "ad", "related_posts"])
+def test_main_text_leaves_out_named_blocks(name):
+    for attribute in ("class", "id"):
+        page = f'<article><p>{LONG}</p><div {attribute}="{name}"><p>Other words entirely, also long, and dense as well.</p></div></article>'
+        assert main_text(page) == LONG
+    assert main_text(f"<article><p>{LONG}</p><form><p>Your name</p><input></form></article>") == LONG
+
+
+@pytest.mark.parametrize("unclosed", ["<a name=x>", "<a href=x>", "<div>", "<i>", "<li>", "</b>"])
+def test_unclosed_tags_take_time_in_proportion(unclosed):
+    started = time.process_time()
+    assert "end" in main_text(f"<article><p>{LONG}" + f"{unclosed} w" * 40_000 + "<p>end</article>")
+    assert time.process_time() - started < 5
