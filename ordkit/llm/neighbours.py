@@ -3,8 +3,8 @@
 On a bounded sample, the graph of nearest neighbours is cut into parts of equal size with few edges between
 them, and a small softmax classifier learns to tell the part of a vector (Dong et al., *Learning Space
 Partitions for Nearest Neighbor Search*, 2020). Every vector is filed under its most probable part. A query
-looks into its several most probable parts, as many as the sample shows to be needed, and ranks what it
-finds there by exact distance.
+looks into its several most probable parts, as many as the sample shows to be needed and more if they hold
+too few vectors, and ranks what it finds there by exact distance.
 """
 
 from __future__ import annotations
@@ -137,23 +137,30 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 10, parts: int | Non
     parts = parts or 1 << min(8, max(0, (total // 2000).bit_length()))
     model = fit_partition(sample, parts, k, recall)
 
-    def file(top: int):
+    def file(sizes: np.ndarray | None = None):
+        """The part of each vector, or with the parts' ``sizes`` those that a query looks into: more if few rows are in them."""
         def filed(batches):
             for batch in batches:
                 x = batch.column("embedding").flatten().to_numpy(zero_copy_only=False).reshape(-1, dim)
-                found = model.ranked(x, top)
-                ends = pa.array(np.arange(0, found.size + 1, top), pa.int32())
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(ends, pa.array(found.ravel(), pa.int32()))], ["vec_id", "embedding", "_parts"])
+                found, n = model.ranked(x, 1 if sizes is None else parts), np.ones(len(x), int)
+                if sizes is not None:
+                    n = np.minimum(np.maximum(model.probes, 1 + (np.cumsum(sizes[found], axis=1) <= k).sum(1)), parts)
+                ends = pa.array(np.append(0, np.cumsum(n)), pa.int32())
+                looked = found[np.arange(found.shape[1]) < n[:, None]]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(ends, pa.array(looked, pa.int32()))], ["vec_id", "embedding", "_parts"])
 
         return filed
 
     schema_in = "vec_id long, embedding array<double>, _parts array<int>"
-    rows = materialise(vectors.where(whole).mapInArrow(file(1), schema_in).select("vec_id", "embedding", F.col("_parts")[0].alias("_part")))
-    blocks = {r[0]: -(-r[1] // BLOCK_ROWS) for r in rows.groupBy("_part").count().collect()}  # at most 256 parts
+    rows = materialise(vectors.where(whole).mapInArrow(file(), schema_in).select("vec_id", "embedding", F.col("_parts")[0].alias("_part")))
+    sizes = np.zeros(parts, int)
+    for part, size in rows.groupBy("_part").count().collect():  # at most 256 parts
+        sizes[part] = size
+    blocks = {part: -(-int(size) // BLOCK_ROWS) for part, size in enumerate(sizes) if size}
     count = F.element_at(F.create_map(*[F.lit(x) for pair in blocks.items() for x in pair]), F.col("_part"))
     rows = rows.withColumn("_block", F.pmod(F.xxhash64("vec_id"), count).cast("int"))
     asked = (
-        queries.where(whole).mapInArrow(file(model.probes), schema_in)
+        queries.where(whole).mapInArrow(file(sizes), schema_in)
         .select("vec_id", "embedding", F.explode("_parts").alias("_part")).where(count.isNotNull())
         .withColumn("_block", F.explode(F.sequence(F.lit(0), count - 1)))
     )

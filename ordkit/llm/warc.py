@@ -26,6 +26,8 @@ from ordkit.session import ensure_checkpoint_dir
 #: Records of one file that are at most this far apart are fetched in one read, of at most ``READ_BYTES`` or one record.
 GAP_BYTES = 1 << 16
 READ_BYTES = 8 << 20
+#: Compressed bytes that one task reads, at least if there are fewer than the session's cores could share, and at most.
+TASK_BYTES = (1 << 20, 128 << 20)
 INDEX = "page_id long, file string, offset long, length long, url string, payload_digest string, record_type string"
 
 
@@ -102,7 +104,8 @@ def parse_record(data: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
 def read_records(index: DataFrame, folder: str, with_payload: bool = True) -> DataFrame:
     """Read the records of the given index rows: ids, type, digest, size of the full payload, and the payload itself.
 
-    A revisit has no payload of its own; ``refers_to`` names the page that has it.
+    A revisit has no payload of its own; ``refers_to`` names the page that has it. Size and digest of a response are taken
+    from its payload, and one that doesn't match its header stops the job.
     """
     schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
     names = [c.split()[0] for c in schema.split(", ")]
@@ -133,14 +136,18 @@ def read_records(index: DataFrame, folder: str, with_payload: bool = True) -> Da
             for _, offset, length in run:
                 header, http, payload = parse_record(zlib.decompress(data[offset - start : offset - start + length], 31))
                 revisit = header["WARC-Type"] == "revisit"
-                values = (page(header["WARC-Record-ID"]), int(http["Content-Length"]), header["WARC-Payload-Digest"].removeprefix("sha1:"),
-                          header["WARC-Type"], page(header.get("WARC-Refers-To")), payload if with_payload and not revisit else None)
+                size, digest = int(http["Content-Length"]), header["WARC-Payload-Digest"].removeprefix("sha1:")
+                if not revisit and (size, digest) != (len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()):
+                    raise ValueError(f"damaged record {header['WARC-Record-ID']} in {run[0][0]}")
+                values = (page(header["WARC-Record-ID"]), size, digest, header["WARC-Type"], page(header.get("WARC-Refers-To")), payload if with_payload and not revisit else None)
                 for name, value in zip(names, values):
                     rows[name].append(value)
             types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(rows[n], t) for n, t in zip(names, types)], names)
 
-    places = index.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    total, (least, most) = index.agg(F.sum("length")).first()[0] or 0, TASK_BYTES
+    tasks = max(total // most, min(total // least, index.sparkSession.sparkContext.defaultParallelism)) + 1
+    places = index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return places.mapInArrow(read, schema)
 
 

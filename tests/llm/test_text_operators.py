@@ -6,8 +6,10 @@ import random
 import re
 import tempfile
 import time
+import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -214,6 +216,24 @@ def test_archives_come_back_by_range(spark):
     assert [r["page_id"] for r in read_records(index.where("page_id = 9"), folder).collect()] == [9]
 
 
+def test_archives_are_read_in_parallel_and_checked(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ordkit.llm.warc.TASK_BYTES", (100, 1000))
+    pages = spark.range(40).selectExpr("id as page_id", "'u' as url", "repeat(cast(id as string), 50) as html").coalesce(1)
+    index = write_archives(pages, f"file://{tmp_path}")
+    records = read_records(index, f"file://{tmp_path}")
+    assert records.select(F.spark_partition_id()).distinct().count() > 3 and records.count() == 40
+    name = index.first()["file"]
+    whole = (tmp_path / name).read_bytes()
+    other = next(r for r in index.collect() if r["page_id"] == 7)
+    data = zlib.decompress(whole[other["offset"]:][:other["length"]], 31).replace(b"7777", b"8777")  # damaged on purpose for the test
+    packer = zlib.compressobj(6, zlib.DEFLATED, 31)
+    damaged = packer.compress(data) + packer.flush()
+    (tmp_path / "damaged").write_bytes(damaged)
+    row = spark.createDataFrame([("damaged", 0, len(damaged))], "file string, offset long, length long")
+    with pytest.raises(Exception, match="damaged record <urn:page:7>"):
+        read_records(row, f"file://{tmp_path}").collect()
+
+
 def test_neighbours_found_with_high_recall(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(3000, 16)) + 3 * rng.normal(size=(12, 16))[rng.integers(0, 12, 3000)]
@@ -231,6 +251,20 @@ def test_neighbours_found_with_high_recall(spark):
     assert found >= 0.9 * 300
 
 
+def test_far_vectors_have_neighbours_too(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(20_000, 8))
+    x[::200] = 50 * rng.normal(size=(100, 8))
+    vectors = spark.createDataFrame(pd.DataFrame({"vec_id": range(len(x)), "embedding": list(x)}))
+    got = search(vectors, vectors.where("vec_id % 100 = 0")).toPandas()
+    found = 0
+    for q, own in got.groupby("query_id"):
+        score = ((x - x[q]) ** 2).sum(1)
+        assert len(own) == 10
+        found += len(set(np.argsort(score)[1:11]) & set(own["vec_id"]))
+    assert len(got) == 2000 and found >= 0.9 * 2000
+
+
 def test_main_text_leaves_out_everything_around_the_article(spark):
     page = """<body><header><h1>Site</h1></header><ul class="menu"><li><a href=x>Home</a></ul><div class="sidebar">Side text, quite long</div>
       <div id=content><h2>T &amp; t</h2><p>One two\n three, four five <b>si</b>x seven.<p>Next &lt;p&gt; is also long, you see.</div>
