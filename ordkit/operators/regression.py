@@ -54,3 +54,41 @@ def label_weights(rows: DataFrame, dim: int, label: str = "label", vector: str =
                 })
 
     return sums.where("row < 0").mapInPandas(solve, f"label {kind}, dim int, weight double, n_rows long")
+
+
+def principal_scores(rows: DataFrame, dim: int, n: int, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
+    """Each vector's scores on the ``n`` directions of largest variance: ``key``, ``component``, ``score``, ``variance``.
+
+    Vectors are centred first. A component has length 1, and its element of largest absolute value is positive. Rows need a
+    vector of ``dim`` finite elements; others are left out. Means and products are summed in tasks, and the driver
+    finds the directions of one ``dim`` x ``dim`` matrix.
+    """
+    x = F.col(vector).cast("array<double>")
+    finite = F.forall(x, lambda e: e.isNotNull() & ~F.isnan(e) & (F.abs(e) < float("inf")))
+    used = rows.where(F.coalesce((F.size(x) == dim) & finite, F.lit(False))).select(key, x.alias("x"))
+    count, *means = used.agg(F.count(F.lit(1)), *[F.avg(F.col("x")[d]) for d in range(dim)]).first()
+    centre = np.array(means, float) if count else np.zeros(dim)
+
+    def products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((dim, dim))
+        for batch in batches:
+            if len(batch):
+                centred = np.stack(batch["x"].to_numpy()) - centre
+                total += centred.T @ centred
+        yield pd.DataFrame({"row": range(dim), "sums": list(total)})
+
+    parts = used.select("x").mapInPandas(products, "row int, sums array<double>").groupBy("row").agg(*[F.sum(F.col("sums")[d]) for d in range(dim)])
+    covariance = np.array([list(r)[1:] for r in parts.orderBy("row").collect()], float).reshape(-1, dim) / max(count, 1)
+    values, vectors = np.linalg.eigh(covariance) if count else (np.zeros(dim), np.eye(dim))
+    values, vectors = values[::-1][:n], vectors[:, ::-1][:, :n]
+    vectors = vectors * np.sign(vectors[np.abs(vectors).argmax(0), np.arange(n)])
+
+    def scores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                found = (np.stack(batch["x"].to_numpy()) - centre) @ vectors
+                yield pd.DataFrame({key: np.repeat(batch[key], n), "component": np.tile(np.arange(n), len(batch)),
+                                    "score": found.ravel(), "variance": np.tile(values, len(batch))})
+
+    kind = rows.schema[key].dataType.simpleString()
+    return used.mapInPandas(scores, f"{key} {kind}, component int, score double, variance double")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from . import curate, matrices, monitoring, text
+from . import curate, matrices, monitoring, text, tiles
 from ..sources.tables import read_table
 
 
@@ -67,6 +67,16 @@ def run_series_outlier_quarantine(spark: SparkSession, root: str, out: str, limi
     return paths
 
 
+def run_tiled_matrix_refresh(spark: SparkSession, root: str, out: str) -> dict[str, str]:
+    """The refreshed matrices, and the deliveries and entries that were left out."""
+    deliveries = tiles.judged_deliveries(spark, root).checkpoint()
+    paths = {"matrices": _out(out, "tiled_matrices"), "deliveries": _out(out, "unused_deliveries"), "entries": _out(out, "rejected_entries")}
+    tiles.refresh_tiles(matrices.assemble_tiled_matrices(spark, root), deliveries).write.parquet(paths["matrices"])
+    deliveries.where("reason is not null").write.parquet(paths["deliveries"])
+    tiles.delivered_entries(deliveries).where("rejected").drop("rejected").write.parquet(paths["entries"])
+    return paths
+
+
 def run_matrix_request_products(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     """Product cells per request, and every request that could not run with its reason."""
     paths = {"products": _out(out, "products"), "rejected": _out(out, "rejected_requests")}

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..operators.matrix import (
     gram, matmul, matrix_add, matrix_hadamard, matrix_subtract, next_power_of_two,
 )
-from ..operators.regression import label_weights
+from ..operators.regression import label_weights, principal_scores
 from ..operators.scan import ordered_scan
 from ..operators.strassen import strassen_square
 from ..session import ensure_checkpoint_dir
@@ -393,6 +393,11 @@ def embedding_label_weights(spark: SparkSession, root: str) -> DataFrame:
     return label_weights(read_table(spark, root, "embeddings"), dim=64)
 
 
+def embedding_principal_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Embeddings reduced to their eight directions of largest variance."""
+    return principal_scores(read_table(spark, root, "embeddings"), dim=64, n=8)
+
+
 def _largest_singular(pdf: pd.DataFrame) -> pd.DataFrame:
     mid = pdf[M].iloc[0]
     size = int(max(pdf["a"].max(), pdf["b"].max())) + 1

@@ -179,10 +179,8 @@ def _range_requests(spark: SparkSession, root: str) -> DataFrame:
     return req.select("request_id", S, "k", "k_end", ok.alias("_ok"))
 
 
-def series_range_sums(spark: SparkSession, root: str) -> DataFrame:
-    """Units sum and point count between two dense indices, from two running-total lookups."""
-    req = _range_requests(spark, root)
-    tot = running_totals(spark, root)
+def _range_answers(req: DataFrame, tot: DataFrame) -> DataFrame:
+    """Sum and number of points between two places of a series, from two lookups in its running totals."""
     n = _counts(tot, "n")
     r = req.join(n, on=S, how="left").withColumn("n", F.coalesce("n", F.lit(0)))
     end = F.least(F.col("k_end"), F.col("n"))
@@ -193,13 +191,25 @@ def series_range_sums(spark: SparkSession, root: str) -> DataFrame:
     r = r.join(hi, on=[S, "_hi"], how="left").join(lo, on=[S, "_lo"], how="left")
     units = F.when(F.col("_cnt") > 0, F.coalesce("_thi", F.lit(0)) - F.coalesce("_tlo", F.lit(0))).otherwise(F.lit(0))
     return r.select(
-        "request_id",
+        "request_id", S,
         F.when(F.col("_ok"), F.col("_cnt")).cast("long").alias("n_points"),
         F.when(F.col("_ok"), units).cast("long").alias("units_sum"),
         F.when(F.col("_ok"), F.lit("ok")).otherwise(F.lit("invalid")).alias("status"),
     )
 
 
+def series_range_sums(spark: SparkSession, root: str) -> DataFrame:
+    """Units sum and point count between two dense indices, from two running-total lookups."""
+    return _range_answers(_range_requests(spark, root), running_totals(spark, root)).drop(S)
+
+
+def series_rank_window_sums(spark: SparkSession, root: str) -> DataFrame:
+    """Units summed over the points of a series whose readings lie between two ranks."""
+    points = load_current(spark, root, columns=("units", "reading")).where(F.col("reading").isNotNull())
+    totals = ordered_scan(points.withColumn("_key", number_key("reading")), ["_key", "pos"], [S], {"total": "units"}, index="idx")
+    return _range_answers(_range_requests(spark, root), totals)
+
+
 SLICE_BLOCK = 256
 
 
@@ -575,3 +585,10 @@ SELECT (row_number() OVER (ORDER BY v) - 1)::BIGINT AS rank, v AS reading, n_cop
 FROM (SELECT CASE WHEN reading = 0 THEN 0.0 ELSE reading END AS v, count(*) AS n_copies
       FROM cur WHERE reading IS NOT NULL GROUP BY 1)
 """
+
+SERIES_RANK_WINDOW_SUMS_SQL = _CUR + """,
+q AS (SELECT *, k IS NOT NULL AND k_end IS NOT NULL AND k >= 0 AND k_end >= k AS ok FROM rank_requests WHERE kind = 'range')
+SELECT request_id, q.series_id, CASE WHEN any_value(ok) THEN count(r.pos) END AS n_points,
+       CASE WHEN any_value(ok) THEN coalesce(sum(r.units), 0)::BIGINT END AS units_sum, CASE WHEN any_value(ok) THEN 'ok' ELSE 'invalid' END AS status
+FROM q LEFT JOIN r ON q.series_id = r.series_id AND ok AND r.rank >= k AND r.rank < k_end GROUP BY 1, 2
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .matrices import TILE
+from .matrices import ASSEMBLE_TILED_MATRICES_SQL, TILE, assemble_tiled_matrices
 
 
 def _inside(i: Column, j: Column) -> Column:
@@ -35,6 +35,43 @@ def matrix_tile_checks(spark: SparkSession, root: str) -> DataFrame:
         "source", "tile_id", "parent_id", "n_entries", "n_outside", status.alias("parent_status"))
 
 
+def judged_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered tiles with the ``reason`` why one doesn't count; null if it renews its block."""
+    tiled = read_table(spark, root, "matrices").where("layout = 'tiled'").select(F.col("matrix_id").alias("parent_id"), F.lit(True).alias("_tiled"))
+    sent = read_table(spark, root, "tile_deliveries").join(tiled, "parent_id", "left")
+    wide = F.exists("cells", lambda c: F.coalesce((c["i"] >= TILE) | (c["j"] >= TILE), F.lit(False)))
+    reason = (
+        F.when(F.col("_tiled").isNull(), "parent is not a tiled matrix").when(F.col("cells").isNull(), "no cells")
+        .when((F.col("block_row") < 0) | (F.col("block_col") < 0), "negative block").when(wide, "larger than a tile")
+    )
+    block = ["parent_id", "block_row", "block_col"]
+    judged = sent.withColumn("reason", reason)
+    latest = judged.where("reason is null").groupBy(*block).agg(F.max(F.struct("sent_at", "tile_id"))["tile_id"].alias("_latest"))
+    older = F.when(F.col("reason").isNull() & (F.col("tile_id") != F.col("_latest")), "replaced by a later one").otherwise(F.col("reason"))
+    return judged.join(latest, block, "left").withColumn("reason", older).drop("_tiled", "_latest")
+
+
+def delivered_entries(deliveries: DataFrame) -> DataFrame:
+    """The entries of counting deliveries at their place in the parent; ``rejected`` without a usable place in the tile."""
+    entries = deliveries.where("reason is null").select("tile_id", "parent_id", "block_row", "block_col", F.explode("cells").alias("c")).where("c is not null")
+    at = {x: (F.col(b).cast("long") * TILE + F.col(f"c.{x}")).alias(x) for x, b in (("i", "block_row"), ("j", "block_col"))}
+    rejected = ~F.coalesce((F.col("c.i") >= 0) & (F.col("c.j") >= 0), F.lit(False))
+    return entries.select("tile_id", F.col("parent_id").alias("matrix_id"), at["i"], at["j"], "c.value", rejected.alias("rejected"))
+
+
+def refresh_tiles(cells: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """``cells`` of the tiled matrices after the counting ``deliveries`` have replaced their blocks as a whole."""
+    renewed = deliveries.where("reason is null").select(F.col("parent_id").alias("matrix_id"), F.col("block_row").cast("long").alias("_r"), F.col("block_col").cast("long").alias("_c"))
+    kept = cells.withColumns({"_r": F.floor(F.col("i") / TILE), "_c": F.floor(F.col("j") / TILE)}).join(renewed, ["matrix_id", "_r", "_c"], "left_anti")
+    new = delivered_entries(deliveries).where("not rejected and value is not null").groupBy("matrix_id", "i", "j").agg(F.sum("value").alias("value"))
+    return kept.select("matrix_id", "i", "j", "value").unionByName(new)
+
+
+def tiled_matrix_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The tiled matrices with newly sent tiles in place of the blocks that they renew."""
+    return refresh_tiles(assemble_tiled_matrices(spark, root), judged_deliveries(spark, root))
+
+
 MATRIX_TILE_CHECKS_SQL = """
 WITH e AS (
   SELECT 'catalog' AS source, m.matrix_id AS tile_id, c.matrix_id IS NOT NULL AS entry, c.i, c.j
@@ -50,3 +87,15 @@ SELECT source, tile_id, t.parent_id, n_entries, n_outside,
        CASE WHEN p.layout IS NULL THEN 'missing' WHEN p.layout <> 'tiled' THEN 'not_tiled' ELSE 'ok' END AS parent_status
 FROM t JOIN n USING (source, tile_id) LEFT JOIN matrices p ON p.matrix_id = t.parent_id
 """
+
+TILED_MATRIX_REFRESH_SQL = "WITH start AS (" + ASSEMBLE_TILED_MATRICES_SQL + """),
+good AS (SELECT t.* FROM tile_deliveries t JOIN matrices m ON m.matrix_id = t.parent_id AND m.layout = 'tiled'
+         WHERE t.cells IS NOT NULL AND t.block_row >= 0 AND t.block_col >= 0
+           AND NOT EXISTS (SELECT 1 FROM (SELECT unnest(t.cells) AS c) WHERE c.i > 31 OR c.j > 31)
+         QUALIFY row_number() OVER (PARTITION BY t.parent_id, t.block_row, t.block_col ORDER BY sent_at DESC, tile_id DESC) = 1),
+e AS (SELECT parent_id AS matrix_id, block_row, block_col, unnest(cells) AS c FROM good)
+SELECT s.* FROM start s LEFT JOIN good g ON g.parent_id = s.matrix_id AND g.block_row = s.i // 32 AND g.block_col = s.j // 32 WHERE g.tile_id IS NULL
+UNION ALL
+SELECT matrix_id, block_row * 32 + c.i AS i, block_col * 32 + c.j AS j, sum(c.value) AS value FROM e
+WHERE c.i >= 0 AND c.j >= 0 AND c.value IS NOT NULL GROUP BY 1, 2, 3
+"""

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
 from ordkit.operators.groups import lower_medians, ordered_pairs
-from ordkit.operators.regression import label_weights
-from ordkit.plans import jobs, matrices, monitoring, tiles
+from ordkit.operators.regression import label_weights, principal_scores
+from ordkit.plans import intervals, jobs, matrices, monitoring, series, shared, tiles
 
 CASES = [
     (monitoring.series_trend_test, monitoring.SERIES_TREND_TEST_SQL, ["series_id"]),
@@ -21,6 +21,13 @@ CASES = [
     (monitoring.series_outlier_quarantine, monitoring.SERIES_OUTLIER_QUARANTINE_SQL, ["series_id", "pos"]),
     (monitoring.restated_totals_report, monitoring.RESTATED_TOTALS_REPORT_SQL, ["series_id", "pos"]),
     (tiles.matrix_tile_checks, tiles.MATRIX_TILE_CHECKS_SQL, ["source", "tile_id"]),
+    (tiles.tiled_matrix_refresh, tiles.TILED_MATRIX_REFRESH_SQL, ["matrix_id", "i", "j"]),
+    (intervals.series_time_weighted_days, intervals.SERIES_TIME_WEIGHTED_DAYS_SQL, ["series_id", "day"]),
+    (intervals.manual_reading_checks, intervals.MANUAL_READING_CHECKS_SQL, ["series_id", "pos"]),
+    (intervals.series_fifo_matches, intervals.SERIES_FIFO_MATCHES_SQL, ["series_id", "out_pos", "in_pos"]),
+    (series.series_rank_window_sums, series.SERIES_RANK_WINDOW_SUMS_SQL, ["request_id"]),
+    (shared.customer_revenue_classes, shared.CUSTOMER_REVENUE_CLASSES_SQL, ["o_custkey"]),
+    (shared.parts_ordered_together, shared.PARTS_ORDERED_TOGETHER_SQL, ["partkey", "rank"]),
 ]
 POINTS = "point_id long, series_id long, pos long, units long, reading double, recorded_at timestamp, loaded_at timestamp, source string"
 
@@ -138,3 +145,52 @@ def test_embedding_weights_over_the_table(spark, sf01):
     for label, own in got.groupby("label"):
         expected = np.linalg.lstsq(np.vstack([x, np.eye(64)]), np.append(table["label"] == label, np.zeros(64)), rcond=None)[0]
         assert np.allclose(own["weight"], expected, rtol=1e-6, atol=1e-9)
+
+
+def test_principal_scores_follow_the_variance(spark):
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(500, 4)) * [5, 1, 3, 0.1] + [100, 0, 0, 7]
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(900, None), (901, [1.0]), (902, [None] * 4)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = principal_scores(vectors.repartition(3), 4, 2).toPandas().pivot(index="vec_id", columns="component")
+    centred = x - x.mean(0)
+    _, size, directions = np.linalg.svd(centred, full_matrices=False)
+    for c in (0, 1):
+        direction = directions[c] * np.sign(directions[c][np.abs(directions[c]).argmax()])
+        assert np.allclose(got["score"][c], centred @ direction) and np.allclose(got["variance"][c], size[c] ** 2 / 500)
+    assert principal_scores(vectors.where("vec_id > 900"), 4, 2).count() == 0
+
+
+def test_units_are_matched_first_in_first_out(spark, feed):
+    rows = [(s, i, u, 0, None, 0) for s, units in {1: [5, -3, 4, -4], 2: [-2, 1, 0, None], 3: [-4], 4: [9]}.items() for i, u in enumerate(units)]
+    got = sorted(map(tuple, intervals.series_fifo_matches(spark, feed(rows)).collect()), key=str)
+    assert got == [(1, 1, 0, 3), (1, 3, 0, 2), (1, 3, 2, 2), (2, 0, 1, 1), (2, 0, None, 1), (3, 0, None, 4)]
+
+
+def points_at(spark, path, rows):
+    """A made-up feed of (pos, hour recorded, reading, source) in one series."""
+    day = dt.datetime(2025, 12, 1)
+    full = [(i, 1, pos, 0, float(reading), day + dt.timedelta(hours=hour), day, source) for i, (pos, hour, reading, source) in enumerate(rows)]
+    spark.createDataFrame(full, POINTS).write.parquet(f"{path}/series_points.parquet")
+    return str(path)
+
+
+def test_readings_weigh_as_long_as_they_hold(spark, tmp_path):
+    root = points_at(spark, tmp_path, [(0, 18, 10, None), (1, 30, 20, None), (2, 36, 0, None), (3, 36, float("nan"), None)])
+    got = sorted(map(tuple, intervals.series_time_weighted_days(spark, root).collect()))
+    assert got == [(1, dt.date(2025, 12, 1), 21600.0, 10.0), (1, dt.date(2025, 12, 2), 43200.0, 15.0)]
+
+
+def test_manual_readings_meet_the_latest_device_reading(spark, tmp_path):
+    rows = [(0, 1, 5, "manual"), (1, 2, 7, "device"), (2, 2, 8, " Device"), (3, 2, 9, "manual"), (4, 3, 1, "import"), (5, 5, 6, "MANUAL\t"), (6, 6, 0, "device")]
+    got = sorted(map(tuple, intervals.manual_reading_checks(spark, points_at(spark, tmp_path, rows)).collect()))
+    assert got == [(1, 0, 5.0, None, None, None, None), (1, 3, 9.0, 2, 8.0, 0, 1.0), (1, 5, 6.0, 2, 8.0, 10800, -2.0)]
+
+
+def test_refreshing_tiles_again_changes_nothing(spark, tmp_path):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    paths = jobs.run_tiled_matrix_refresh(spark, root, str(tmp_path))
+    once = spark.read.parquet(paths["matrices"])
+    again = tiles.refresh_tiles(once, tiles.judged_deliveries(spark, root))
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, again.collect()))
+    assert spark.read.parquet(paths["deliveries"]).select("reason").distinct().count() > 2
