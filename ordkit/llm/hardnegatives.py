@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from ordkit.llm.common import materialise
 from ordkit.operators.scan import with_index
 
-#: Rows in a block, and anchors that one task looks up in it.
-BLOCK_ROWS = 8192
+#: Most rows in a block (fewer if the session's cores would have none), and anchors that one task looks up in it.
+BLOCK_ROWS = 16_384
 BLOCK_ANCHORS = 8192
 #: Coordinates of an anchor whose ranges are tested.
 FOCUS = 24
@@ -153,8 +153,9 @@ def hard_negatives(rows: DataFrame, is_anchor: Column, n_positives: int = 5, n_n
     smaller id. All rows are searched; an anchor without positives or a positive without negatives gives no row.
     """
     length = F.aggregate("codes", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    block_rows = min(BLOCK_ROWS, rows.count() // rows.sparkSession.sparkContext.defaultParallelism + 1)
     filed = with_index(rows.withColumn("_length", -length), ["label", "_length", "vec_id"], index="_place")
-    filed = materialise(filed.select("vec_id", "label", "codes", (F.col("_place") / BLOCK_ROWS).cast("int").alias("_block")))
+    filed = materialise(filed.select("vec_id", "label", "codes", (F.col("_place") / block_rows).cast("int").alias("_block")))
     anchors = filed.where(is_anchor).drop("_block")
     parts = anchors.count() // BLOCK_ANCHORS + 1
     n_blocks = (filed.agg(F.max("_block")).first()[0] or 0) + 1
