@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordkit.llm.common import materialise, read_table
+from ordkit.llm.common import join_by_share, materialise, read_table
 from ordkit.llm.components import components
 from ordkit.llm.textbytes import LOWER, mix, text_slices, words
 
@@ -139,14 +139,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, matches:
     rows = docs.select(F.col("doc_id").alias("_doc"), "text")
     sketches = materialise(rows.mapInArrow(lambda b: _sketches(b, width), schema))
     groups = materialise(sketches.where("n_shingles > 0").groupBy("_set").agg(
-        F.min("_doc").alias("_rep"), F.first("_signature").alias("_signature"), F.first("n_shingles").alias("_n")))
+        F.min("_doc").alias("_rep"), F.first("_signature").alias("_signature"), F.first("n_shingles").alias("_n"),
+        F.count("*").alias("_copies")))
 
     # Two different sets that are linked have a similarity of n / (n + 1) at most, n being the smaller one's size.
     postings = groups.where(F.col("_n") * (100 - percent) >= percent).select(
         "_set", F.posexplode("_signature").alias("_at", "_value"))
-    common = postings.groupBy("_at", "_value").agg(F.count("*").alias("_df")).where("_df > 1")
+    common = materialise(postings.groupBy("_at", "_value").agg(F.count("*").alias("_df")).where("_df > 1"))
     entry = F.struct("_df", "_at", "_value")
-    ranked = postings.join(common, ["_at", "_value"]).groupBy("_set").agg(F.sort_array(F.collect_list(entry)).alias("_all"))
+    ranked = join_by_share(postings, common, ["_at", "_value"], "_df").groupBy("_set").agg(F.sort_array(F.collect_list(entry)).alias("_all"))
     shared = F.size("_all")
     prefix = F.slice("_all", F.lit(1), shared - matches + 1)
     central = F.aggregate("_all", F.lit(0).cast("long"), lambda total, e: total + e["_df"])
@@ -154,7 +155,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, matches:
         ranked.where(shared >= matches).select("_set", central.alias("_central"), F.explode_outer(prefix).alias("_e"))
         .select("_set", "_central", "_e._at", "_e._value"))
     leaders = posted.groupBy("_at", "_value").agg(F.max_by("_set", F.struct("_central", "_set")).alias("_leader"), F.count("*").alias("_c"))
-    members = posted.join(leaders.where("_c > 1"), ["_at", "_value"]).select("_leader", "_set").distinct()
+    leaders = materialise(leaders.where("_c > 1"))
+    members = join_by_share(posted, leaders, ["_at", "_value"], "_c").select("_leader", "_set").distinct()
     members = materialise(members.join(groups.select("_set", "_rep", "_n"), "_set"))
 
     # Groups of more than one block meet block by block, two at a time.
@@ -182,13 +184,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, matches:
     linked = materialise(found.join(groups.select(F.col("_set").alias("node"), "_rep"), "node"))
     smallest = linked.groupBy("component").agg(F.min("_rep").alias("_least"))
     classes = linked.join(smallest, "component").select(F.col("node").alias("_set"), "_least")
-    classes = groups.select("_set", "_rep").join(classes, "_set", "left").select("_set", F.coalesce("_least", "_rep").alias("_least"))
-    return (
-        sketches.select("_doc", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("_set")).alias("_set"))
-        .join(classes, "_set", "left")
-        .select(F.col("_doc").alias("doc_id"), "n_shingles", F.coalesce("_least", "_doc").alias("component_id"))
-        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
-    )
+    classes = groups.select("_set", "_rep", "_copies").join(classes, "_set", "left")
+    classes = materialise(classes.select("_set", "_copies", F.coalesce("_least", "_rep").alias("_least")))
+    placed = join_by_share(sketches.where("n_shingles > 0").select("_doc", "n_shingles", "_set"), classes, ["_set"], "_copies")
+    wordless = sketches.where("n_shingles = 0").select("_doc", "n_shingles", F.col("_doc").alias("_least"))
+    found = placed.select("_doc", "n_shingles", "_least").unionByName(wordless).toDF("doc_id", "n_shingles", "component_id")
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
