@@ -37,10 +37,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates: the one with the smallest id, once if it is repeated."""
-    kept = near_duplicates(docs).where("kept and n_shingles > 0").select("doc_id").distinct()
-    wordless = docs.where((word_count(F.col("text")) == 0) | F.col("doc_id").isNull())
-    return docs.where(word_count(F.col("text")) > 0).join(kept, "doc_id", "left_semi").select(*docs.columns).dropDuplicates().unionByName(wordless)
+    """Keep one document of each group of near-duplicates: the one with the smallest id, once if it is repeated.
+
+    Documents without an id take part with a number beyond all ids, made from their content.
+    """
+    stand_in = F.shiftrightunsigned(F.xxhash64(*docs.columns), 2) + F.lit(1 << 62)
+    numbered = docs.withColumn("_id", F.coalesce("doc_id", stand_in))
+    kept = near_duplicates(numbered.select(F.col("_id").alias("doc_id"), "text")).where("kept and n_shingles > 0").select(F.col("doc_id").alias("_id")).distinct()
+    worded = numbered.where(word_count(F.col("text")) > 0).join(kept, "_id", "left_semi").select(*docs.columns)
+    return worded.dropDuplicates().unionByName(docs.where(word_count(F.col("text")) == 0))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
