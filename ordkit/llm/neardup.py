@@ -160,11 +160,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, matches:
     members = materialise(members.join(groups.select("_set", "_rep", "_n"), "_set"))
 
     # Groups of more than one block meet block by block, two at a time.
-    blocks = members.groupBy("_leader").agg(F.ceil(F.sum("_n") / BLOCK_SHINGLES).cast("int").alias("_blocks"))
+    blocks = materialise(members.groupBy("_leader").agg(
+        F.ceil(F.sum("_n") / BLOCK_SHINGLES).cast("int").alias("_blocks"), F.count("*").alias("_members")))
     own = F.pmod(F.xxhash64("_set"), F.col("_blocks")).cast("int")
     other = F.explode_outer(F.sequence(F.lit(0), F.col("_blocks") - 1))
     meetings = (
-        members.join(blocks, "_leader").select("_leader", "_set", "_blocks", own.alias("_own"), other.alias("_other"))
+        join_by_share(members, blocks, ["_leader"], "_members").select("_leader", "_set", "_blocks", own.alias("_own"), other.alias("_other"))
         .where("_blocks = 1 or _own != _other")
         .select("_set", "_leader", F.least("_own", "_other").alias("_x"), F.greatest("_own", "_other").alias("_y"))
     )
