@@ -30,3 +30,8 @@ def to_cents(col: Column | str) -> Column:
     """Money as integer cents: times 100, rounded half away from zero."""
     c = F.col(col) if isinstance(col, str) else col
     return F.round(c * 100.0, 0).cast("long")
+
+
+def utc_day(col: Column | str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(86_400_000_000)).cast("int"))

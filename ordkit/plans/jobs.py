@@ -7,12 +7,17 @@ returns the written paths.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import curate, matrices, monitoring, text, tiles
+from ..sources.batches import append_batch, next_batch, read_latest
 from ..sources.tables import read_table
 
+PRODUCTS_SCHEMA = "request_id bigint, i bigint, j bigint, value double"
+
 
 def _out(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}"
@@ -90,3 +95,32 @@ def run_matrix_request_products(spark: SparkSession, root: str, out: str) -> dic
 def run_curate_series_points(spark: SparkSession, root: str, table: str, batch: int | None = None) -> int:
     """Upsert the raw feed into the curated table at ``table``; a rerun leaves it unchanged."""
     return curate.upsert_points(spark, table, read_table(spark, root, "series_points"), batch)
+
+
+def run_daily_load(spark: SparkSession, root: str, day: dt.date, table: str, ledger: str) -> None:
+    """Load one day of the raw feed into the curated table and its ledger; see ``curate.load_day``."""
+    curate.load_day(spark, read_table(spark, root, "series_points"), day, table, ledger)
+
+
+def run_restated_matrix_products(spark: SparkSession, root: str, products: str) -> None:
+    """Bring the products stored at ``products`` up to date with newly sent tiles.
+
+    A new table starts with the products from before all deliveries as batch 1. Each run then adds only the cells
+    whose stored value is no longer right (0 if a cell is gone), so products without a renewed operand stay as they are.
+    """
+    batch = next_batch(spark, products)
+    if batch == 1:
+        append_batch(matrices.matrix_request_products(spark, root), products, 1)
+        batch = 2
+    key = ["request_id", "i", "j"]
+    first, stored = (read_latest(spark, products, PRODUCTS_SCHEMA, key, until) for until in (1, batch - 1))
+    wanted = first.join(tiles.restated_matrix_products(spark, root), key, "full").select(*key, F.coalesce("new_value", "value").alias("_wanted"))
+    differ = stored.join(wanted, key, "full").withColumn("_wanted", F.coalesce("_wanted", F.lit(0.0)))
+    differ = differ.where(F.col("_wanted") != F.coalesce("value", F.lit(0.0))).select(*key, F.col("_wanted").alias("value")).checkpoint()
+    if not differ.isEmpty():
+        append_batch(differ, products, batch)
+
+
+def read_products(spark: SparkSession, products: str, until: int | None = None) -> DataFrame:
+    """The non-zero cells of the stored products, optionally as they were after batch ``until``."""
+    return read_latest(spark, products, PRODUCTS_SCHEMA, ["request_id", "i", "j"], until).where("value != 0")

@@ -206,7 +206,8 @@ def matrix_hadamard_products(spark: SparkSession, root: str) -> DataFrame:
     return _cellwise(spark, root, "hadamard")
 
 
-def _product_operands(cells: DataFrame, ok: DataFrame):
+def product_operands(cells: DataFrame, ok: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cells of the left and the right operand of every request in ``ok``, within their shapes."""
     a = _side(cells, ok, "left_id").where(
         (F.col("i") < F.col("left_rows")) & (F.col("j") < F.col("left_cols"))
     ).select("request_id", "i", "j", "value")
@@ -223,7 +224,7 @@ def _strassen_products(cells: DataFrame, ok: DataFrame) -> DataFrame:
     p = next_power_of_two(n)
     depth = F.when(p <= 1, F.lit(0)).otherwise(F.round(F.log2(p.cast("double"))).cast("int"))
     lv = F.least(F.coalesce(F.col("levels"), F.lit(1)), depth)
-    a, b = _product_operands(cells, ok)
+    a, b = product_operands(cells, ok)
     size = ok.select("request_id", F.col("left_rows").alias("size"), lv.alias("levels"))
     return strassen_square(a, b, size, None, ["request_id"])
 
@@ -235,7 +236,7 @@ def matrix_request_products(spark: SparkSession, root: str) -> DataFrame:
     """
     cells, shapes = operands(spark, root)
     checks = request_checks(spark, root, shapes).where(F.col("status") == "ok")
-    a, b = _product_operands(cells, checks.where(F.col("op").isin("multiply", "strassen")))
+    a, b = product_operands(cells, checks.where(F.col("op").isin("multiply", "strassen")))
     out = matmul(a, b, ["request_id"])
     return out.where(F.col("value") != 0).select("request_id", "i", "j", "value")
 

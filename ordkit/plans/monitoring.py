@@ -1,11 +1,12 @@
-"""Jobs that watch the point feed: trends, shifts, drifting sources, outliers, and totals that have changed since publication."""
+"""Jobs that watch the point feed: trends, shifts, drifting sources, outliers, related series, daily loads, and totals that have changed."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.ordering import number_key
+from ..functions.ordering import number_key, utc_day
+from ..operators.correlation import closest_correlations
 from ..operators.groups import join_group_values, lower_medians, ordered_pairs
 from ..operators.scan import ordered_scan
 from ..session import ensure_checkpoint_dir
@@ -104,6 +105,36 @@ def restated_totals_report(spark: SparkSession, root: str, as_of: str = "2026-01
     return changed.select(*KEY, "old_total", "new_total", (F.col("new_total") - F.col("old_total")).alias("change"))
 
 
+def series_daily_correlations(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The ``k`` series whose mean readings per day move most closely with those of each series, up or down.
+
+    Two series are compared over the days that both have, if there are at least 30.
+    """
+    ensure_checkpoint_dir(spark)
+    points = _numbers(spark, root, "recorded_at").where(F.abs("reading") != float("inf"))
+    levels = points.groupBy(S, F.unix_date(utc_day("recorded_at")).alias("day")).agg(F.avg("reading").alias("level"))
+    return closest_correlations(levels, S, "day", "level", k, least=30).withColumnRenamed("n_shared", "n_days")
+
+
+def daily_load_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """What each day's deliveries added to the curated table and replaced in it, with the totals after that day.
+
+    A position changes at most once a day in this view: its latest delivery of the day follows that of the last
+    day on which it was delivered. Only one row for each day is left when the running totals are taken.
+    """
+    version = F.struct("loaded_at", "point_id")
+    days = read_table(spark, root, "series_points").groupBy(*KEY, utc_day("loaded_at").alias("load_day")).agg(
+        F.count_distinct("point_id").alias("_deliveries"), F.max_by("units", version).cast("decimal(20,0)").alias("_units"))
+    earlier = Window.partitionBy(*KEY).orderBy("load_day")
+    new, change = F.row_number().over(earlier) == 1, F.coalesce("_units", F.lit(0)) - F.coalesce(F.lag("_units").over(earlier), F.lit(0))
+    ledger = days.withColumns({"_new": new, "_change": change}).groupBy("load_day").agg(
+        F.sum("_deliveries").alias("n_deliveries"), F.count_if("_new").alias("n_new"), F.count_if(~F.col("_new")).alias("n_replaced"),
+        F.sum("_change").cast("decimal(38,0)").alias("change_units"))
+    upto = Window.orderBy("load_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return ledger.select("load_day", "n_deliveries", "n_new", "n_replaced", F.sum("n_new").over(upto).alias("n_positions"),
+                         F.sum("change_units").over(upto).cast("decimal(38,0)").alias("closing_units"), "change_units")
+
+
 SERIES_TREND_TEST_SQL = "WITH " + CURRENT_POINTS_SQL + """,
 r AS (SELECT series_id, pos, reading FROM cur WHERE reading IS NOT NULL AND NOT isnan(reading)),
 c AS (SELECT series_id, count(*) AS n FROM r GROUP BY 1 HAVING count(*) > 1),
@@ -152,3 +183,26 @@ ot AS (SELECT series_id, pos, coalesce(sum(units) OVER (PARTITION BY series_id O
 SELECT series_id, pos, old_total, new_total, new_total - old_total AS change
 FROM ot JOIN nt USING (series_id, pos) WHERE old_total <> new_total
 """
+
+SERIES_DAILY_CORRELATIONS_SQL = "WITH " + CURRENT_POINTS_SQL + """,
+l AS (SELECT series_id, (recorded_at AT TIME ZONE 'UTC')::DATE AS day, avg(reading) AS v FROM cur WHERE isfinite(reading) GROUP BY 1, 2),
+p AS (SELECT a.series_id, b.series_id AS other_id, count(*) AS n_days, corr(a.v, b.v) AS r
+      FROM l a JOIN l b ON a.day = b.day AND a.series_id <> b.series_id GROUP BY 1, 2
+      HAVING count(*) >= 30 AND max(a.v) - min(a.v) > 1e-9 * max(abs(a.v)) AND max(b.v) - min(b.v) > 1e-9 * max(abs(b.v)))
+SELECT series_id, row_number() OVER (PARTITION BY series_id ORDER BY abs(r) DESC, other_id)::INT AS rank, other_id, n_days, r
+FROM p QUALIFY rank <= 5
+"""
+
+DAILY_LOAD_LEDGER_SQL = """
+WITH d AS (SELECT DISTINCT point_id, series_id, pos, units, loaded_at, (loaded_at AT TIME ZONE 'UTC')::DATE AS day FROM series_points),
+days AS (SELECT day, count(*) AS n_deliveries, count(DISTINCT (series_id, pos)) AS n_touched FROM d GROUP BY 1),
+firsts AS (SELECT day, count(*) AS n_new FROM (SELECT min(day) AS day FROM d GROUP BY series_id, pos) GROUP BY 1),
+held AS (SELECT day, until, units FROM (
+           SELECT *, lead(day) OVER (PARTITION BY series_id, pos ORDER BY loaded_at, point_id) AS until FROM d)
+         WHERE until IS DISTINCT FROM day),
+t AS (SELECT days.day, count(*) AS n_positions, coalesce(sum(units), 0) AS closing
+      FROM days JOIN held ON held.day <= days.day AND (until IS NULL OR until > days.day) GROUP BY 1)
+SELECT day AS load_day, n_deliveries, coalesce(n_new, 0) AS n_new, n_touched - coalesce(n_new, 0) AS n_replaced, n_positions,
+       closing::DECIMAL(38, 0) AS closing_units, (closing - coalesce(lag(closing) OVER (ORDER BY day), 0))::DECIMAL(38, 0) AS change_units
+FROM days JOIN t USING (day) LEFT JOIN firsts USING (day)
+"""

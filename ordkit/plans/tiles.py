@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.matrix import matmul, matrix_shape, matrix_subtract
+from ..session import ensure_checkpoint_dir
 from ..sources.tables import read_table
-from .matrices import ASSEMBLE_TILED_MATRICES_SQL, TILE, assemble_tiled_matrices
+from .matrices import ASSEMBLE_TILED_MATRICES_SQL, TILE, assemble_tiled_matrices, operands, product_operands, request_checks
 
 
 def _inside(i: Column, j: Column) -> Column:
@@ -72,6 +74,50 @@ def tiled_matrix_refresh(spark: SparkSession, root: str) -> DataFrame:
     return refresh_tiles(assemble_tiled_matrices(spark, root), judged_deliveries(spark, root))
 
 
+def restated_matrix_products(spark: SparkSession, root: str) -> DataFrame:
+    """The cells of requested products that newly sent tiles change, with the old and the new value.
+
+    Only requests with a renewed operand are looked at. With A and B the old operands and A' and B' the new ones, the
+    product changes by (A' - A) B' + A (B' - B), so only changed entries tell which of its cells to report; equal
+    sums in another order don't count as changes. A product that doesn't exist before or after counts as all 0.
+    """
+    ensure_checkpoint_dir(spark)
+    deliveries = judged_deliveries(spark, root).checkpoint()
+    renewed = deliveries.where("reason is null").select(F.col("parent_id").alias("matrix_id")).distinct()
+    wanted = read_table(spark, root, "matrix_requests").where(F.col("op").isin("multiply", "strassen"))
+    either = wanted.select("request_id", F.explode(F.array("left_id", "right_id")).alias("matrix_id"))
+    wanted = either.join(renewed, "matrix_id", "left_semi").select("request_id").distinct()
+
+    cells, shapes = operands(spark, root)
+    fresh = refresh_tiles(cells.join(renewed, "matrix_id", "left_semi"), deliveries).checkpoint()
+    declared = read_table(spark, root, "matrices").select("matrix_id", F.col("n_rows").alias("_rows"), F.col("n_cols").alias("_cols"))
+    found = renewed.join(matrix_shape(fresh, ["matrix_id"]).withColumnsRenamed({"n_rows": "_r", "n_cols": "_c"}), "matrix_id", "left").na.fill(0)
+    new_shapes = shapes.join(declared, "matrix_id").join(found, "matrix_id", "left").withColumns({
+        "n_rows": F.coalesce("_rows", "_r", "n_rows"), "n_cols": F.coalesce("_cols", "_c", "n_cols")})
+    states = []
+    for own_cells, own_shapes in ((cells, shapes), (cells.join(renewed, "matrix_id", "left_anti").unionByName(fresh), new_shapes)):
+        conform = request_checks(spark, root, own_shapes).where("status = 'ok'").join(wanted, "request_id", "left_semi")
+        states.append([side.checkpoint() for side in product_operands(own_cells, conform)])
+    (old_a, old_b), (new_a, new_b) = states
+
+    change_a, change_b = (matrix_subtract(new, old, ["request_id"]).where("value != 0") for new, old in ((new_a, old_a), (new_b, old_b)))
+    products = [(old_a, old_b), (new_a, new_b), (change_a, new_b), (old_a, change_b)]
+    left, right = (_stacked([p[side] for p in products]) for side in (0, 1))
+    term = {name: F.coalesce(F.sum(F.when(F.col("_term").isin(*terms), F.col("value"))), F.lit(0.0)).alias(name)
+            for name, terms in (("old_value", [0]), ("new_value", [1]), ("_change", [2, 3]))}
+    changed = matmul(left, right, ["request_id", "_term"]).groupBy("request_id", "i", "j").agg(*term.values())
+    return changed.where("_change != 0 and old_value != new_value").drop("_change")
+
+
+def _stacked(parts: list[DataFrame]) -> DataFrame:
+    """Cells of several matrices in one table, told apart by ``_term``."""
+    out = None
+    for n, part in enumerate(parts):
+        own = part.select("request_id", F.lit(n).alias("_term"), "i", "j", "value")
+        out = own if out is None else out.unionByName(own)
+    return out
+
+
 MATRIX_TILE_CHECKS_SQL = """
 WITH e AS (
   SELECT 'catalog' AS source, m.matrix_id AS tile_id, c.matrix_id IS NOT NULL AS entry, c.i, c.j

@@ -20,6 +20,8 @@ CASES = [
     (monitoring.series_level_shifts, monitoring.SERIES_LEVEL_SHIFTS_SQL, ["series_id"]),
     (monitoring.series_outlier_quarantine, monitoring.SERIES_OUTLIER_QUARANTINE_SQL, ["series_id", "pos"]),
     (monitoring.restated_totals_report, monitoring.RESTATED_TOTALS_REPORT_SQL, ["series_id", "pos"]),
+    (monitoring.series_daily_correlations, monitoring.SERIES_DAILY_CORRELATIONS_SQL, ["series_id", "rank"]),
+    (monitoring.daily_load_ledger, monitoring.DAILY_LOAD_LEDGER_SQL, ["load_day"]),
     (tiles.matrix_tile_checks, tiles.MATRIX_TILE_CHECKS_SQL, ["source", "tile_id"]),
     (tiles.tiled_matrix_refresh, tiles.TILED_MATRIX_REFRESH_SQL, ["matrix_id", "i", "j"]),
     (intervals.series_time_weighted_days, intervals.SERIES_TIME_WEIGHTED_DAYS_SQL, ["series_id", "day"]),
