@@ -44,6 +44,24 @@ the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See
 details."""
 
 
+#: Creative Commons licences: the end of the identifier, and what the name says after "Attribution".
+CREATIVE_COMMONS = [
+    ("BY", ""),
+    ("BY-SA", "-ShareAlike"),
+    ("BY-ND", "-NoDerivatives"),
+    ("BY-NC", "-NonCommercial"),
+    ("BY-NC-SA", "-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "-NonCommercial-NoDerivatives"),
+]
+#: Versions of these licences, and how their names go on.
+CREATIVE_COMMONS_VERSIONS = {"3.0": "Unported License", "4.0": "International License"}
+#: Licences that source files often name by an identifier alone.
+IDENTIFIERS = [
+    "0BSD", "AGPL-3.0-only", "AGPL-3.0-or-later", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "CC0-1.0", "CC-BY-4.0",
+    "CC-BY-SA-4.0", "EPL-1.0", "EPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later", "ISC",
+    "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later", "MIT", "MPL-2.0", "Unlicense", "Zlib",
+]
+
 #: (licence, text); the licences are named by their SPDX identifiers where they have one.
 TEMPLATES = [
     ("Apache-2.0", "under the Apache License, Version 2.0"),
@@ -57,15 +75,40 @@ TEMPLATES = [
     ("LGPL-3.0", "GNU Lesser General Public License, version 3"),
     ("AGPL-3.0", "GNU Affero General Public License, version 3"),
     ("CC0-1.0", "CC0 1.0 Universal"),
-    ("CC-BY-4.0", "CC BY 4.0"),
-    ("CC-BY-SA-4.0", "CC BY-SA 4.0"),
-    ("CC-BY-ND-4.0", "CC BY-ND 4.0"),
-    ("CC-BY-NC-4.0", "CC BY-NC 4.0"),
-    ("CC-BY-NC-SA-4.0", "CC BY-NC-SA 4.0"),
-    ("CC-BY-NC-ND-4.0", "CC BY-NC-ND 4.0"),
-    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
-    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
+    *((f"CC-{kind}-{version}", f"CC {kind} {version}") for kind, _ in CREATIVE_COMMONS for version in CREATIVE_COMMONS_VERSIONS),
+    *((f"CC-{kind}-{version}", f"Creative Commons Attribution{terms} {version} {rest}") for kind, terms in CREATIVE_COMMONS
+      for version, rest in CREATIVE_COMMONS_VERSIONS.items()),
+    *((licence, f"SPDX-License-Identifier: {licence}") for licence in IDENTIFIERS),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("MPL-2.0", """
+This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+    ("EPL-2.0", """
+This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0
+which is available at https://www.eclipse.org/legal/epl-2.0/"""),
+    ("Zlib", """
+This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held
+liable for any damages arising from the use of this software.
+Permission is granted to anyone to use this software for any purpose, including commercial applications, and to
+alter it and redistribute it freely, subject to the following restrictions:
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the original software.
+If you use this software in a product, an acknowledgment in the product documentation would be appreciated but is
+not required.
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original
+software.
+3. This notice may not be removed or altered from any source distribution."""),
+    ("Unlicense", """
+This is free and unencumbered software released into the public domain.
+Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form
+or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.
+In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any and all copyright
+interest in the software to the public domain. We make this dedication for the benefit of the public at large and to
+the detriment of our heirs and successors. We intend this dedication to be an overt act of relinquishment in
+perpetuity of all present and future rights to this software under copyright law.
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE
+LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""),
     ("all-rights-reserved", "All rights reserved"),
     ("MIT", """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated

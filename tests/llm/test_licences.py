@@ -78,3 +78,21 @@ def test_gnu_notices_are_told_apart(licence, name, version, work):
              f"{start} version {version} {publisher}.\n{rest}"]
     found = find_licences(pa.array(texts), compile_templates(TEMPLATES), 0.9)
     assert [[f["licence"] for f in own] for own in found] == [[f"{licence}-or-later"]] * 2 + [[f"{licence}-only"]] * 3
+
+
+@pytest.mark.parametrize("licence, notice", [
+    ("MPL-2.0", """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at http://mozilla.org/MPL/2.0/. */"""),
+    ("EPL-2.0", """ * This program and the accompanying materials are made
+ * available under the terms of the Eclipse Public License 2.0
+ * which is available at https://www.eclipse.org/legal/epl-2.0/"""),
+    ("GPL-2.0-only", "// SPDX-License-Identifier: GPL-2.0-only"), ("LGPL-2.1-or-later", "# SPDX-License-Identifier: LGPL-2.1-or-later"),
+    ("MIT", "/* SPDX-License-Identifier: MIT */"), ("Apache-2.0", "   Apache License\n   Version 2.0, January 2004"),
+    ("CC-BY-SA-3.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License."),
+    ("CC-BY-NC-ND-4.0", "licensed under the Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"),
+    ("CC-BY-3.0", "Text under CC BY 3.0."),
+])
+def test_usual_notices_name_their_licence(licence, notice):
+    found = find_licences(pa.array(["#!/bin/sh\n" + notice + "\nimport os"]), compile_templates(TEMPLATES), 0.9)
+    assert [f["licence"] for f in found[0]] == [licence]
