@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordkit.llm.common import read_table
+from ordkit.llm.common import BROADCAST_ROWS, materialise, read_table
 from ordkit.llm.labelled import add_scores, binary_rows, known_labels, label_sample, log_odds_shift
 from ordkit.llm.textbytes import LOWER, text_slices, words
 
@@ -31,6 +31,8 @@ FILTERS = 4
 DIM = 8
 #: Most labelled documents that the model is fitted on; half of them are toxic if there are as many.
 SAMPLE = 6000
+#: Most words in them, all told; each takes 16 bytes on the driver.
+SAMPLE_WORDS = 4_000_000
 #: Gradient steps, of 32 documents each, however many documents there are.
 STEPS = 800
 #: Sampled documents that must hold a word or beginning for it to get a vector.
@@ -149,6 +151,22 @@ def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("_label"), pa.array(rows, pa.binary())], ["doc_id", "label", "words"])
 
 
+def within(rows: DataFrame, words: int) -> DataFrame:
+    """Whole texts of the sample with at most ``words`` words together, in an order that depends on their contents only.
+
+    A text that no longer fits is left out, and shorter ones after it may still fit.
+    """
+    place = F.xxhash64("doc_id", "words")
+    rows = materialise(rows)
+    over, left = [], words * 4 * (1 + len(BEGINNINGS))
+    for key, size in sorted(map(tuple, rows.select(place, F.length("words")).collect())):  # two numbers for each sampled text
+        if size <= left:
+            left -= size
+        else:
+            over.append(key)
+    return rows.where(~place.isin(over)) if over else rows
+
+
 def best_threshold(least: np.ndarray, most: np.ndarray, toxic: np.ndarray, others: np.ndarray) -> float:
     """The score from which a text counts as toxic, for the largest F1; between the two bins it divides.
 
@@ -166,8 +184,12 @@ def fit_thresholds(docs: DataFrame, known: DataFrame, fitted: pa.Table, model: T
     """A threshold for all texts (None), and one for each language with at least ``least`` toxic and other texts.
 
     They come from all labelled texts but the ``fitted`` ones (``doc_id``, ``label``), for which others of their class
-    count the more. Texts are scored before they meet their labels, so that only scores are shuffled.
+    count the more. If the labels are few enough to broadcast, only labelled texts are scored; otherwise texts are scored
+    before they meet their labels, so that only scores are shuffled.
     """
+    known = materialise(known)
+    if known.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
+        docs = docs.join(F.broadcast(known.select("doc_id")), "doc_id", "left_semi")
     ids = F.broadcast(docs.sparkSession.createDataFrame(fitted.select(["doc_id"])))
     unseen = docs.select("doc_id", "text", "lang").join(ids, "doc_id", "left_anti")
     scored = add_scores(unseen, model.scores, "_score", keep_text=False).join(known, "doc_id")
@@ -190,16 +212,19 @@ def fit_thresholds(docs: DataFrame, known: DataFrame, fitted: pa.Table, model: T
     return found
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, least: int = 50) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, least: int = 50, most_words: int = SAMPLE_WORDS) -> ToxicityModel:
     """Fit on at most ``sample`` rows of ``labels`` (``doc_id``, ``toxic``), with texts and languages from ``docs``.
 
+    The sampled texts are whole and have at most ``most_words`` words together.
+
     A fifth of the sample is kept apart. With all labelled texts beyond the sample, it sets the thresholds: one for
     all texts, and one for each language with at least ``least`` toxic and other texts there. Without labelled texts
     of both classes, every text scores as the share of label 1 (0.5 without labels), and none is toxic.
     """
     drawn, counts = label_sample(labels, "toxic", sample)
     texts = docs.select("doc_id", "text").join(drawn, "doc_id").select("doc_id", "_label", "text").limit(2 * sample)
-    rows = texts.mapInArrow(_sequences, docs.select("doc_id").schema.add("label", "integer").add("words", "binary")).toArrow()
+    rows = texts.mapInArrow(_sequences, docs.select("doc_id").schema.add("label", "integer").add("words", "binary"))
+    rows = within(rows, most_words).toArrow()
     y = rows.column("label").to_numpy().astype(int)
     parts = 1 + len(BEGINNINGS)
     if len(set(y)) < 2:

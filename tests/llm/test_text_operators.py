@@ -21,7 +21,7 @@ from ordkit.llm.mixing import mix_sources, water_fill, word_count
 from ordkit.llm.neardup import near_duplicates
 from ordkit.llm.neighbours import search
 from ordkit.llm.quality import fit_quality, score_quality
-from ordkit.llm.toxicity import best_threshold, fit_toxicity, score_toxicity
+from ordkit.llm.toxicity import best_threshold, fit_toxicity, score_toxicity, within
 from ordkit.llm.warc import read_records, write_archives
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -175,6 +175,16 @@ def test_rare_languages_have_thresholds_from_all_labels(spark):
     assert set(model.thresholds) == {None, "en", "es"} and all(0 < t < 1 for t in model.thresholds.values())
 
 
+def test_samples_hold_whole_texts_within_a_number_of_words(spark):
+    sizes = {i: 50_000 if i % 10 == 0 else i for i in range(200)}
+    rows = spark.createDataFrame([(i, i % 2, bytes(16 * n)) for i, n in sizes.items()], "doc_id long, label int, words binary")
+    for most in (0, 1, 40_000, 120_000, 10**7):
+        kept = {r["doc_id"]: len(r["words"]) // 16 for r in within(rows.repartition(3), most).collect()}
+        assert sum(kept.values()) <= most and all(sizes[i] == n for i, n in kept.items())
+        assert all(i in kept or n > most - sum(kept.values()) for i, n in sizes.items())  # no text left out that still fits
+    assert len(kept) == 200
+
+
 def test_thresholds_have_the_largest_f1():
     least, most = np.array([0.1, 0.5, 0.3, 0.9]), np.array([0.2, 0.6, 0.4, 0.95])
     assert best_threshold(least, most, np.array([0, 5, 1, 9]), np.array([50, 1, 9, 0])) == pytest.approx(0.45)
