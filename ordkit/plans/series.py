@@ -255,9 +255,9 @@ def series_compact_valid(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _join_series_values(points: DataFrame, values: DataFrame) -> DataFrame:
-    """Join one row of ``values`` per series to the points, with each series dealt over ``SHARES`` keys by position."""
+    """Join one row of ``values`` per series to the points, with each series dealt over ``SHARES`` keys by position, and merged as in ``join_group_values``."""
     repeated = values.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
-    return points.withColumn("_share", F.coalesce(F.pmod("pos", F.lit(SHARES)), F.lit(0)).cast("int")).join(repeated, on=[S, "_share"]).drop("_share")
+    return points.withColumn("_share", F.coalesce(F.pmod("pos", F.lit(SHARES)), F.lit(0)).cast("int")).join(repeated.hint("merge"), on=[S, "_share"]).drop("_share")
 
 
 def series_pivot_partition(spark: SparkSession, root: str) -> DataFrame:

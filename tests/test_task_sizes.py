@@ -30,3 +30,19 @@ def test_product_cells_are_summed_before_the_shuffle(spread):
     product = matmul(requests, requests, ["request_id"])
     assert max(counted(product, "Exchange", "shuffleRecordsWritten")) <= 2 * 3 * 48 * 48
     assert {tuple(r) for r in product.select("request_id", "value").distinct().collect()} == {(n, 48.0) for n in range(3)}
+
+
+def points_table(spark, folder, n_series):
+    """A feed of two made-up points for each series."""
+    rows = spark.range(2 * n_series)
+    at = F.timestamp_seconds(F.col("id")).alias
+    rows.select(F.col("id").alias("point_id"), F.expr("id div 2").alias("series_id"), (F.col("id") % 2).alias("pos"), F.lit(1).cast("long").alias("units"),
+                F.col("id").cast("double").alias("reading"), at("recorded_at"), at("loaded_at"), F.lit("device").alias("source"),
+                ).write.parquet(f"{folder}/series_points.parquet")
+    return str(folder)
+
+
+def test_pyramid_broadcasts_no_repeated_counts(spark, tmp_path):
+    pyramid = series.series_pair_sum_pyramid(spark, points_table(spark, tmp_path, 2000))
+    assert max(counted(pyramid, "BroadcastExchange", "numOutputRows"), default=0) <= 2000
+    assert pyramid.count() == 3 * 2000
