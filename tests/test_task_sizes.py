@@ -46,3 +46,10 @@ def test_pyramid_broadcasts_no_repeated_counts(spark, tmp_path):
     pyramid = series.series_pair_sum_pyramid(spark, points_table(spark, tmp_path, 2000))
     assert max(counted(pyramid, "BroadcastExchange", "numOutputRows"), default=0) <= 2000
     assert pyramid.count() == 3 * 2000
+
+
+def test_pivots_reach_their_points_without_a_broadcast_of_repeats(spark):
+    points = spark.range(4000).select(F.expr("id div 2").alias("series_id"), (F.col("id") % 2).alias("pos"))
+    joined = series._join_series_values(points, points.groupBy("series_id").agg(F.max("pos").alias("pivot")))
+    assert max(counted(joined, "BroadcastExchange", "numOutputRows"), default=0) <= 2000
+    assert joined.where("pivot = 1").count() == 4000
