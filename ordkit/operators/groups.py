@@ -17,10 +17,14 @@ DIGITS = range(16)
 
 
 def join_group_values(rows: DataFrame, values: DataFrame, by: Sequence[str], spread: str) -> DataFrame:
-    """Join ``values``, one row per group, to the rows, whose groups are dealt over ``SHARES`` keys by ``spread``."""
+    """Join ``values``, one row per group, to the rows, whose groups are dealt over ``SHARES`` keys by ``spread``.
+
+    The repeated values are merged, not broadcast: with many groups they are far larger than ``values``, which Spark
+    would judge them by.
+    """
     repeated = values.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
     share = F.pmod(F.xxhash64(spread), F.lit(SHARES)).cast("int")
-    return rows.withColumn("_share", share).join(repeated, on=[*by, "_share"]).drop("_share")
+    return rows.withColumn("_share", share).join(repeated.hint("merge"), on=[*by, "_share"]).drop("_share")
 
 
 def lower_medians(rows: DataFrame, value: str, by: Sequence[str], name: str = "median") -> DataFrame:

@@ -53,3 +53,10 @@ def test_pivots_reach_their_points_without_a_broadcast_of_repeats(spark):
     joined = series._join_series_values(points, points.groupBy("series_id").agg(F.max("pos").alias("pivot")))
     assert max(counted(joined, "BroadcastExchange", "numOutputRows"), default=0) <= 2000
     assert joined.where("pivot = 1").count() == 4000
+
+
+def test_group_values_are_not_broadcast_as_repeats(spark):
+    rows = spark.range(4000).select(F.expr("id div 2").alias("g"), "id")
+    joined = join_group_values(rows, rows.groupBy("g").agg(F.count(F.lit(1)).alias("n")), ["g"], "id")
+    assert max(counted(joined, "BroadcastExchange", "numOutputRows"), default=0) <= 2000
+    assert joined.where("n = 2").count() == 4000
