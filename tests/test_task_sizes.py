@@ -60,3 +60,10 @@ def test_group_values_are_not_broadcast_as_repeats(spark):
     joined = join_group_values(rows, rows.groupBy("g").agg(F.count(F.lit(1)).alias("n")), ["g"], "id")
     assert max(counted(joined, "BroadcastExchange", "numOutputRows"), default=0) <= 2000
     assert joined.where("n = 2").count() == 4000
+
+
+def test_products_broadcast_no_copies_of_an_operand(spark):
+    tall = dense(spark, 1000, 4)
+    product = matmul(tall.select(F.col("j").alias("i"), F.col("i").alias("j"), "value"), tall)
+    assert max(counted(product, "BroadcastExchange", "numOutputRows")) <= 8
+    assert [r["value"] for r in product.collect()] == [1000.0] * 16
