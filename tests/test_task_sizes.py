@@ -67,3 +67,9 @@ def test_products_broadcast_no_copies_of_an_operand(spark):
     product = matmul(tall.select(F.col("j").alias("i"), F.col("i").alias("j"), "value"), tall)
     assert max(counted(product, "BroadcastExchange", "numOutputRows")) <= 8
     assert [r["value"] for r in product.collect()] == [1000.0] * 16
+
+
+def test_cross_products_are_summed_before_the_shuffle(spread):
+    square = gram(dense(spread, 200, 40), on="i", half=True)
+    assert sum(counted(square, "Exchange", "shuffleRecordsWritten")) <= 200 * 40 + 40 * 41 // 2
+    assert [r["value"] for r in square.collect()] == [200.0] * (40 * 41 // 2)
