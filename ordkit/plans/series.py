@@ -394,11 +394,16 @@ def global_median_approx(spark: SparkSession, root: str, accuracy: int = 5_000)
 
 
 def approx_distinct_readings(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct readings per series (HyperLogLog++), capped by the exact point count."""
+    """Approximate distinct readings per series (HyperLogLog sketches), capped by the exact point count.
+
+    A sketch grows with the values that it has seen, so the many short series take little memory. ``rsd`` is the
+    relative standard error of a full one.
+    """
+    size = math.ceil(2 * math.log2(1.04 / rsd))
     pts = readings(spark, root)
     agg = pts.groupBy(S).agg(
         F.count(F.lit(1)).cast("long").alias("n_points"),
-        F.approx_count_distinct(number_key("reading"), rsd).alias("_d"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(number_key("reading")), size)).alias("_d"),
     )
     return agg.select(S, "n_points", F.least(F.col("_d").cast("long"), F.col("n_points")).alias("n_distinct"))
 

@@ -73,3 +73,9 @@ def test_cross_products_are_summed_before_the_shuffle(spread):
     square = gram(dense(spread, 200, 40), on="i", half=True)
     assert sum(counted(square, "Exchange", "shuffleRecordsWritten")) <= 200 * 40 + 40 * 41 // 2
     assert [r["value"] for r in square.collect()] == [200.0] * (40 * 41 // 2)
+
+
+def test_sketches_of_short_series_are_small(spark, tmp_path):
+    found = series.approx_distinct_readings(spark, points_table(spark, tmp_path, 2000))
+    assert max(counted(found, "Exchange", "dataSize")) < 2000 * 1000
+    assert found.where("n_distinct = 2").count() == 2000
