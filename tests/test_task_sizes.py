@@ -79,3 +79,10 @@ def test_sketches_of_short_series_are_small(spark, tmp_path):
     found = series.approx_distinct_readings(spark, points_table(spark, tmp_path, 2000))
     assert max(counted(found, "Exchange", "dataSize")) < 2000 * 1000
     assert found.where("n_distinct = 2").count() == 2000
+
+
+def test_a_long_feed_is_dealt_into_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(points, "TASK_ROWS", 100)
+    report = points.duplicate_point_report(spark, points_table(spark, tmp_path, 1000))
+    assert len(counted(report, "Exchange", "numPartitions")) and max(counted(report, "Exchange", "numPartitions")) == 20
+    assert report.where("n_deliveries = 2 and n_repeats = 0 and n_positions = 2").count() == 1000
