@@ -86,3 +86,12 @@ def test_a_long_feed_is_dealt_into_more_tasks(spark, tmp_path, monkeypatch):
     report = points.duplicate_point_report(spark, points_table(spark, tmp_path, 1000))
     assert len(counted(report, "Exchange", "numPartitions")) and max(counted(report, "Exchange", "numPartitions")) == 20
     assert report.where("n_deliveries = 2 and n_repeats = 0 and n_positions = 2").count() == 1000
+
+
+def test_lengths_of_a_long_feed_take_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(points, "TASK_ROWS", 100)
+    root = points_table(spark, tmp_path, 1000)
+    spark.range(1000).select(F.col("id").alias("series_id"), F.lit(2).cast("long").alias("declared_len")).write.parquet(f"{root}/series.parquet")
+    lengths = points.series_lengths(spark, root)
+    assert max(counted(lengths, "Exchange", "numPartitions")) == 20
+    assert lengths.where("matches").count() == 1000
