@@ -95,3 +95,9 @@ def test_lengths_of_a_long_feed_take_more_tasks(spark, tmp_path, monkeypatch):
     lengths = points.series_lengths(spark, root)
     assert max(counted(lengths, "Exchange", "numPartitions")) == 20
     assert lengths.where("matches").count() == 1000
+
+
+def test_products_of_several_terms_shuffle_each_cell_once(spread):
+    terms = dense(spread, 32, 32).crossJoin(spread.range(4).select(F.col("id").alias("request_id"), F.lit(0).alias("_term")))
+    product = matmul(terms, terms, ["request_id", "_term"])
+    assert max(counted(product, "Exchange", "shuffleRecordsWritten")) <= 2 * 4 * 32 * 32
