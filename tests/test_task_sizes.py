@@ -101,3 +101,11 @@ def test_products_of_several_terms_shuffle_each_cell_once(spread):
     terms = dense(spread, 32, 32).crossJoin(spread.range(4).select(F.col("id").alias("request_id"), F.lit(0).alias("_term")))
     product = matmul(terms, terms, ["request_id", "_term"])
     assert max(counted(product, "Exchange", "shuffleRecordsWritten")) <= 2 * 4 * 32 * 32
+
+
+def test_powers_shuffle_each_cell_once(spread):
+    m = dense(spread, 32, 32).withColumn("matrix_id", F.lit(1))
+    m2 = matmul(m, m, ["matrix_id"])
+    m4 = matmul(m2, m2, ["matrix_id"])
+    assert max(counted(m4, "Exchange", "shuffleRecordsWritten")) <= 2 * 32 * 32
+    assert {r["value"] for r in m4.collect()} == {32.0 ** 3}
