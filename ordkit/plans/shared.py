@@ -97,8 +97,12 @@ def parts_ordered_together(spark: SparkSession, root: str, k: int = 10) -> DataF
     """
     held = read_table(spark, root, "lineitem").where("l_partkey is not null").select(F.col("l_orderkey").alias("i"), F.col("l_partkey").alias("j")).distinct()
     sizes = held.groupBy(F.col("j").alias("partkey")).agg(F.count(F.lit(1)).alias("n_orders"))
-    both = gram(held.withColumn("value", F.lit(1).cast("long")), [], on="i").where("a != b").select(F.col("a").alias("partkey"), F.col("b").alias("other_partkey"), F.col("value").cast("long").alias("n_both"))
-    pairs = both.join(sizes, "partkey").join(sizes.toDF("other_partkey", "_others"), "other_partkey")
+    both = gram(held.withColumn("value", F.lit(1).cast("long")), [], on="i", half=True).where("a != b").withColumnRenamed("value", "n_both")
+    both = both.join(sizes.toDF("a", "_n_a"), "a").join(sizes.toDF("b", "_n_b"), "b")
+    # Each pair is counted and joined once, and given both ways.
+    sides = [F.struct(F.col(x).alias("partkey"), F.col(y).alias("other_partkey"), F.col(f"_n_{x}").alias("n_orders"), F.col(f"_n_{y}").alias("_others"))
+             for x, y in ("ab", "ba")]
+    pairs = both.select(F.explode(F.array(*sides)).alias("_p"), "n_both").select("_p.*", "n_both")
     pairs = pairs.withColumn("similarity", F.col("n_both") / (F.col("n_orders") + F.col("_others") - F.col("n_both")))
     best = Window.partitionBy("partkey").orderBy(F.desc("similarity"), "other_partkey")
     top = pairs.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

@@ -109,3 +109,12 @@ def test_powers_shuffle_each_cell_once(spread):
     m4 = matmul(m2, m2, ["matrix_id"])
     assert max(counted(m4, "Exchange", "shuffleRecordsWritten")) <= 2 * 32 * 32
     assert {r["value"] for r in m4.collect()} == {32.0 ** 3}
+
+
+def test_pairs_of_parts_are_shuffled_once_for_both(spark, tmp_path):
+    lines = spark.range(1200).select(F.expr("id div 6").alias("l_orderkey"), F.col("id").alias("l_partkey"))
+    lines.write.parquet(f"{tmp_path}/lineitem.parquet")
+    found = shared.parts_ordered_together(spark, str(tmp_path))
+    *others, ranked = sorted(counted(found, "Exchange", "shuffleRecordsWritten"))
+    assert ranked == 200 * 6 * 5 and max(others) == ranked // 2
+    assert found.where("similarity = 1").count() == 200 * 6 * 5
