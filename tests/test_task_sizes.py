@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ordkit.operators import matrix
 from ordkit.operators.groups import join_group_values
 from ordkit.operators.matrix import gram, matmul
-from ordkit.plans import points, series, shared
+from ordkit.operators.scan import ordered_scan
+from ordkit.plans import matrices, operator_queries, points, series, shared
 from plan_rows import counted
 
 
@@ -118,3 +120,10 @@ def test_pairs_of_parts_are_shuffled_once_for_both(spark, tmp_path):
     *others, ranked = sorted(counted(found, "Exchange", "shuffleRecordsWritten"))
     assert ranked == 200 * 6 * 5 and max(others) == ranked // 2
     assert found.where("similarity = 1").count() == 200 * 6 * 5
+
+
+def test_scan_offsets_take_little_memory(spark):
+    rows = spark.range(4000).select(F.expr("id div 1000").alias("g"), "id")
+    scanned = ordered_scan(rows, ["id"], ["g"], {"total": "id"}, buckets=7)
+    assert 0 < max(counted(scanned, "BroadcastExchange", "dataSize")) < 1_500_000
+    assert scanned.where("idx = id - 1000 * g").count() == 4000
