@@ -58,7 +58,9 @@ STEP = 3
 
 def path_table(spark: SparkSession, terms, max_levels: int = STEP) -> DataFrame:
     """For 0 to ``max_levels`` levels: (levels, quadrant path in base 4, product path in base 7,
-    sign product). Zero levels is the identity row."""
+    sign product). Zero levels is the identity row.
+
+    All are ints: Spark packs a join key of two ints into one number, which keeps the broadcast table small."""
     rows = []
     for levels in range(max_levels + 1):
         for combo in itertools.product(terms, repeat=levels):
@@ -69,7 +71,7 @@ def path_table(spark: SparkSession, terms, max_levels: int = STEP) -> DataFrame:
                 ppath = ppath * 7 + (p - 1)
                 coef *= c
             rows.append((levels, qpath, ppath, int(coef)))
-    return F.broadcast(spark.createDataFrame(rows, "_l int, _q long, _p long, _c int"))
+    return F.broadcast(spark.createDataFrame(rows, "_l int, _q int, _p int, _c int"))
 
 
 def _pow(base: int, exp):
@@ -84,7 +86,7 @@ def _down(m: DataFrame, table: DataFrame, by: Sequence[str]) -> DataFrame:
         digit = (F.floor(F.col("i") / half) % 2).cast("long") * 2 + (F.floor(F.col("j") / half) % 2).cast("long")
         q = q + F.when(F.col("_l") >= lv, digit * _pow(4, F.col("_l") - lv)).otherwise(F.lit(0).cast("long"))
     leaf = (F.col("_size") / _pow(2, F.col("_l"))).cast("long")
-    joined = m.withColumn("_q", q).join(table, on=["_l", "_q"], how="inner")
+    joined = m.withColumn("_q", q.cast("int")).join(table, on=["_l", "_q"], how="inner")
     out = joined.select(
         *by, "_levels", (F.col("_path") * _pow(7, F.col("_l")) + F.col("_p")).alias("_path"), leaf.alias("_size"),
         (F.col("i") % leaf).alias("i"), (F.col("j") % leaf).alias("j"), (F.col("value") * F.col("_c")).alias("value"),
@@ -94,7 +96,7 @@ def _down(m: DataFrame, table: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _up(m: DataFrame, table: DataFrame, by: Sequence[str]) -> DataFrame:
     """Ascend ``_l`` levels (0 to 3, per row): each product adds into its output quadrants."""
-    tagged = m.withColumn("_p", F.col("_path") % _pow(7, F.col("_l")))
+    tagged = m.withColumn("_p", (F.col("_path") % _pow(7, F.col("_l"))).cast("int"))
     joined = tagged.join(table, on=["_l", "_p"], how="inner")
     size = F.col("_size")
     di = F.lit(0).cast("long")

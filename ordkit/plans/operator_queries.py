@@ -27,6 +27,7 @@ from ..operators.sequence import (
 )
 from ..operators.strassen import strassen_matmul as strassen_general
 from ..operators.strassen import strassen_square as strassen_pow2
+from ..session import ensure_checkpoint_dir
 from ..sources.tables import read_table
 from .shared import order_date_positions
 
@@ -223,7 +224,9 @@ def matmul_query(spark: SparkSession, root: str) -> DataFrame:
 
 def strassen_square_query(spark: SparkSession, root: str) -> DataFrame:
     """``B @ B`` for the 64 x 64 co-occurrence matrix, by two levels of seven products."""
-    b = cooccurrence(embedding_cells(spark, root)).withColumn("value", F.col("value").cast("double"))
+    ensure_checkpoint_dir(spark)
+    # Both operands, and each step down, would count all vectors again.
+    b = cooccurrence(embedding_cells(spark, root)).withColumn("value", F.col("value").cast("double")).checkpoint()
     size = spark.range(1).select(F.lit(64).cast("long").alias("size"))
     return _as_long(strassen_pow2(b, b, size, STRASSEN_LEVELS))
 

@@ -127,3 +127,11 @@ def test_scan_offsets_take_little_memory(spark):
     scanned = ordered_scan(rows, ["id"], ["g"], {"total": "id"}, buckets=7)
     assert 0 < max(counted(scanned, "BroadcastExchange", "dataSize")) < 1_500_000
     assert scanned.where("idx = id - 1000 * g").count() == 4000
+
+
+def test_cooccurrence_is_counted_once_for_its_square(spark, tmp_path):
+    spark.range(50).select(F.col("id").alias("vec_id"), F.array([F.lit(1.0).cast("float")] * 64).alias("embedding")).write.parquet(f"{tmp_path}/embeddings.parquet")
+    square = operator_queries.strassen_square_query(spark, str(tmp_path))
+    assert max(counted(square, "BroadcastExchange", "dataSize")) < 1_500_000
+    assert not counted(square, "Scan parquet ", "numOutputRows")
+    assert {r["value"] for r in square.collect()} == {64 * 50 * 50}
