@@ -135,3 +135,12 @@ def test_cooccurrence_is_counted_once_for_its_square(spark, tmp_path):
     assert max(counted(square, "BroadcastExchange", "dataSize")) < 1_500_000
     assert not counted(square, "Scan parquet ", "numOutputRows")
     assert {r["value"] for r in square.collect()} == {64 * 50 * 50}
+
+
+def test_more_order_lines_take_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(matrix, "TASK_CELLS", 100)
+    lines = spark.range(2000).select((F.col("id") % 10).alias("l_suppkey"), F.expr("id div 10").alias("l_partkey"), F.lit(1.0).alias("l_quantity"))
+    lines.write.parquet(f"{tmp_path}/lineitem.parquet")
+    overlap = matrices.supplier_overlap_matrix(spark, str(tmp_path))
+    assert counted(overlap, "Exchange", "numPartitions").count(20) == 2
+    assert [r["value"] for r in overlap.collect()] == [200.0] * 100
