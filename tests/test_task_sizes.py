@@ -144,3 +144,9 @@ def test_more_order_lines_take_more_tasks(spark, tmp_path, monkeypatch):
     overlap = matrices.supplier_overlap_matrix(spark, str(tmp_path))
     assert counted(overlap, "Exchange", "numPartitions").count(20) == 2
     assert [r["value"] for r in overlap.collect()] == [200.0] * 100
+
+
+def test_tasks_hold_few_deliveries(spark):
+    rows = spark.range(4_000_000).select(F.col("id").alias("point_id"), F.lit(1).alias("series_id"), F.col("id").alias("pos"))
+    stats = points._position_stats(rows)
+    assert max(counted(stats.where("n_rows > 1"), "Exchange", "numPartitions")) == 16
