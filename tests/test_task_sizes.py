@@ -150,3 +150,26 @@ def test_tasks_hold_few_deliveries(spark):
     rows = spark.range(4_000_000).select(F.col("id").alias("point_id"), F.lit(1).alias("series_id"), F.col("id").alias("pos"))
     stats = points._position_stats(rows)
     assert max(counted(stats.where("n_rows > 1"), "Exchange", "numPartitions")) == 16
+
+
+def matrix_tables(spark, folder, n_matrices):
+    """Matrices of 4 x 4 ones, each with a request for its square."""
+    spark.range(n_matrices).selectExpr("id matrix_id", "'m' name", "'dense' layout", "4L n_rows", "4L n_cols", "cast(null as long) parent_id", "cast(null as int) block_row",
+                                       "cast(null as int) block_col").write.parquet(f"{folder}/matrices.parquet")
+    spark.range(16 * n_matrices).selectExpr("id div 16 matrix_id", "id div 4 % 4 i", "id % 4 j", "1D value").write.parquet(f"{folder}/matrix_cells.parquet")
+    spark.createDataFrame([], "file_id long, path string, kind string, value_kind string, series_id long, chunk_no int, matrix_id long").write.parquet(f"{folder}/text_files.parquet")
+    spark.createDataFrame([], "file_id long, line_no long, text string").write.parquet(f"{folder}/text_lines.parquet")
+    spark.range(n_matrices).selectExpr("id request_id", "'multiply' op", "id left_id", "id right_id", "1 levels").write.parquet(f"{folder}/matrix_requests.parquet")
+    return str(folder)
+
+
+def test_more_matrices_take_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(matrix, "TASK_CELLS", 32)
+    root = matrix_tables(spark, tmp_path, 20)
+    largest = matrices.top_singular_values(spark, root)
+    assert 10 in counted(largest, "Exchange", "numPartitions")
+    assert {round(r["sigma1"], 9) for r in largest.collect()} == {4.0}
+    for job, value in ((matrices.matrix_power_chain, 64.0), (matrices.matrix_request_products, 4.0)):
+        product = job(spark, root)
+        assert 20 in counted(product, "Exchange", "numPartitions")
+        assert [r["value"] for r in product.collect()] == [value] * 320
