@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.matrix import matmul, matrix_shape, matrix_subtract
+from ..operators.matrix import matmul, matrix_shape, matrix_subtract, product_tasks
 from ..session import ensure_checkpoint_dir
 from ..sources.tables import read_table
 from .matrices import ASSEMBLE_TILED_MATRICES_SQL, TILE, assemble_tiled_matrices, operands, product_operands, request_checks
@@ -105,7 +105,7 @@ def restated_matrix_products(spark: SparkSession, root: str) -> DataFrame:
     left, right = (_stacked([p[side] for p in products]) for side in (0, 1))
     term = {name: F.coalesce(F.sum(F.when(F.col("_term").isin(*terms), F.col("value"))), F.lit(0.0)).alias(name)
             for name, terms in (("old_value", [0]), ("new_value", [1]), ("_change", [2, 3]))}
-    changed = matmul(left, right, ["request_id", "_term"]).groupBy("request_id", "i", "j").agg(*term.values())
+    changed = matmul(left, right, ["request_id", "_term"], tasks=product_tasks(left, right)).groupBy("request_id", "i", "j").agg(*term.values())
     return changed.where("_change != 0 and old_value != new_value").drop("_change")
 
 
