@@ -218,6 +218,23 @@ def test_top_singular_values(spark, root, ops):
     assert_same(matrices.top_singular_values(spark, root).toPandas(), exp, ["matrix_id"], rel=1e-6, abs_=1e-9)
 
 
+def test_top_singular_values_of_extreme_cells(spark, tmp_path):
+    """Made-up matrix files of two lines, of which some hold special, very large or very small numbers; and one far cell."""
+    files = [("nan 1", "1 2"), ("1 inf", "nan 2"), ("1 -inf", "1 2"), ("3e200 0", "0 1"), ("3e-200 0", "0 1e-200"), ("0 0", "0 0"), ("1 2", "2 4")]
+    catalog = [(m, "m", "text" if m < len(files) else "sparse", None, None, None, None, None) for m in range(len(files) + 1)]
+    tables = {
+        "matrices": (catalog, "matrix_id long, name string, layout string, n_rows long, n_cols long, parent_id long, block_row int, block_col int"),
+        "matrix_cells": ([(len(files), 0, 10**7, 3.0), (len(files), 10**7, 0, -4.0)], "matrix_id long, i long, j long, value double"),
+        "text_files": ([(m, "p", "matrix", "float", None, None, m) for m in range(len(files))],
+                       "file_id long, path string, kind string, value_kind string, series_id long, chunk_no int, matrix_id long"),
+        "text_lines": ([(m, n, line) for m, lines in enumerate(files) for n, line in enumerate(lines)], "file_id long, line_no long, text string"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = matrices.top_singular_values(spark, str(tmp_path)).orderBy("matrix_id").toPandas()["sigma1"]
+    np.testing.assert_allclose(found, [np.nan, np.nan, np.inf, 3e200, 3e-200, 0, 5, 4], rtol=1e-9)
+
+
 def test_matrix_quadrants_round_trip(spark, root):
     q = matrices.matrix_quadrants(spark, root).toPandas()
     shapes = matrices.matrix_shapes(spark, root).toPandas().set_index("matrix_id")
