@@ -9,6 +9,7 @@ softmax are linear, scoring adds one number per word and piece.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordkit.llm.common import read_table
-from ordkit.llm.labelled import add_scores, binary_rows, label_sample, log_odds_shift
+from ordkit.llm.labelled import add_scores, label_sample, log_odds_shift
 from ordkit.llm.textbytes import pieces, text_slices, words
 
 BUCKETS = 4096
@@ -57,7 +58,7 @@ class QualityModel:
 
 
 def _averages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The share of each bucket in each text, as the bytes of 16-bit floats."""
+    """The share of each bucket in each text, as the compressed bytes of 16-bit floats, most of which are 0."""
     for batch in batches:
         rows = []
         for _, data, offsets in text_slices(batch.column("text")):
@@ -66,7 +67,7 @@ def _averages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for i, (a, b) in enumerate(zip(start, end)):
                     shares[i] += np.bincount(buckets[a:b], minlength=BUCKETS)
             shares /= np.maximum(shares.sum(1, keepdims=True), 1)
-            rows += [r.tobytes() for r in (shares * 1000).astype(np.float16)]
+            rows += [zlib.compress(r.tobytes(), 1) for r in (shares * 1000).astype(np.float16)]
         yield pa.RecordBatch.from_arrays([batch.column("_label"), pa.array(rows, pa.binary())], ["label", "shares"])
 
 
@@ -103,7 +104,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Qua
     if len(set(y)) < 2:
         rate = (counts.get(1, 0) + 1) / (sum(counts.values()) + 2)
         return QualityModel(np.zeros(BUCKETS, np.float32), float(np.log(rate / (1 - rate))))
-    vectors, layer, bias = fit_embeddings(binary_rows(rows.column("shares"), np.float16), y)
+    shares = [np.frombuffer(zlib.decompress(r.as_buffer()), np.float16) for r in rows.column("shares")]
+    vectors, layer, bias = fit_embeddings(shares, y)
     side = layer[:, 1] - layer[:, 0]
     shift = log_odds_shift(counts, {c: int((y == c).sum()) for c in (0, 1)})
     return QualityModel((vectors @ side * 1000).astype(np.float32), float(bias[1] - bias[0]) + shift)

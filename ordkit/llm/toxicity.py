@@ -31,7 +31,7 @@ FILTERS = 4
 DIM = 8
 #: Most labelled documents that the model is fitted on; half of them are toxic if there are as many.
 SAMPLE = 6000
-#: Most words in them, all told; each takes 16 bytes on the driver.
+#: Most words in them, all told; each takes 8 bytes on the driver.
 SAMPLE_WORDS = 4_000_000
 #: Gradient steps, of 32 documents each, however many documents there are.
 STEPS = 800
@@ -114,7 +114,7 @@ def fit_filters(texts: list[np.ndarray], labels: np.ndarray, steps: int = STEPS,
     rounds = max(1, len(texts) // 32)
     for _ in range(-(-steps // rounds)):
         for rows in np.array_split(rng.permutation(len(texts)), rounds):
-            buckets = np.concatenate([texts[r] for r in rows])
+            buckets = np.concatenate([texts[r] for r in rows]).astype(np.int32)
             first = np.concatenate([[0], np.cumsum([len(texts[r]) for r in rows])])
             used, inverse = np.unique(buckets, return_inverse=True)
             table = vectors[used] @ filters
@@ -151,6 +151,13 @@ def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("_label"), pa.array(rows, pa.binary())], ["doc_id", "label", "words"])
 
 
+def _narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``words`` as the bytes of 16-bit numbers, which hold all ``BUCKETS``: half as much for the driver to take."""
+    for batch in batches:
+        narrow = [w.astype(np.uint16).tobytes() for w in binary_rows(pa.chunked_array([batch.column("words")]), np.int32)]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label"), pa.array(narrow, pa.binary())], ["doc_id", "label", "words"])
+
+
 def within(rows: DataFrame, words: int) -> DataFrame:
     """Whole texts of the sample with at most ``words`` words together, in an order that depends on their contents only.
 
@@ -224,15 +231,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, least
     drawn, counts = label_sample(labels, "toxic", sample)
     texts = docs.select("doc_id", "text").join(drawn, "doc_id").select("doc_id", "_label", "text").limit(2 * sample)
     rows = texts.mapInArrow(_sequences, docs.select("doc_id").schema.add("label", "integer").add("words", "binary"))
-    rows = within(rows, most_words).toArrow()
+    rows = within(rows, most_words)
+    rows = rows.mapInArrow(_narrow, rows.schema).toArrow()
     y = rows.column("label").to_numpy().astype(int)
     parts = 1 + len(BEGINNINGS)
     if len(set(y)) < 2:
         rate = (counts.get(1, 0) + 1) / (sum(counts.values()) + 2)
         empty = np.zeros((sum(WIDTHS), BUCKETS, FILTERS), np.float32)
         return ToxicityModel(empty, np.zeros((len(WIDTHS), FILTERS)), np.zeros(len(WIDTHS) * FILTERS), float(np.log(rate / (1 - rate))), {None: 1.1})
-    words_of = [w.reshape(-1, parts) for w in binary_rows(rows.column("words"), np.int32)]
-    order = np.argsort([crc32(w) for w in words_of], kind="stable")
+    words_of = [w.reshape(-1, parts) for w in binary_rows(rows.column("words"), np.uint16)]
+    order = np.argsort([crc32(w.astype(np.int32)) for w in words_of], kind="stable")
     apart = np.zeros(len(y), bool)
     apart[order[::5]] = True
     fitted = [t for t, a in zip(words_of, apart) if not a]

@@ -175,6 +175,19 @@ def test_rare_languages_have_thresholds_from_all_labels(spark):
     assert set(model.thresholds) == {None, "en", "es"} and all(0 < t < 1 for t in model.thresholds.values())
 
 
+def test_classifiers_send_little_to_the_driver(spark, monkeypatch):
+    """Made-up texts of 200 words each: what is learnt from them reaches the driver in a compact form."""
+    rng, sent, frame = random.Random(5), [], type(spark.range(0))
+    rows = [(i, " ".join(f"{'ab'[i % 2]}{rng.randrange(500)}" for _ in range(200)), "en", i % 2, i % 2) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int, toxic int").coalesce(2)
+    whole = frame.toArrow
+    monkeypatch.setattr(frame, "toArrow", lambda self: sent.append(found := whole(self)) or found)
+    for fit, column, most in ((fit_quality, "shares", 4096), (fit_toxicity, "words", 200 * 4 * 3)):
+        sent.clear()
+        fit(docs.select("doc_id", "text", "lang"), docs.select("doc_id", "quality", "toxic"))
+        assert sent[0].column(column).nbytes < 40 * most
+
+
 def test_samples_hold_whole_texts_within_a_number_of_words(spark):
     sizes = {i: 50_000 if i % 10 == 0 else i for i in range(200)}
     rows = spark.createDataFrame([(i, i % 2, bytes(16 * n)) for i, n in sizes.items()], "doc_id long, label int, words binary")
